@@ -6,7 +6,7 @@ from termweave.functions.text import (
     fold_space_case,
     non_empty,
     search_words,
-    tsvector,
+    with_tsvector,
 )
 
 __all__ = [
@@ -20,5 +20,5 @@ __all__ = [
     "fold_space_case",
     "non_empty",
     "search_words",
-    "tsvector",
+    "with_tsvector",
 ]

@@ -8,8 +8,14 @@ from __future__ import annotations
 import unicodedata
 from functools import lru_cache
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+
+# Type of a search vector: (lexeme, 1-based positions) per distinct word.
+TSVECTOR_TYPE = ArrayType(
+    StructType([StructField("lexeme", StringType()), StructField("positions", ArrayType(IntegerType()))])
+)
 
 # Letters that canonical decomposition leaves whole but the search folding still rewrites.
 SPECIAL_FOLDS = {
@@ -84,31 +90,45 @@ def search_words(c: Column) -> Column:
     return F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def tsvector(c: Column) -> Column:
-    """Search vector of a text: each distinct word once with its 1-based positions.
+def with_tsvector(df: DataFrame, source: Column, name: str = "tsv_content") -> DataFrame:
+    """Add column ``name``, the search vector of ``source``: each distinct word once with its positions.
+
+    Lexemes are sorted by code point and positions (1-based) ascend.  This matches a ``simple``
+    text-search configuration: no stemming and no stop words.  The (word, position) pairs are
+    sorted once and each lexeme's positions are the run of pairs starting where the word changes.
 
-    Lexemes are sorted by code point and positions ascend.  This matches a ``simple`` text-search
-    configuration: no stemming and no stop words.  The (word, position) pairs are sorted once and
-    each lexeme's positions are the run of pairs starting where the word changes, so long texts
-    cost O(n log n), not O(n * distinct words).
+    The sorted pairs, the sorted words and the run starts are staged as their own columns: a
+    higher-order function re-evaluates any expression it references inside its lambda for every
+    element, so referencing the arrays by column keeps long texts at O(n log n) instead of
+    recomputing the word split per element.
     """
-    words = search_words(c)
-    n = F.size(words)
-    pairs = F.array_sort(F.transform(words, lambda w, i: F.struct(w.alias("w"), (i + 1).cast("int").alias("p"))))
-    sorted_words = F.transform(pairs, lambda x: x["w"])
-    starts = F.filter(
-        F.sequence(F.lit(0), n - 1),
-        lambda i: (i == 0) | (F.get(sorted_words, i) != F.get(sorted_words, i - 1)),
+    pairs, words, starts = "_tsv_pairs", "_tsv_words", "_tsv_starts"
+    staged = df.withColumn(
+        pairs,
+        F.array_sort(
+            F.transform(search_words(source), lambda w, i: F.struct(w.alias("w"), (i + 1).cast("int").alias("p")))
+        ),
     )
-    runs = F.transform(
+    staged = staged.withColumn(words, F.transform(F.col(pairs), lambda x: x["w"]))
+    n = F.size(F.col(words))
+    staged = staged.withColumn(
         starts,
+        F.when(
+            n > 0,
+            F.filter(
+                F.sequence(F.lit(0), n - 1),
+                lambda i: (i == 0) | (F.get(F.col(words), i) != F.get(F.col(words), i - 1)),
+            ),
+        ).otherwise(F.array().cast("array<int>")),
+    )
+    runs = F.transform(
+        F.col(starts),
         lambda s, k: F.struct(
-            F.get(sorted_words, s).alias("lexeme"),
+            F.get(F.col(words), s).alias("lexeme"),
             F.transform(
-                F.slice(pairs, s + 1, F.coalesce(F.get(starts, k + 1), n) - s),
+                F.slice(F.col(pairs), s + 1, F.coalesce(F.get(F.col(starts), k + 1), n) - s),
                 lambda x: x["p"],
             ).alias("positions"),
         ),
-    )
-    empty = F.array().cast("array<struct<lexeme:string,positions:array<int>>>")
-    return F.when(n > 0, runs).otherwise(empty)
+    ).cast(TSVECTOR_TYPE)
+    return staged.withColumn(name, runs).drop(pairs, words, starts)

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweave.functions.flags import lenient_flag, strict_flag
-from termweave.functions.text import non_empty, tsvector
+from termweave.functions.text import non_empty, with_tsvector
 from termweave.operators.joins import bounded_broadcast
 from termweave.operators.keys import assign_ids, first_per_key, max_id, unique_lookup
 from termweave.operators.update import update_from
@@ -459,7 +459,7 @@ def number_entries(rows: DataFrame, start: int) -> tuple[DataFrame, int]:
 
 def with_search_column(entries: DataFrame) -> DataFrame:
     """Add ``tsv_content``, the search vector of ``content``."""
-    return entries.withColumn("tsv_content", tsvector(F.col("content")))
+    return with_tsvector(entries, F.col("content"))
 
 
 # --------------------------------------------------------------------------- the whole job
