@@ -345,14 +345,17 @@ def labels(d: Dictionary) -> DataFrame:
 
 
 CONCEPT_LABELS_BY_LANGUAGE_SQL = """
-SELECT concept_id, language_id,
-       arg_min(content, (ext_id IS NULL, created_at IS NULL, created_at, id)) AS label,
-       arg_min(id, (ext_id IS NULL, created_at IS NULL, created_at, id)) AS label_id,
-       CAST(COUNT(*) AS BIGINT) AS terms
-FROM terminologicals
-WHERE terminology_class = 'term' AND concept_id IS NOT NULL AND language_id IS NOT NULL
-  AND is_deprecated IS FALSE
-GROUP BY concept_id, language_id
+WITH live AS (
+  SELECT concept_id, language_id, id, content,
+         ROW_NUMBER() OVER (PARTITION BY concept_id, language_id
+                            ORDER BY ext_id IS NULL, created_at IS NULL, created_at, id) AS pick,
+         COUNT(*) OVER (PARTITION BY concept_id, language_id) AS terms
+  FROM terminologicals
+  WHERE terminology_class = 'term' AND concept_id IS NOT NULL AND language_id IS NOT NULL
+    AND is_deprecated IS FALSE
+)
+SELECT concept_id, language_id, content AS label, id AS label_id, CAST(terms AS BIGINT) AS terms
+FROM live WHERE pick = 1
 """
 
 
