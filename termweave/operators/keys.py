@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.window import Window
 
-from termweave.session import materialize
 
 
 def max_id(df: DataFrame, col: str = "id") -> int:
@@ -15,35 +15,44 @@ def max_id(df: DataFrame, col: str = "id") -> int:
     return int(value) if value is not None else 0
 
 
-def assign_ids(df: DataFrame, order: list[Column], start: int, id_col: str = "id") -> tuple[DataFrame, int]:
-    """Number the rows of ``df`` ``start + 1, start + 2, ...`` following ``order``.
+# Buckets used to number rows: rows are spread over this many window partitions by a hash of
+# their order key, so no task ever holds all rows.
+ID_BUCKETS = 64
 
-    ``order`` should be a total order; rows that tie are interchangeable only if they are equal.
-    The rows are range-partitioned and sorted on ``order``, materialized so that the numbering is
-    stable, and each partition's row count becomes an offset (one small row per partition, the
-    only thing collected).  No step puts all rows on one task.
 
-    Returns the numbered, materialized DataFrame and the last number used.
+def assign_ids(
+    df: DataFrame, order: list[str], start: int, id_col: str = "id", buckets: int = ID_BUCKETS
+) -> tuple[DataFrame, int]:
+    """Give the rows of ``df`` the distinct ids ``start + 1 .. start + n`` (dense, in no global order).
+
+    ``order`` names columns whose values, ascending with nulls first, should totally order the rows; a hash of every column breaks any remaining tie,
+    so only identical rows can tie, and those are interchangeable.  Each row goes to a bucket by a
+    hash of its order key; bucket sizes (one small row per bucket, the only thing collected) give
+    each bucket an offset, and ``row_number`` within the bucket, sorted by the order, gives the
+    position.  Everything is a deterministic function of the row values, so a recomputed
+    partition (for example after an executor is lost) gets the same ids and nothing has to be
+    materialized.
+
+    Returns the numbered DataFrame and the last id used.
     """
     spark = df.sparkSession
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = materialize(
-        ranged.withColumn("_part", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id())
+    tie = F.xxhash64(*[F.col(c) for c in df.columns])
+    keyed = df.withColumn("_tie", tie).withColumn(
+        "_bucket", F.pmod(F.xxhash64(*[F.col(c) for c in order], F.col("_tie")), F.lit(buckets)).cast("int")
     )
-    parts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("n"), F.min("_pos").alias("first")).collect()
+    sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("n")).collect()
     offsets, running = [], 0
-    for row in sorted(parts, key=lambda r: r["_part"]):
-        offsets.append((int(row["_part"]), running, int(row["first"])))
+    for row in sorted(sizes, key=lambda r: r["_bucket"]):
+        offsets.append((int(row["_bucket"]), running))
         running += int(row["n"])
-    schema = StructType(
-        [StructField("_part", LongType()), StructField("_base", LongType()), StructField("_first", LongType())]
-    )
-    offset_df = spark.createDataFrame(offsets, schema)
+    schema = StructType([StructField("_bucket", IntegerType()), StructField("_base", LongType())])
+    offset_df = F.broadcast(spark.createDataFrame(offsets, schema))
+    sort = [F.col(c).asc_nulls_first() for c in order]
+    position = F.row_number().over(Window.partitionBy("_bucket").orderBy(*sort, F.col("_tie")))
     numbered = (
-        tagged.withColumn("_part", F.col("_part").cast("long"))
-        .join(F.broadcast(offset_df), "_part")
-        .withColumn(id_col, F.lit(start) + F.col("_base") + (F.col("_pos") - F.col("_first")) + F.lit(1))
-        .drop("_part", "_pos", "_base", "_first")
+        keyed.join(offset_df, "_bucket")
+        .withColumn(id_col, F.lit(start) + F.col("_base") + position)
+        .drop("_bucket", "_base", "_tie")
     )
     return numbered, start + running
 

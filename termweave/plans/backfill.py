@@ -163,7 +163,7 @@ def feed_organizations(organizations: DataFrame, feed: DataFrame, run_ts: dt.dat
         .distinct()
         .join(organizations.select("ext_id", "name"), ["ext_id", "name"], "left_anti")
     )
-    order = [F.col(c).asc_nulls_first() for c in ("ext_id", "name", "mail_address")]
+    order = ["ext_id", "name", "mail_address"]
     numbered, _ = assign_ids(cand, order, max_id(organizations))
     stamp = ts_lit(run_ts)
     return numbered.select("id", "ext_id", "name", "mail_address", stamp.alias("created_at"), stamp.alias("updated_at"))

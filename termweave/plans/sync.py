@@ -28,7 +28,10 @@ from termweave.operators.joins import bounded_broadcast
 from termweave.operators.keys import assign_ids, first_per_key, max_id, unique_lookup
 from termweave.operators.update import update_from
 from termweave.plans.common import accepted_dump, count_rows, load, ts_lit, union_all
-from termweave.session import RUN_TS, materialize
+from termweave.sources.tables import read_dump_table
+from termweave.sources.validate import validate_dump
+from termweave.session import RUN_TS, materialize, scratch_store
+from termweave.sources import publish
 from termweave.sources.schemas import ENTRIES_SCHEMA
 from termweave.sources.tables import Dictionary
 
@@ -49,10 +52,6 @@ ROLES = ("term", "definition", "abbreviation")
 ENTRY_COLUMNS = [f.name for f in ENTRIES_SCHEMA.fields]
 
 
-def _asc(*cols: str) -> list[Column]:
-    return [F.col(c).asc_nulls_first() for c in cols]
-
-
 # --------------------------------------------------------------------------- split
 
 
@@ -122,7 +121,7 @@ def missing_languages(languages: DataFrame, rows: DataFrame, run_ts: dt.datetime
         .distinct()
         .join(languages.select("ext_id"), "ext_id", "left_anti")
     )
-    numbered, _ = assign_ids(cand, _asc("ext_id", "code", "country_code", "name"), max_id(languages))
+    numbered, _ = assign_ids(cand, ["ext_id", "code", "country_code", "name"], max_id(languages))
     stamp = ts_lit(run_ts)
     return numbered.select(
         "id", "ext_id", "code", "country_code", "name", F.col("name").alias("description"),
@@ -151,7 +150,7 @@ def missing_organizations(organizations: DataFrame, rows: DataFrame, run_ts: dt.
     offers = organization_offers(rows).join(organizations.select("ext_id"), "ext_id", "left_anti")
     first_role = offers.groupBy("ext_id").agg(F.min("role").alias("role"))
     chosen = offers.join(first_role, ["ext_id", "role"]).select("ext_id", "name").distinct()
-    numbered, _ = assign_ids(chosen, _asc("ext_id", "name"), max_id(organizations))
+    numbered, _ = assign_ids(chosen, ["ext_id", "name"], max_id(organizations))
     stamp = ts_lit(run_ts)
     return numbered.select(
         "id", "ext_id", "name", F.lit(None).cast("string").alias("mail_address"),
@@ -176,7 +175,7 @@ def missing_concept_types(concept_types: DataFrame, rows: DataFrame, run_ts: dt.
         .distinct()
         .join(concept_types.select("ext_id"), "ext_id", "left_anti")
     )
-    numbered, _ = assign_ids(cand, _asc("ext_id", "name"), max_id(concept_types))
+    numbered, _ = assign_ids(cand, ["ext_id", "name"], max_id(concept_types))
     stamp = ts_lit(run_ts)
     return numbered.select(
         "id", "ext_id", "name", F.lit(None).cast("string").alias("definition"),
@@ -371,7 +370,7 @@ def new_concepts(resolved_new: DataFrame, start: int, run_ts: dt.datetime) -> tu
     winners = first_per_key(
         keyed, ["_ckey"], ["term_id", "type_key"], ["term_id", "concept_id", "type_key", "concept_is_deprecated"]
     )
-    numbered, last = assign_ids(winners, _asc("term_id", "_ckey"), start)
+    numbered, last = assign_ids(winners, ["term_id", "_ckey"], start)
     stamp = ts_lit(run_ts)
     return (
         numbered.select(
@@ -454,7 +453,7 @@ _INSERT_ORDER = ["_step", "terminology_class", "ext_id", "_source", "language_id
 
 def number_entries(rows: DataFrame, start: int) -> tuple[DataFrame, int]:
     """Give inserted entries ids above ``start``, in (step, class, registry ID, source row, keys) order."""
-    return assign_ids(rows, _asc(*_INSERT_ORDER), start)
+    return assign_ids(rows, _INSERT_ORDER, start)
 
 
 def with_search_column(entries: DataFrame) -> DataFrame:
@@ -531,19 +530,21 @@ def rejected_rows(known: DataFrame, new: DataFrame, d: Dictionary) -> DataFrame:
 def sync_dump(d: Dictionary, dump: DataFrame, run_ts: dt.datetime = RUN_TS) -> SyncResult:
     """Run the whole dump sync on accepted dump rows and return the next dictionary."""
     steps: dict[str, DataFrame] = {}
-    dump = narrow_dump(dump)
+    # The dump is read once: every later step joins against this narrowed, materialized copy.
+    dump = materialize(narrow_dump(dump))
 
     # Step 1: concept flags.
-    known = materialize(known_rows(dump, d.concepts))
-    concept_changes = materialize(concept_flag_changes(d.concepts, known, run_ts))
+    known = known_rows(dump, d.concepts)
+    concept_changes = concept_flag_changes(d.concepts, known, run_ts)
     steps["concept_flag_sync"] = concept_changes
     concepts = apply_concept_flags(d.concepts, concept_changes)
 
-    # Step 2a: dimensions named by known rows.
+    # Step 2a: dimensions named by known rows.  The grown dimension tables are small and read by
+    # several joins, so each is materialized once.
     langs_known = missing_languages(d.languages, known, run_ts)
-    languages = _add(d.languages, langs_known)
+    languages = materialize(_add(d.languages, langs_known))
     orgs_known = missing_organizations(d.organizations, known, run_ts)
-    organizations = _add(d.organizations, orgs_known)
+    organizations = materialize(_add(d.organizations, orgs_known))
     d2 = d.with_tables(concepts=concepts, languages=languages, organizations=organizations)
 
     # Step 2b/2c: resolve known rows against the entries as they were before the run.
@@ -560,22 +561,23 @@ def sync_dump(d: Dictionary, dump: DataFrame, run_ts: dt.datetime = RUN_TS) -> S
     entries = apply_flag_updates(d.terminologicals, updates)
 
     # Step 4a: dimensions named by new rows, seeing step 2's additions.
-    new = materialize(new_rows(dump, d.concepts))
+    new = new_rows(dump, d.concepts)
     langs_new = missing_languages(languages, new, run_ts)
-    languages = _add(languages, langs_new)
+    languages = materialize(_add(languages, langs_new))
     orgs_new = missing_organizations(organizations, new, run_ts)
-    organizations = _add(organizations, orgs_new)
+    organizations = materialize(_add(organizations, orgs_new))
     types_new = missing_concept_types(d.concept_types, new, run_ts)
-    concept_types = _add(d.concept_types, types_new)
+    concept_types = materialize(_add(d.concept_types, types_new))
     d4 = d2.with_tables(languages=languages, organizations=organizations, concept_types=concept_types)
-    steps["add_missing_languages"] = langs_known.unionByName(langs_new)
-    steps["add_missing_organizations"] = orgs_known.unionByName(orgs_new)
-    steps["add_missing_concept_types"] = types_new
+    steps["add_missing_languages"] = languages.join(d.languages.select("id"), "id", "left_anti")
+    steps["add_missing_organizations"] = organizations.join(d.organizations.select("id"), "id", "left_anti")
+    steps["add_missing_concept_types"] = concept_types.join(d.concept_types.select("id"), "id", "left_anti")
 
     # Step 4b: new concepts and their entries.
     resolved_new = materialize(resolve_new(new, d4))
     steps["resolve_new_rows"] = resolved_new
-    added_concepts, _ = new_concepts(resolved_new, max_id(d.concepts), run_ts)
+    added, _ = new_concepts(resolved_new, max_id(d.concepts), run_ts)
+    added_concepts = materialize(added)
     steps["create_new_concepts"] = added_concepts
     concepts = concepts.unionByName(added_concepts.select(concepts.columns))
 
@@ -584,7 +586,8 @@ def sync_dump(d: Dictionary, dump: DataFrame, run_ts: dt.datetime = RUN_TS) -> S
     n_defs = new_definition_inserts(linked, run_ts)
 
     first_batch = union_all([k_terms, k_defs, k_abbrs, n_terms.drop("concept_ext_id"), n_defs.drop("concept_ext_id")])
-    numbered, last = number_entries(first_batch, max_id(d.terminologicals))
+    first_numbered, last = number_entries(first_batch, max_id(d.terminologicals))
+    numbered = materialize(first_numbered)
 
     new_terms_numbered = numbered.where((F.col("_step") == 2) & (F.col("terminology_class") == "term"))
     all_terms = d.terminologicals.where(F.col("terminology_class") == "term").select("ext_id", "id").unionByName(
@@ -757,9 +760,87 @@ def insert_new_concept_abbreviations(spark: SparkSession, data_dir: str, run_ts:
                        "organization_id", "parent_term_ext_id", "concept_id", "created_at")
 
 
+class RunStopped(RuntimeError):
+    """Raised by a run told to stop part-way (used to exercise resuming)."""
+
+
+SYNC_JOB = "dump_sync"
+
+
+def publish_sync(
+    spark: SparkSession,
+    data_dir: str,
+    root: str,
+    run_ts: dt.datetime = RUN_TS,
+    stop_after_tables: int | None = None,
+) -> str:
+    """Run a dump sync on the tables under ``data_dir`` and publish its result under ``root``.
+
+    Order: validate the dump (quarantined rows are written with the run; a dump with no accepted
+    row fails the run), write the five dictionary tables, the staged flag changes and the rejected
+    rows into a fresh run folder, publish the run, and only then append its counts to the run log.
+    A run already published under the same ``run_ts`` is not written again, and the log gains its
+    messages once.  ``stop_after_tables`` stops the run after that many table writes, before
+    publishing.  Returns the run id.
+    """
+    run_id = publish.run_id_for(SYNC_JOB, run_ts)
+    if not publish.is_published(spark, root, run_id):
+        accepted, quarantined = validate_dump(read_dump_table(spark, data_dir))
+        accepted = materialize(accepted)
+        if accepted.isEmpty():
+            raise ValueError("the registry dump has no accepted row")
+        result = sync_dump(load(spark, data_dir), accepted, run_ts)
+        tables = dict(result.dictionary.tables())
+        tables["staged_flag_changes"] = result.staged
+        tables["rejected_dump_rows"] = result.rejected
+        tables["quarantined_dump_rows"] = quarantined
+        tables["sync_metrics"] = result.metrics()
+        for i, (name, df) in enumerate(tables.items(), start=1):
+            publish.write_tables({name: df}, root, run_id)
+            if stop_after_tables is not None and i >= stop_after_tables:
+                raise RunStopped(f"stopped after {i} table writes")
+        publish.mark_published(spark, root, run_id, run_ts)
+    metrics = publish.read_run_table(spark, root, run_id, "sync_metrics")
+    publish.append_run_log(spark, root, run_id, run_ts, metrics)
+    return run_id
+
+
 def dump_sync(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
-    """The terminologicals table after a dump sync, with its search column."""
-    return run_sync(spark, data_dir, run_ts).dictionary.terminologicals
+    """The terminologicals table a dump sync publishes, with its search column.
+
+    The run writes every table to a fresh folder in the shared checkpoint location and the result
+    is read back from the published run.
+    """
+    root = scratch_store(spark, SYNC_JOB)
+    run_id = publish_sync(spark, data_dir, root, run_ts)
+    return publish.read_run_table(spark, root, run_id, "terminologicals")
+
+
+def dump_sync_resume(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """A sync stopped part-way, then rerun: the published entries equal an uninterrupted run's.
+
+    The first attempt stops after two table writes; nothing is published then, so readers keep the
+    tables as given.  The rerun with the same ``run_ts`` rewrites the unfinished run folder and
+    publishes it; the run log gets the run's messages once.
+    """
+    root = scratch_store(spark, "dump_sync_resume")
+    try:
+        publish_sync(spark, data_dir, root, run_ts, stop_after_tables=2)
+    except RunStopped:
+        pass
+    if publish.latest_published(spark, root) is not None:
+        raise RuntimeError("a stopped run must publish nothing")
+    run_id = publish_sync(spark, data_dir, root, run_ts)
+    return publish.read_run_table(spark, root, run_id, "terminologicals").select(
+        "ext_id", "terminology_class", "content", "is_deprecated", "created_at", "updated_at"
+    )
+
+
+def run_log_append(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """The run log rows a published dump sync appends: one '<metric>: <value>' message per count."""
+    root = scratch_store(spark, "run_log")
+    run_id = publish_sync(spark, data_dir, root, run_ts)
+    return publish.read_run_log(spark, root).where(F.col("run_id") == run_id).select("id", "date_log", "message_log")
 
 
 def sync_metrics(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:

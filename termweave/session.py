@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
+import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Default audit stamps.  Every job takes them as parameters; the defaults only make runs repeatable.
@@ -59,4 +62,15 @@ def materialize(df: DataFrame) -> DataFrame:
     one intermediate result feeds several later steps.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Cache first: writing the checkpoint then reads the cached blocks instead of running the
+    # plan a second time.
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
+
+
+def scratch_store(spark: SparkSession, name: str) -> str:
+    """A new, empty folder for one job's published tables, inside the shared checkpoint folder."""
+    return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")

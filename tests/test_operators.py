@@ -17,7 +17,7 @@ def test_assign_ids_dense_and_independent_of_partitioning(spark):
     base = spark.createDataFrame([(k,) for k in keys], "k string")
     results = []
     for parts in (1, 3, 11):
-        numbered, last = assign_ids(base.repartition(parts), [F.col("k").asc()], 100)
+        numbered, last = assign_ids(base.repartition(parts), ["k"], 100)
         results.append(sorted((r.k, r.id) for r in numbered.collect()))
         assert last == 3100
     assert results[0] == results[1] == results[2]
@@ -27,7 +27,7 @@ def test_assign_ids_dense_and_independent_of_partitioning(spark):
 
 def test_assign_ids_empty_input(spark):
     empty = spark.createDataFrame([], "k string")
-    numbered, last = assign_ids(empty, [F.col("k").asc()], 42)
+    numbered, last = assign_ids(empty, ["k"], 42)
     assert numbered.count() == 0 and last == 42
 
 
