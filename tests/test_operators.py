@@ -21,8 +21,16 @@ def test_assign_ids_dense_and_independent_of_partitioning(spark):
         results.append(sorted((r.k, r.id) for r in numbered.collect()))
         assert last == 3100
     assert results[0] == results[1] == results[2]
-    assert [i for _, i in results[0]] == list(range(101, 3101))
-    assert results[0][0] == ("k00000", 101)
+    # Ids are dense and distinct, but follow the order key only within each hash bucket.
+    assert sorted(i for _, i in results[0]) == list(range(101, 3101))
+    assert sorted(k for k, _ in results[0]) == sorted(keys)
+
+
+def test_assign_ids_orders_rows_within_a_bucket(spark):
+    base = spark.createDataFrame([(f"k{i:03d}",) for i in range(200)], "k string")
+    numbered, last = assign_ids(base, ["k"], 0, buckets=1)
+    got = sorted((r.k, r.id) for r in numbered.collect())
+    assert last == 200 and [i for _, i in got] == list(range(1, 201))
 
 
 def test_assign_ids_empty_input(spark):
