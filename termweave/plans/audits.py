@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from termweave.functions.flags import flag_reading, lenient_flag, strict_flag
 from termweave.functions.text import fold_space_case
+from termweave.operators.components import connected_components
 from termweave.operators.joins import bounded_broadcast
 from termweave.operators.unpivot import unpivot_entries
 from termweave.plans.common import accepted_dump, accepted_feed, load, union_all
@@ -328,6 +329,31 @@ def homonym_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- feed audits
 
 
+def homonym_clusters(d: Dictionary) -> DataFrame:
+    """Concepts linked, directly or through others, by an identical term text in one language.
+
+    One row per concept in a cluster of two or more: the cluster is named by its smallest concept
+    id.  Each shared (text, language) is a group node, so a text shared by many concepts never
+    expands into all their pairs.
+    """
+    concept_ids = d.concepts.select(F.col("id").alias("concept_id"))
+    terms = (
+        d.terminologicals.where(F.col("terminology_class") == "term")
+        .select("concept_id", "content", "language_id")
+        .join(concept_ids, "concept_id", "left_semi")
+    )
+    labels = connected_components(terms, "concept_id", ["content", "language_id"])
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).cast("long").alias("cluster_size"))
+    return labels.join(sizes, "component").select(
+        "concept_id", F.col("component").cast("long").alias("cluster_id"), "cluster_size"
+    )
+
+
+def homonym_concept_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of concepts sharing term texts in the same language."""
+    return homonym_clusters(load(spark, data_dir))
+
+
 def org_name_conflicts(feed: DataFrame, organizations: DataFrame) -> DataFrame:
     """Organization IDs with more than one name across the feed and the stored organizations."""
     feed_ids = feed.where(F.col("ext_organization_id").isNotNull())
