@@ -21,45 +21,77 @@ from termweave.sources.schemas import (
 DUMP_REASONS = ("null_key", "duplicate_key", "too_long", "bad_flag")
 
 
-def _dump_row_reason() -> F.Column:
+def dump_row_reason(prefix: str = "") -> F.Column:
+    """Per-row quarantine reason of a dump row (``too_long``, ``bad_flag``) or null.
+
+    ``prefix`` addresses the columns inside a struct, for example ``"lo."``.
+    """
     too_long = None
     for c in DUMP_COLUMNS[:6]:
-        cond = F.coalesce(F.length(F.col(c)) > DUMP_KEY_MAX_LEN, F.lit(False))
+        cond = F.coalesce(F.length(F.col(prefix + c)) > DUMP_KEY_MAX_LEN, F.lit(False))
         too_long = cond if too_long is None else (too_long | cond)
     return F.when(too_long, F.lit("too_long")).when(
-        ~strict_flag_valid(F.col("concept_is_deprecated")), F.lit("bad_flag")
+        ~strict_flag_valid(F.col(prefix + "concept_is_deprecated")), F.lit("bad_flag")
     )
 
 
-def validate_dump(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split a raw dump into (accepted, quarantined).
+def dump_key_summary(rows: DataFrame) -> DataFrame:
+    """Per non-null ``term_id``: the smallest (``lo``) and largest (``hi``) whole row.
 
-    Accepted: one row per distinct ``term_id`` whose rows are all exact copies, with no over-long
-    key column and a readable concept flag.  Quarantined: the distinct offending rows plus a
-    ``reason`` column (first of null_key, duplicate_key, too_long, bad_flag).
+    The key's rows are all exact copies exactly when ``lo`` equals ``hi``.  Both are ``min``/``max``
+    aggregates, so copies collapse map-side even when one key is very frequent, and the same
+    summary can be kept as streaming state.
+    """
+    row = F.struct(*[F.col(c) for c in DUMP_COLUMNS])
+    return rows.where(F.col("term_id").isNotNull()).groupBy("term_id").agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
 
-    One shuffle on ``term_id`` decides uniqueness: the aggregation keeps the smallest and largest
-    whole row per key, so copies of a row collapse map-side even when one key is very frequent.
+
+def classify_dump(raw: DataFrame, per_key: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split dump rows into (accepted, quarantined) given their per-key summary.
+
+    ``per_key`` is :func:`dump_key_summary` of ``raw`` (however it was accumulated).
     """
     raw = raw.select(DUMP_COLUMNS)
-    row = F.struct(*[F.col(c) for c in DUMP_COLUMNS])
-    keyed = raw.where(F.col("term_id").isNotNull())
-    per_key = keyed.groupBy("term_id").agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
     single = per_key.where(F.col("lo").eqNullSafe(F.col("hi"))).select("lo.*")
     conflicted = per_key.where(~F.col("lo").eqNullSafe(F.col("hi"))).select("term_id")
 
-    checked = single.withColumn("reason", _dump_row_reason())
+    checked = single.withColumn("reason", dump_row_reason())
     accepted = checked.where(F.col("reason").isNull()).drop("reason")
     quarantined = (
         raw.where(F.col("term_id").isNull()).distinct().withColumn("reason", F.lit("null_key"))
         .unionByName(
-            keyed.join(conflicted, "term_id", "left_semi").distinct().withColumn("reason", F.lit("duplicate_key"))
+            raw.where(F.col("term_id").isNotNull())
+            .join(conflicted, "term_id", "left_semi")
+            .distinct()
+            .withColumn("reason", F.lit("duplicate_key"))
         )
         .unionByName(checked.where(F.col("reason").isNotNull()))
     )
     return accepted, quarantined
 
 
+def validate_dump(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split a raw dump into (accepted, quarantined).
+
+    Accepted: one row per distinct ``term_id`` whose rows are all exact copies, with no over-long
+    key column and a readable concept flag.  Quarantined: the distinct offending rows plus a
+    ``reason`` column (first of null_key, duplicate_key, too_long, bad_flag).
+
+    One shuffle on ``term_id`` decides uniqueness (:func:`dump_key_summary`).
+    """
+    raw = raw.select(DUMP_COLUMNS)
+    return classify_dump(raw, dump_key_summary(raw))
+
+
+def feed_row_reason() -> F.Column:
+    """``too_long`` when an ID or language column of a feed row exceeds its declared length, else null."""
+    too_long = None
+    for c in FEED_LIMITED_COLUMNS:
+        cond = F.coalesce(F.length(F.col(c)) > FEED_MAX_LEN, F.lit(False))
+        too_long = cond if too_long is None else (too_long | cond)
+    return F.when(too_long, F.lit("too_long"))
+
+
 def validate_feed(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split a raw ID feed into (accepted, quarantined), repeats kept.
 
@@ -67,16 +99,12 @@ def validate_feed(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     Both outputs carry ``row_count``: how many identical copies of the row the input holds.
     """
     raw = raw.select(FEED_COLUMNS)
-    too_long = None
-    for c in FEED_LIMITED_COLUMNS:
-        cond = F.coalesce(F.length(F.col(c)) > FEED_MAX_LEN, F.lit(False))
-        too_long = cond if too_long is None else (too_long | cond)
     # Count copies with map-side combining, then attach the count to every copy; the join on the
     # whole row lets adaptive execution split a very frequent row across tasks.
     rows = raw.withColumn("_row", F.struct(*[F.col(c) for c in FEED_COLUMNS]))
     copies = rows.groupBy("_row").agg(F.count(F.lit(1)).alias("row_count"))
     counted = rows.join(copies, "_row").drop("_row")
-    flagged = counted.withColumn("reason", F.when(too_long, F.lit("too_long")))
+    flagged = counted.withColumn("reason", feed_row_reason())
     accepted = flagged.where(F.col("reason").isNull()).drop("reason")
     quarantined = flagged.where(F.col("reason").isNotNull())
     return accepted, quarantined
