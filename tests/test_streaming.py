@@ -71,3 +71,41 @@ def test_dump_stream_of_stored_odd_table_matches_batch(spark, data_root, tmp_pat
     batch_accepted, batch_quarantined = validate_dump(raw)
     assert accepted.exceptAll(batch_accepted).count() == 0 and batch_accepted.exceptAll(accepted).count() == 0
     assert quarantined.exceptAll(batch_quarantined).count() == 0 and batch_quarantined.exceptAll(quarantined).count() == 0
+
+
+def test_feed_stream_backfill_equals_batch_backfill(spark, table_dir, tmp_path):
+    import random
+
+    from termweave.plans.backfill import backfill_ids
+    from termweave.plans.common import accepted_feed, load
+    from termweave.sources.schemas import FEED_COLUMNS
+    from termweave.streaming.feed_stream import publish_feed_stream, run_feed_stream, streamed_not_found
+
+    feed = pq.read_table(os.path.join(table_dir, "id_feed.parquet")).select(FEED_COLUMNS).to_pylist()
+    random.Random(3).shuffle(feed)
+    # One made-up row with an over-long ID, which the per-row check must quarantine.
+    feed.append({c: None for c in FEED_COLUMNS} | {"ext_term_id": "T" * 51, "term_content": "made up"})
+    source = tmp_path / "feed"
+    source.mkdir()
+    chunks = [feed[i::5] for i in range(5)]
+
+    def write(i):
+        table = pa.table({c: pa.array([r[c] for r in chunks[i]], pa.string()) for c in FEED_COLUMNS})
+        pq.write_table(table, os.path.join(source, f"feed-{i}.parquet"))
+
+    d = load(spark, table_dir)
+    state_root = str(tmp_path / "state")
+    for i in range(2):
+        write(i)
+    run_feed_stream(spark, d, str(source), state_root, files_per_trigger=1)
+    for i in range(2, 5):
+        write(i)
+    state = run_feed_stream(spark, d, str(source), state_root, files_per_trigger=2)
+    result, _ = publish_feed_stream(spark, d, state, str(tmp_path / "store"))
+
+    batch = backfill_ids(d, accepted_feed(spark, table_dir))
+    cols = ["id", "ext_id", "organization_id", "is_deprecated", "updated_at", "concept_id", "content"]
+    assert _rows(result.dictionary.terminologicals.select(cols)) == _rows(batch.dictionary.terminologicals.select(cols))
+    assert _rows(result.dictionary.concepts) == _rows(batch.dictionary.concepts)
+    assert _rows(streamed_not_found(spark, state)) == _rows(batch.not_found.select(streamed_not_found(spark, state).columns))
+    assert spark.read.parquet(os.path.join(state_root, "quarantine")).count() == 1
