@@ -17,6 +17,7 @@ consumers are materialized once, and surrogate keys come from :func:`assign_ids`
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -773,6 +774,8 @@ def publish_sync(
     root: str,
     run_ts: dt.datetime = RUN_TS,
     stop_after_tables: int | None = None,
+    sync: Callable[[Dictionary, DataFrame, dt.datetime], SyncResult] | None = None,
+    job: str = SYNC_JOB,
 ) -> str:
     """Run a dump sync on the tables under ``data_dir`` and publish its result under ``root``.
 
@@ -781,15 +784,17 @@ def publish_sync(
     rows into a fresh run folder, publish the run, and only then append its counts to the run log.
     A run already published under the same ``run_ts`` is not written again, and the log gains its
     messages once.  ``stop_after_tables`` stops the run after that many table writes, before
-    publishing.  Returns the run id.
+    publishing.  ``sync`` replaces the sync itself (default :func:`sync_dump`) and ``job`` names
+    the run.  Returns the run id.
     """
-    run_id = publish.run_id_for(SYNC_JOB, run_ts)
+    sync = sync or sync_dump
+    run_id = publish.run_id_for(job, run_ts)
     if not publish.is_published(spark, root, run_id):
         accepted, quarantined = validate_dump(read_dump_table(spark, data_dir))
         accepted = materialize(accepted)
         if accepted.isEmpty():
             raise ValueError("the registry dump has no accepted row")
-        result = sync_dump(load(spark, data_dir), accepted, run_ts)
+        result = sync(load(spark, data_dir), accepted, run_ts)
         tables = dict(result.dictionary.tables())
         tables["staged_flag_changes"] = result.staged
         tables["rejected_dump_rows"] = result.rejected
