@@ -540,12 +540,12 @@ def sync_dump(d: Dictionary, dump: DataFrame, run_ts: dt.datetime = RUN_TS) -> S
     steps["concept_flag_sync"] = concept_changes
     concepts = apply_concept_flags(d.concepts, concept_changes)
 
-    # Step 2a: dimensions named by known rows.  The grown dimension tables are small and read by
-    # several joins, so each is materialized once.
+    # Step 2a: dimensions named by known rows.  New rows are written out when they are numbered,
+    # so a grown dimension table is a scan of the stored one plus a small written table.
     langs_known = missing_languages(d.languages, known, run_ts)
-    languages = materialize(_add(d.languages, langs_known))
+    languages = _add(d.languages, langs_known)
     orgs_known = missing_organizations(d.organizations, known, run_ts)
-    organizations = materialize(_add(d.organizations, orgs_known))
+    organizations = _add(d.organizations, orgs_known)
     d2 = d.with_tables(concepts=concepts, languages=languages, organizations=organizations)
 
     # Step 2b/2c: resolve known rows against the entries as they were before the run.
@@ -564,11 +564,11 @@ def sync_dump(d: Dictionary, dump: DataFrame, run_ts: dt.datetime = RUN_TS) -> S
     # Step 4a: dimensions named by new rows, seeing step 2's additions.
     new = new_rows(dump, d.concepts)
     langs_new = missing_languages(languages, new, run_ts)
-    languages = materialize(_add(languages, langs_new))
+    languages = _add(languages, langs_new)
     orgs_new = missing_organizations(organizations, new, run_ts)
-    organizations = materialize(_add(organizations, orgs_new))
+    organizations = _add(organizations, orgs_new)
     types_new = missing_concept_types(d.concept_types, new, run_ts)
-    concept_types = materialize(_add(d.concept_types, types_new))
+    concept_types = _add(d.concept_types, types_new)
     d4 = d2.with_tables(languages=languages, organizations=organizations, concept_types=concept_types)
     steps["add_missing_languages"] = languages.join(d.languages.select("id"), "id", "left_anti")
     steps["add_missing_organizations"] = organizations.join(d.organizations.select("id"), "id", "left_anti")
@@ -578,7 +578,7 @@ def sync_dump(d: Dictionary, dump: DataFrame, run_ts: dt.datetime = RUN_TS) -> S
     resolved_new = materialize(resolve_new(new, d4))
     steps["resolve_new_rows"] = resolved_new
     added, _ = new_concepts(resolved_new, max_id(d.concepts), run_ts)
-    added_concepts = materialize(added)
+    added_concepts = added
     steps["create_new_concepts"] = added_concepts
     concepts = concepts.unionByName(added_concepts.select(concepts.columns))
 
@@ -588,7 +588,7 @@ def sync_dump(d: Dictionary, dump: DataFrame, run_ts: dt.datetime = RUN_TS) -> S
 
     first_batch = union_all([k_terms, k_defs, k_abbrs, n_terms.drop("concept_ext_id"), n_defs.drop("concept_ext_id")])
     first_numbered, last = number_entries(first_batch, max_id(d.terminologicals))
-    numbered = materialize(first_numbered)
+    numbered = first_numbered
 
     new_terms_numbered = numbered.where((F.col("_step") == 2) & (F.col("terminology_class") == "term"))
     all_terms = d.terminologicals.where(F.col("terminology_class") == "term").select("ext_id", "id").unionByName(

@@ -7,7 +7,6 @@ import os
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Default audit stamps.  Every job takes them as parameters; the defaults only make runs repeatable.
@@ -58,17 +57,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into reliable storage and cut its lineage.
 
-    Used where surrogate keys are assigned (they must not be recomputed differently) and where
-    one intermediate result feeds several later steps.
+    The rows are written as Parquet into a fresh folder under the shared checkpoint location and
+    read back: one job, columnar and compressed, and the re-read table gives adaptive execution
+    its real size.  A lost executor never forces the plan before it to run again.  Used where
+    surrogate keys are assigned (they must not be recomputed differently) and where one
+    intermediate result feeds several later steps.
     """
-    checkpoint_dir(df.sparkSession)
-    # Cache first: writing the checkpoint then reads the cached blocks instead of running the
-    # plan a second time.
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+    spark = df.sparkSession
+    folder = os.path.join(checkpoint_dir(spark), f"cut-{uuid.uuid4().hex}")
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def scratch_store(spark: SparkSession, name: str) -> str:

@@ -77,10 +77,22 @@ def validate_dump(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     key column and a readable concept flag.  Quarantined: the distinct offending rows plus a
     ``reason`` column (first of null_key, duplicate_key, too_long, bad_flag).
 
-    One shuffle on ``term_id`` decides uniqueness (:func:`dump_key_summary`).
+    Copies collapse in a hash aggregation over whole rows, combined map-side, so a row repeated
+    very often costs one row after the first stage.  Keys left with two or more distinct rows are
+    few; they are removed with an anti join that adaptive execution turns into a broadcast once
+    it has measured them.
     """
     raw = raw.select(DUMP_COLUMNS)
-    return classify_dump(raw, dump_key_summary(raw))
+    rows = raw.where(F.col("term_id").isNotNull()).distinct()
+    conflicted = rows.groupBy("term_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("term_id")
+    checked = rows.join(conflicted, "term_id", "left_anti").withColumn("reason", dump_row_reason())
+    accepted = checked.where(F.col("reason").isNull()).drop("reason")
+    quarantined = (
+        raw.where(F.col("term_id").isNull()).distinct().withColumn("reason", F.lit("null_key"))
+        .unionByName(rows.join(conflicted, "term_id", "left_semi").withColumn("reason", F.lit("duplicate_key")))
+        .unionByName(checked.where(F.col("reason").isNotNull()))
+    )
+    return accepted, quarantined
 
 
 def feed_row_reason() -> F.Column:
