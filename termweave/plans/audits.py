@@ -18,7 +18,7 @@ from termweave.operators.unpivot import unpivot_entries
 from termweave.plans.common import accepted_dump, accepted_feed, load, union_all
 from termweave.sources.schemas import ENTRY_CLASSES
 from termweave.sources.tables import Dictionary, read_dump_table, read_feed_table
-from termweave.sources.validate import validate_dump, validate_feed
+from termweave.sources.validate import ACCEPTED_DUMP_CTE, validate_dump, validate_feed
 
 FLAG_COLUMNS = ("term_is_deprecated", "concept_is_deprecated", "definition_is_deprecated", "abbreviation_is_deprecated")
 
@@ -32,6 +32,12 @@ def dump_load_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted.select("term_id", "concept_id", "language_id", "term_content", "concept_is_deprecated")
 
 
+DUMP_LOAD_VALIDATE_SQL = f"""
+WITH {ACCEPTED_DUMP_CTE}
+SELECT term_id, concept_id, language_id, term_content, concept_is_deprecated FROM accepted_dump
+"""
+
+
 def feed_load_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted feed rows, repeats kept, each with the number of identical copies."""
     accepted, _ = validate_feed(read_feed_table(spark, data_dir))

@@ -29,6 +29,7 @@ from termweave.operators.update import update_from
 from termweave.plans.common import accepted_feed, count_rows, load, ts_lit, union_all
 from termweave.session import RUN_TS, materialize
 from termweave.sources.tables import Dictionary
+from termweave.sources.validate import ACCEPTED_FEED_CTE
 
 # Per class: (feed ID column, feed text column).
 FEED_ITEMS = {
@@ -61,8 +62,63 @@ def split_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# DuckDB SQL: accepted feed rows with their side (known / new / none).
+SIDED_FEED_CTE = f"""{ACCEPTED_FEED_CTE},
+sided AS (
+    SELECT f.*, CASE WHEN f.ext_concept_id IS NULL THEN 'none'
+                     WHEN EXISTS (SELECT 1 FROM concepts c WHERE c.ext_id = f.ext_concept_id) THEN 'known'
+                     ELSE 'new' END AS side
+    FROM accepted_feed f
+)"""
+
+SPLIT_FEED_SQL = f"""
+WITH {SIDED_FEED_CTE}
+SELECT ext_concept_id, ext_term_id, term_content, side FROM sided
+"""
+
+
 # --------------------------------------------------------------------------- not-found audit
 
+# DuckDB SQL of each not-found part, over the sided feed.
+_MISSING_TERMS_SELECT = """
+SELECT 'term' AS terminology_class, s.ext_term_id AS ext_id, s.term_content AS content FROM sided s
+WHERE s.side = '{side}' AND s.ext_term_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM terminologicals t JOIN concepts c ON t.concept_id = c.id
+                  WHERE t.terminology_class = 'term' AND t.content = s.term_content)"""
+_MISSING_DEFINITIONS_KNOWN_SELECT = """
+SELECT 'definition' AS terminology_class, s.ext_definition_id AS ext_id, s.definition_content AS content FROM sided s
+WHERE s.side = 'known' AND s.ext_definition_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM terminologicals t JOIN concepts c ON t.concept_id = c.id
+                  WHERE t.terminology_class = 'definition' AND t.content = s.definition_content
+                    AND c.ext_id = s.ext_concept_id)"""
+_MISSING_DEFINITIONS_NEW_SELECT = """
+SELECT 'definition' AS terminology_class, s.ext_definition_id AS ext_id, s.definition_content AS content FROM sided s
+WHERE s.side = 'new' AND s.ext_definition_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM terminologicals t
+                  WHERE t.terminology_class = 'definition' AND t.content = s.definition_content)"""
+_MISSING_ABBREVIATIONS_SELECT = """
+SELECT 'abbreviation' AS terminology_class, s.ext_abbreviation_id AS ext_id, s.abbreviation_content AS content
+FROM sided s
+WHERE s.ext_abbreviation_id IS NOT NULL AND s.abbreviation_content IS NOT NULL AND s.abbreviation_content <> 'NULL'
+  AND NOT EXISTS (SELECT 1 FROM terminologicals t
+                  WHERE t.terminology_class = 'abbreviation' AND t.term_id IS NOT NULL
+                    AND t.content = s.abbreviation_content)"""
+
+FEED_MISSING_TERMS_KNOWN_SQL = f"WITH {SIDED_FEED_CTE} {_MISSING_TERMS_SELECT.format(side='known')}"
+FEED_MISSING_TERMS_NEW_SQL = f"WITH {SIDED_FEED_CTE} {_MISSING_TERMS_SELECT.format(side='new')}"
+FEED_MISSING_DEFINITIONS_KNOWN_SQL = f"WITH {SIDED_FEED_CTE} {_MISSING_DEFINITIONS_KNOWN_SELECT}"
+FEED_MISSING_DEFINITIONS_NEW_SQL = f"WITH {SIDED_FEED_CTE} {_MISSING_DEFINITIONS_NEW_SELECT}"
+FEED_MISSING_ABBREVIATIONS_SQL = f"WITH {SIDED_FEED_CTE} {_MISSING_ABBREVIATIONS_SELECT}"
+NOT_FOUND_REPORT_SQL = f"""
+WITH {SIDED_FEED_CTE},
+parts AS ({_MISSING_TERMS_SELECT.format(side='known')}
+    UNION ALL {_MISSING_TERMS_SELECT.format(side='new')}
+    UNION ALL {_MISSING_DEFINITIONS_KNOWN_SELECT}
+    UNION ALL {_MISSING_DEFINITIONS_NEW_SELECT}
+    UNION ALL {_MISSING_ABBREVIATIONS_SELECT})
+SELECT *, TIMESTAMP '2026-07-01 00:00:00' AS created_at, TIMESTAMP '2026-07-01 00:00:00' AS updated_at FROM parts
+"""
+
 
 def _report(rows: DataFrame, cls: str) -> DataFrame:
     id_col, text_col = FEED_ITEMS[cls]

@@ -234,6 +234,20 @@ def deprecation(d: Dictionary) -> DataFrame:
     )
 
 
+DEPRECATION_SUMMARY_SQL = """
+SELECT ct.name AS type_name, t.terminology_class,
+       count(*) FILTER (WHERE t.is_deprecated = false) AS live,
+       count(*) FILTER (WHERE t.is_deprecated = true) AS deprecated,
+       count(*) FILTER (WHERE t.is_deprecated IS NULL) AS unflagged,
+       count(*) FILTER (WHERE c.is_deprecated = true) AS concept_deprecated
+FROM terminologicals t
+LEFT JOIN concepts c ON t.concept_id = c.id
+LEFT JOIN concept_types ct ON c.concept_type_id = ct.id
+WHERE t.terminology_class IN ('term', 'definition')
+GROUP BY ct.name, t.terminology_class
+"""
+
+
 def deprecation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the dictionary is live, deprecated or unflagged, by concept type and class."""
     return deprecation(load(spark, data_dir))
@@ -262,6 +276,20 @@ def coverage_by_language(d: Dictionary) -> DataFrame:
     )
 
 
+LANGUAGE_COVERAGE_SQL = """
+WITH covered AS (
+    SELECT t.language_id, count(DISTINCT t.concept_id) AS covered
+    FROM terminologicals t
+    WHERE t.terminology_class = 'term' AND t.is_deprecated = false AND t.concept_id IN (SELECT id FROM concepts)
+    GROUP BY t.language_id
+),
+all_concepts AS (SELECT count(DISTINCT id) AS n FROM concepts)
+SELECT l.id AS language_id, l.code, l.name, coalesce(cv.covered, 0) AS covered,
+       (SELECT n FROM all_concepts) - coalesce(cv.covered, 0) AS missing
+FROM languages l LEFT JOIN covered cv ON cv.language_id = l.id
+"""
+
+
 def language_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per language, how many concepts have a live term in it and how many lack one."""
     return coverage_by_language(load(spark, data_dir))

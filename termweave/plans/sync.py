@@ -30,7 +30,7 @@ from termweave.operators.keys import assign_ids, first_per_key, max_id, unique_l
 from termweave.operators.update import update_from
 from termweave.plans.common import accepted_dump, count_rows, load, ts_lit, union_all
 from termweave.sources.tables import read_dump_table
-from termweave.sources.validate import validate_dump
+from termweave.sources.validate import ACCEPTED_DUMP_CTE, validate_dump
 from termweave.session import RUN_TS, materialize, scratch_store
 from termweave.sources import publish
 from termweave.sources.schemas import ENTRIES_SCHEMA
@@ -637,12 +637,25 @@ def known_dump_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return known_rows(dump, d.concepts).select("term_id", "concept_id", "id_concept")
 
 
+KNOWN_DUMP_ROWS_SQL = f"""
+WITH {ACCEPTED_DUMP_CTE}
+SELECT a.term_id, a.concept_id, c.id AS id_concept FROM accepted_dump a JOIN concepts c ON c.ext_id = a.concept_id
+"""
+
+
 def new_dump_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted dump rows whose concept is not stored (null concept IDs included)."""
     d, dump = _inputs(spark, data_dir)
     return new_rows(dump, d.concepts).select("term_id", "concept_id", "concept_type_id", "language_id")
 
 
+NEW_DUMP_ROWS_SQL = f"""
+WITH {ACCEPTED_DUMP_CTE}
+SELECT term_id, concept_id, concept_type_id, language_id FROM accepted_dump a
+WHERE a.concept_id IS NULL OR NOT EXISTS (SELECT 1 FROM concepts c WHERE c.ext_id = a.concept_id)
+"""
+
+
 def concept_flag_sync(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
     """Known concepts whose deprecation flag the sync changes."""
     d, dump = _inputs(spark, data_dir)

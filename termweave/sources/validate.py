@@ -17,6 +17,30 @@ from termweave.sources.schemas import (
     FEED_MAX_LEN,
 )
 
+# DuckDB SQL stating which dump rows the load check accepts, as a common table expression named
+# accepted_dump over the raw registry_dump table (57 text columns).
+ACCEPTED_DUMP_CTE = """
+accepted_dump AS (
+    WITH distinct_rows AS (SELECT DISTINCT * FROM registry_dump WHERE term_id IS NOT NULL),
+    single_keys AS (SELECT term_id FROM distinct_rows GROUP BY term_id HAVING count(*) = 1)
+    SELECT d.* FROM distinct_rows d JOIN single_keys USING (term_id)
+    WHERE NOT (coalesce(length(d.term_id) > 100, false) OR coalesce(length(d.concept_id) > 100, false)
+               OR coalesce(length(d.language_id) > 100, false) OR coalesce(length(d.language_code) > 100, false)
+               OR coalesce(length(d.country_code) > 100, false) OR coalesce(length(d.language_name) > 100, false))
+      AND (d.concept_is_deprecated IS NULL OR lower(trim(d.concept_is_deprecated)) IN
+           ('t', 'tr', 'tru', 'true', 'y', 'ye', 'yes', 'on', '1', 'f', 'fa', 'fal', 'fals', 'false', 'n', 'no', 'of', 'off', '0'))
+)"""
+
+# DuckDB SQL stating which feed rows the load check accepts (accepted_feed over id_feed).
+ACCEPTED_FEED_CTE = """
+accepted_feed AS (
+    SELECT * FROM id_feed
+    WHERE NOT (coalesce(length(ext_concept_id) > 50, false) OR coalesce(length(ext_term_id) > 50, false)
+               OR coalesce(length(ext_definition_id) > 50, false) OR coalesce(length(ext_abbreviation_id) > 50, false)
+               OR coalesce(length(ext_language_id) > 50, false) OR coalesce(length(language_name) > 50, false)
+               OR coalesce(length(ext_organization_id) > 50, false))
+)"""
+
 # Quarantine reasons of a dump row, in the order they are tested.
 DUMP_REASONS = ("null_key", "duplicate_key", "too_long", "bad_flag")
 

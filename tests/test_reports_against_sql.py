@@ -1,10 +1,10 @@
-"""Reports and audits compared with their reference SQL, run by DuckDB over the same tables."""
+"""Reports, audits and job steps compared with their reference SQL, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
 import pytest
 
-from termweave.plans import audits, reports
+from termweave.plans import audits, backfill, reports, sync
 from tests.conftest import canonical, duck
 
 CASES = {
@@ -21,6 +21,20 @@ CASES = {
     "homonym_report": (audits.homonym_report, audits.HOMONYM_REPORT_SQL),
     "feed_org_name_conflicts": (audits.feed_org_name_conflicts, audits.FEED_ORG_NAME_CONFLICTS_SQL),
     "feed_rival_offers": (audits.feed_rival_offers, audits.FEED_RIVAL_OFFERS_SQL),
+    "deprecation_summary": (reports.deprecation_summary, reports.DEPRECATION_SUMMARY_SQL),
+    "language_coverage": (reports.language_coverage, reports.LANGUAGE_COVERAGE_SQL),
+    "dump_load_validate": (audits.dump_load_validate, audits.DUMP_LOAD_VALIDATE_SQL),
+    "known_dump_rows": (sync.known_dump_rows, sync.KNOWN_DUMP_ROWS_SQL),
+    "new_dump_rows": (sync.new_dump_rows, sync.NEW_DUMP_ROWS_SQL),
+    "split_feed": (backfill.split_feed, backfill.SPLIT_FEED_SQL),
+    "feed_missing_terms_known": (backfill.feed_missing_terms_known, backfill.FEED_MISSING_TERMS_KNOWN_SQL),
+    "feed_missing_terms_new": (backfill.feed_missing_terms_new, backfill.FEED_MISSING_TERMS_NEW_SQL),
+    "feed_missing_definitions_known": (
+        backfill.feed_missing_definitions_known, backfill.FEED_MISSING_DEFINITIONS_KNOWN_SQL
+    ),
+    "feed_missing_definitions_new": (backfill.feed_missing_definitions_new, backfill.FEED_MISSING_DEFINITIONS_NEW_SQL),
+    "feed_missing_abbreviations": (backfill.feed_missing_abbreviations, backfill.FEED_MISSING_ABBREVIATIONS_SQL),
+    "not_found_report": (backfill.not_found_report, backfill.NOT_FOUND_REPORT_SQL),
 }
 
 
