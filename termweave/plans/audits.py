@@ -18,7 +18,7 @@ from termweave.operators.unpivot import unpivot_entries
 from termweave.plans.common import accepted_dump, accepted_feed, load, union_all
 from termweave.sources.schemas import ENTRY_CLASSES
 from termweave.sources.tables import Dictionary, read_dump_table, read_feed_table
-from termweave.sources.validate import ACCEPTED_DUMP_CTE, validate_dump, validate_feed
+from termweave.sources.validate import ACCEPTED_DUMP_CTE, ACCEPTED_FEED_CTE, validate_dump, validate_feed
 
 FLAG_COLUMNS = ("term_is_deprecated", "concept_is_deprecated", "definition_is_deprecated", "abbreviation_is_deprecated")
 
@@ -38,6 +38,20 @@ SELECT term_id, concept_id, language_id, term_content, concept_is_deprecated FRO
 """
 
 
+FEED_LOAD_VALIDATE_SQL = f"""
+WITH {ACCEPTED_FEED_CTE},
+counted AS (
+    SELECT *, count(*) OVER (PARTITION BY ext_concept_id, ext_term_id, term_content, ext_definition_id,
+        definition_content, ext_abbreviation_id, abbreviation_content, ext_language_id, language_name,
+        ext_organization_id, organization_name, organization_mail_address) AS row_count
+    FROM accepted_feed
+)
+SELECT ext_concept_id, ext_term_id, term_content, ext_definition_id, definition_content, ext_abbreviation_id,
+       abbreviation_content, ext_organization_id, organization_name, row_count
+FROM counted
+"""
+
+
 def feed_load_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted feed rows, repeats kept, each with the number of identical copies."""
     accepted, _ = validate_feed(read_feed_table(spark, data_dir))
@@ -63,6 +77,23 @@ def flag_spellings(dump: DataFrame) -> DataFrame:
     )
 
 
+FLAG_SPELLING_AUDIT_SQL = """
+WITH spellings AS (
+    SELECT 'term_is_deprecated' AS column_name, term_is_deprecated AS raw_value FROM registry_dump
+    UNION ALL SELECT 'concept_is_deprecated', concept_is_deprecated FROM registry_dump
+    UNION ALL SELECT 'definition_is_deprecated', definition_is_deprecated FROM registry_dump
+    UNION ALL SELECT 'abbreviation_is_deprecated', abbreviation_is_deprecated FROM registry_dump
+)
+SELECT column_name, raw_value, count(*) AS rows,
+       CASE WHEN raw_value IS NULL THEN 'null'
+            WHEN lower(trim(raw_value)) IN ('t', 'tr', 'tru', 'true', 'y', 'ye', 'yes', 'on', '1') THEN 'true'
+            WHEN lower(trim(raw_value)) IN ('f', 'fa', 'fal', 'fals', 'false', 'n', 'no', 'of', 'off', '0') THEN 'false'
+            ELSE 'invalid' END AS strict,
+       coalesce(raw_value = '1', false) AS lenient
+FROM spellings GROUP BY column_name, raw_value
+"""
+
+
 def flag_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the strict and lenient readings interpret every raw flag spelling in the dump."""
     return flag_spellings(read_dump_table(spark, data_dir))
@@ -83,11 +114,45 @@ def flag_conflicts(dump: DataFrame, concepts: DataFrame) -> DataFrame:
     )
 
 
+CONCEPT_FLAG_CONFLICTS_SQL = f"""
+WITH {ACCEPTED_DUMP_CTE},
+readings AS (
+    SELECT concept_id, CASE WHEN lower(trim(concept_is_deprecated)) IN ('t', 'tr', 'tru', 'true', 'y', 'ye', 'yes', 'on', '1') THEN true
+                            WHEN lower(trim(concept_is_deprecated)) IN ('f', 'fa', 'fal', 'fals', 'false', 'n', 'no', 'of', 'off', '0') THEN false END AS flag
+    FROM accepted_dump WHERE concept_id IS NOT NULL
+)
+SELECT r.concept_id, count(*) FILTER (WHERE r.flag) AS true_rows, count(*) FILTER (WHERE NOT r.flag) AS false_rows,
+       EXISTS (SELECT 1 FROM concepts c WHERE c.ext_id = r.concept_id) AS known
+FROM readings r GROUP BY r.concept_id
+HAVING count(*) FILTER (WHERE r.flag) > 0 AND count(*) FILTER (WHERE NOT r.flag) > 0
+"""
+
+
 def concept_flag_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registry concepts whose dump rows disagree on the concept flag."""
     return flag_conflicts(accepted_dump(spark, data_dir), load(spark, data_dir).concepts)
 
 
+# DuckDB SQL: accepted dump rows turned into (source_term_id, class, ext_id, content, ...) rows.
+UNPIVOTED_DUMP_CTE = f"""{ACCEPTED_DUMP_CTE},
+unpivoted AS (
+    SELECT term_id AS source_term_id, 'term' AS terminology_class, term_id AS ext_id, term_content AS content,
+           term_originator_reference AS originator_reference, term_organization_id AS organization_ext_id,
+           term_organization_name AS organization_name, term_is_deprecated AS flag_text
+    FROM accepted_dump WHERE term_id IS NOT NULL
+    UNION ALL
+    SELECT term_id, 'definition', definition_id, definition_content, definition_originator_reference,
+           definition_organization_id, definition_organization_name, definition_is_deprecated
+    FROM accepted_dump WHERE definition_id IS NOT NULL
+    UNION ALL
+    SELECT term_id, 'abbreviation', abbreviation_id, abbreviation_content, abbreviation_originator_ref,
+           abbreviation_organization_id, abbreviation_organization_name, abbreviation_is_deprecated
+    FROM accepted_dump WHERE abbreviation_id IS NOT NULL
+)"""
+
+UNPIVOT_DUMP_ENTRIES_SQL = f"WITH {UNPIVOTED_DUMP_CTE} SELECT * FROM unpivoted"
+
+
 def unpivot_dump_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted dump row as up to three entry rows (term, definition, abbreviation)."""
     return unpivot_entries(accepted_dump(spark, data_dir))
@@ -126,6 +191,30 @@ def coverage_of_dump(dump: DataFrame, d: Dictionary) -> DataFrame:
     )
 
 
+DUMP_COVERAGE_SUMMARY_SQL = f"""
+WITH {UNPIVOTED_DUMP_CTE},
+dump_ids AS (SELECT DISTINCT terminology_class, ext_id FROM unpivoted),
+stored AS (SELECT DISTINCT terminology_class, ext_id FROM terminologicals WHERE ext_id IS NOT NULL),
+classes AS (SELECT * FROM (VALUES ('term'), ('definition'), ('abbreviation')) v(terminology_class)),
+per_class AS (
+    SELECT k.terminology_class,
+           (SELECT count(*) FROM dump_ids d WHERE d.terminology_class = k.terminology_class) AS dump_ids,
+           (SELECT count(*) FROM dump_ids d WHERE d.terminology_class = k.terminology_class
+              AND EXISTS (SELECT 1 FROM stored s WHERE s.terminology_class = d.terminology_class AND s.ext_id = d.ext_id))
+             AS stored,
+           (SELECT count(*) FROM dump_ids d WHERE d.terminology_class = k.terminology_class
+              AND EXISTS (SELECT 1 FROM unpivoted u JOIN terminologicals t
+                            ON t.terminology_class = u.terminology_class AND t.ext_id = u.ext_id AND t.content = u.content
+                          WHERE u.terminology_class = d.terminology_class AND u.ext_id = d.ext_id)) AS stored_same_text,
+           (SELECT count(*) FROM stored s WHERE s.terminology_class = k.terminology_class
+              AND NOT EXISTS (SELECT 1 FROM dump_ids d WHERE d.terminology_class = s.terminology_class AND d.ext_id = s.ext_id))
+             AS extra
+    FROM classes k
+)
+SELECT terminology_class, dump_ids, stored, stored_same_text, dump_ids - stored AS missing, extra FROM per_class
+"""
+
+
 def dump_coverage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the registry dump the dictionary already holds, per entry class."""
     return coverage_of_dump(accepted_dump(spark, data_dir), load(spark, data_dir))
@@ -147,6 +236,17 @@ def text_drift(dump: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
+TEXT_DRIFT_REPORT_SQL = f"""
+WITH {UNPIVOTED_DUMP_CTE},
+triples AS (SELECT DISTINCT terminology_class, ext_id, content FROM unpivoted)
+SELECT t.id, t.terminology_class, t.ext_id, t.content AS stored_content, x.content AS dump_content,
+       coalesce(lower(regexp_replace(trim(t.content), '\\s+', ' ', 'g'))
+                = lower(regexp_replace(trim(x.content), '\\s+', ' ', 'g')), false) AS same_folded
+FROM terminologicals t JOIN triples x ON t.terminology_class = x.terminology_class AND t.ext_id = x.ext_id
+WHERE t.content IS DISTINCT FROM x.content
+"""
+
+
 def text_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored entries whose text drifted from the registry dump's text."""
     return text_drift(accepted_dump(spark, data_dir), load(spark, data_dir).terminologicals)
@@ -459,6 +559,18 @@ def near_misses(feed: DataFrame, entries: DataFrame) -> DataFrame:
     return local.join(offers, "_fold").select("id", "content", "feed_text", "ext_term_id")
 
 
+BACKFILL_NEAR_MISSES_SQL = f"""
+WITH {ACCEPTED_FEED_CTE},
+offers AS (SELECT DISTINCT term_content AS feed_text, ext_term_id FROM accepted_feed
+           WHERE term_content IS NOT NULL AND ext_term_id IS NOT NULL)
+SELECT t.id, t.content, o.feed_text, o.ext_term_id
+FROM terminologicals t JOIN offers o
+  ON lower(regexp_replace(trim(t.content), '\\s+', ' ', 'g')) = lower(regexp_replace(trim(o.feed_text), '\\s+', ' ', 'g'))
+WHERE t.terminology_class = 'term' AND t.ext_id IS NULL AND t.organization_id IS NULL
+  AND NOT EXISTS (SELECT 1 FROM accepted_feed f WHERE f.term_content = t.content)
+"""
+
+
 def backfill_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Local entries whose text equals a feed text only after folding case and white space."""
     return near_misses(accepted_feed(spark, data_dir), load(spark, data_dir).terminologicals)

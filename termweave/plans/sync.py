@@ -662,6 +662,20 @@ def concept_flag_sync(spark: SparkSession, data_dir: str, run_ts: dt.datetime =
     return concept_flag_changes(d.concepts, known_rows(dump, d.concepts), run_ts)
 
 
+CONCEPT_FLAG_SYNC_SQL = f"""
+WITH {ACCEPTED_DUMP_CTE},
+readings AS (
+    SELECT DISTINCT concept_id,
+           CASE WHEN lower(trim(concept_is_deprecated)) IN ('t', 'tr', 'tru', 'true', 'y', 'ye', 'yes', 'on', '1') THEN true
+                WHEN lower(trim(concept_is_deprecated)) IN ('f', 'fa', 'fal', 'fals', 'false', 'n', 'no', 'of', 'off', '0') THEN false END AS incoming
+    FROM accepted_dump WHERE concept_id IS NOT NULL
+)
+SELECT DISTINCT c.id, c.ext_id, r.incoming AS is_deprecated, TIMESTAMP '2026-07-01 00:00:00' AS updated_at
+FROM readings r JOIN concepts c ON c.ext_id = r.concept_id
+WHERE c.is_deprecated IS NOT NULL AND r.incoming IS NOT NULL AND r.incoming <> c.is_deprecated
+"""
+
+
 def add_missing_languages(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
     """Languages the accepted dump rows name but the dictionary lacks."""
     d, dump = _inputs(spark, data_dir)

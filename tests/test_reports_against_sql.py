@@ -35,6 +35,14 @@ CASES = {
     "feed_missing_definitions_new": (backfill.feed_missing_definitions_new, backfill.FEED_MISSING_DEFINITIONS_NEW_SQL),
     "feed_missing_abbreviations": (backfill.feed_missing_abbreviations, backfill.FEED_MISSING_ABBREVIATIONS_SQL),
     "not_found_report": (backfill.not_found_report, backfill.NOT_FOUND_REPORT_SQL),
+    "concept_flag_sync": (sync.concept_flag_sync, sync.CONCEPT_FLAG_SYNC_SQL),
+    "flag_spelling_audit": (audits.flag_spelling_audit, audits.FLAG_SPELLING_AUDIT_SQL),
+    "concept_flag_conflicts": (audits.concept_flag_conflicts, audits.CONCEPT_FLAG_CONFLICTS_SQL),
+    "unpivot_dump_entries": (audits.unpivot_dump_entries, audits.UNPIVOT_DUMP_ENTRIES_SQL),
+    "dump_coverage_summary": (audits.dump_coverage_summary, audits.DUMP_COVERAGE_SUMMARY_SQL),
+    "text_drift_report": (audits.text_drift_report, audits.TEXT_DRIFT_REPORT_SQL),
+    "feed_load_validate": (audits.feed_load_validate, audits.FEED_LOAD_VALIDATE_SQL),
+    "backfill_near_misses": (audits.backfill_near_misses, audits.BACKFILL_NEAR_MISSES_SQL),
 }
 
 
