@@ -69,6 +69,12 @@ def is_published(spark: SparkSession, root: str, run_id: str) -> bool:
     return not published_runs(spark, root).where(F.col("run_id") == run_id).isEmpty()
 
 
+def ensure_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Create an empty Parquet table with ``schema`` at ``path`` unless one exists; return the table."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
 def write_tables(tables: dict[str, DataFrame], root: str, run_id: str) -> None:
     """Write each table into the run's folder, replacing what an unfinished attempt left there."""
     base = run_dir(root, run_id)

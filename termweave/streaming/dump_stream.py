@@ -26,6 +26,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.window import Window
 
 from termweave.session import scratch_store
+from termweave.sources.publish import ensure_table
 from termweave.sources.schemas import DUMP_COLUMNS, DUMP_SCHEMA
 from termweave.sources.tables import table_path
 from termweave.sources.validate import classify_dump, dump_key_summary, dump_row_reason
@@ -108,7 +109,7 @@ def run_dump_stream(
 
     # An empty decision batch gives the folder its schema before any key arrives.
     empty = os.path.join(state.decisions, "batch_id=-1")
-    spark.createDataFrame([], DECISION_SCHEMA).drop("batch_id").write.mode("ignore").parquet(empty)
+    ensure_table(spark, empty, StructType([f for f in DECISION_SCHEMA.fields if f.name != "batch_id"]))
 
     landing = (
         rows.writeStream.format("parquet")
