@@ -528,8 +528,14 @@ def rejected_rows(known: DataFrame, new: DataFrame, d: Dictionary) -> DataFrame:
     return known_bad.unionByName(new_bad)
 
 
-def sync_dump(d: Dictionary, dump: DataFrame, run_ts: dt.datetime = RUN_TS) -> SyncResult:
-    """Run the whole dump sync on accepted dump rows and return the next dictionary."""
+def sync_dump(
+    d: Dictionary, dump: DataFrame, run_ts: dt.datetime = RUN_TS, known_only: bool = False
+) -> SyncResult:
+    """Run the whole dump sync on accepted dump rows and return the next dictionary.
+
+    ``known_only`` stops after step 3 (concepts the dictionary already holds): the result then
+    carries steps 1 to 3, and its dictionary has no new concepts or entries.
+    """
     steps: dict[str, DataFrame] = {}
     # The dump is read once: every later step joins against this narrowed, materialized copy.
     dump = materialize(narrow_dump(dump))
@@ -561,8 +567,16 @@ def sync_dump(d: Dictionary, dump: DataFrame, run_ts: dt.datetime = RUN_TS) -> S
     steps["apply_flag_changes"] = updates
     entries = apply_flag_updates(d.terminologicals, updates)
 
-    # Step 4a: dimensions named by new rows, seeing step 2's additions.
     new = new_rows(dump, d.concepts)
+    if known_only:
+        known_numbered, _ = number_entries(union_all([k_terms, k_defs, k_abbrs]), max_id(d.terminologicals))
+        for name, cls in (("insert_known_terms", "term"), ("insert_known_definitions", "definition"),
+                          ("insert_known_abbreviations", "abbreviation")):
+            steps[name] = known_numbered.where(F.col("terminology_class") == cls)
+        partial = d2.with_tables(terminologicals=entries)
+        return SyncResult(dictionary=partial, staged=staged, rejected=rejected_rows(known, new, d2), steps=steps)
+
+    # Step 4a: dimensions named by new rows, seeing step 2's additions.
     langs_new = missing_languages(languages, new, run_ts)
     languages = _add(languages, langs_new)
     orgs_new = missing_organizations(organizations, new, run_ts)
@@ -697,14 +711,14 @@ def add_missing_concept_types(spark: SparkSession, data_dir: str, run_ts: dt.dat
     return missing_concept_types(d.concept_types, new_rows(narrow_dump(dump), d.concepts), run_ts)
 
 
-def run_sync(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TS) -> SyncResult:
+def run_sync(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TS, known_only: bool = False) -> SyncResult:
     d, dump = _inputs(spark, data_dir)
-    return sync_dump(d, dump, run_ts)
+    return sync_dump(d, dump, run_ts, known_only)
 
 
 def resolve_known_rows(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
     """Known dump rows with language, owner and stored-entry keys attached (after step 2's dimensions)."""
-    return run_sync(spark, data_dir, run_ts).steps["resolve_known_rows"].select(RESOLVED_KNOWN_COLUMNS)
+    return run_sync(spark, data_dir, run_ts, known_only=True).steps["resolve_known_rows"].select(RESOLVED_KNOWN_COLUMNS)
 
 
 _INSERT_COLUMNS = {
@@ -719,30 +733,30 @@ _INSERT_COLUMNS = {
 
 def insert_known_terms(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
     """Terms of known concepts the dictionary does not hold yet."""
-    return run_sync(spark, data_dir, run_ts).steps["insert_known_terms"].select(_INSERT_COLUMNS["insert_known_terms"])
+    return run_sync(spark, data_dir, run_ts, known_only=True).steps["insert_known_terms"].select(_INSERT_COLUMNS["insert_known_terms"])
 
 
 def insert_known_definitions(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
     """Definitions of known concepts the dictionary does not hold yet, once per dump row."""
-    steps = run_sync(spark, data_dir, run_ts).steps
+    steps = run_sync(spark, data_dir, run_ts, known_only=True).steps
     return steps["insert_known_definitions"].select(_INSERT_COLUMNS["insert_known_definitions"])
 
 
 def insert_known_abbreviations(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
     """Abbreviations of known concepts the dictionary lacks, linked to the term stored before the run."""
-    steps = run_sync(spark, data_dir, run_ts).steps
+    steps = run_sync(spark, data_dir, run_ts, known_only=True).steps
     return steps["insert_known_abbreviations"].select(_INSERT_COLUMNS["insert_known_abbreviations"])
 
 
 def stage_flag_changes(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
     """Flag changes staged for stored entries of known concepts, repeats kept."""
-    return run_sync(spark, data_dir, run_ts).staged
+    return run_sync(spark, data_dir, run_ts, known_only=True).staged
 
 
 def apply_flag_changes(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
     """Stored entries whose flag the staged changes set: id, is_deprecated, content, updated_at."""
     d = load(spark, data_dir)
-    updates = run_sync(spark, data_dir, run_ts).steps["apply_flag_changes"]
+    updates = run_sync(spark, data_dir, run_ts, known_only=True).steps["apply_flag_changes"]
     stored = d.terminologicals.select("id", "content")
     return updates.join(stored, "id").select("id", "is_deprecated", "content", "updated_at")
 
