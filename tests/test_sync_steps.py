@@ -179,3 +179,16 @@ def test_new_concept_inserts_match_sql(spark, table_dir):
         SELECT DISTINCT r.concept_id, coalesce(r.concept_is_deprecated = '1', false), r.concept_type_id, r.term_id
         FROM keyed r JOIN first_rows f ON f.k = r.k AND f.term_id = r.term_id"""
     assert canonical(got.collect()) == canonical(con.execute(want_sql).fetchall())
+
+
+def test_known_only_sync_gives_the_same_known_steps(spark, table_dir):
+    full = run_sync(spark, table_dir)
+    part = run_sync(spark, table_dir, known_only=True)
+    cols = ["ext_id", "terminology_class", "content", "is_deprecated", "language_id", "organization_id", "term_id",
+            "concept_id", "created_at"]
+    for name in ("insert_known_terms", "insert_known_definitions", "insert_known_abbreviations"):
+        assert canonical(part.steps[name].select(cols).collect()) == canonical(full.steps[name].select(cols).collect())
+        ids = part.steps[name].select("id").collect()
+        assert len({r.id for r in ids}) == len(ids)
+    assert canonical(part.staged.collect()) == canonical(full.staged.collect())
+    assert canonical(part.steps["apply_flag_changes"].collect()) == canonical(full.steps["apply_flag_changes"].collect())
