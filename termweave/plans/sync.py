@@ -831,8 +831,7 @@ def publish_sync(
     sync = sync or sync_dump
     run_id = publish.run_id_for(job, run_ts)
     if not publish.is_published(spark, root, run_id):
-        accepted, quarantined = validate_dump(read_dump_table(spark, data_dir))
-        accepted = materialize(accepted)
+        accepted, quarantined = validate_dump(read_dump_table(spark, data_dir), cut=materialize)
         if accepted.isEmpty():
             raise ValueError("the registry dump has no accepted row")
         result = sync(load(spark, data_dir), accepted, run_ts)

@@ -5,6 +5,8 @@ Rows are never silently dropped: each input row ends up accepted or quarantined
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -94,7 +96,7 @@ def classify_dump(raw: DataFrame, per_key: DataFrame) -> tuple[DataFrame, DataFr
     return accepted, quarantined
 
 
-def validate_dump(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def validate_dump(raw: DataFrame, cut: Callable[[DataFrame], DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
     """Split a raw dump into (accepted, quarantined).
 
     Accepted: one row per distinct ``term_id`` whose rows are all exact copies, with no over-long
@@ -104,10 +106,13 @@ def validate_dump(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     Copies collapse in a hash aggregation over whole rows, combined map-side, so a row repeated
     very often costs one row after the first stage.  Keys left with two or more distinct rows are
     few; they are removed with an anti join that adaptive execution turns into a broadcast once
-    it has measured them.
+    it has measured them.  ``cut`` (for example a lineage cut) is applied to the distinct rows,
+    so accepted and quarantined rows are both derived from one computation of them.
     """
     raw = raw.select(DUMP_COLUMNS)
     rows = raw.where(F.col("term_id").isNotNull()).distinct()
+    if cut is not None:
+        rows = cut(rows)
     conflicted = rows.groupBy("term_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("term_id")
     checked = rows.join(conflicted, "term_id", "left_anti").withColumn("reason", dump_row_reason())
     accepted = checked.where(F.col("reason").isNull()).drop("reason")
