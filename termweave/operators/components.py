@@ -1,4 +1,4 @@
-"""Connected components of nodes that share groups, by iterative min-label propagation."""
+"""Connected components of a graph given as links or as shared groups."""
 
 from __future__ import annotations
 
@@ -7,24 +7,56 @@ from pyspark.sql import functions as F
 
 from termweave.session import materialize
 
-# Safety stop on propagation rounds.  A round moves a label one group further, so only a component
-# whose diameter exceeds this would reach it.
-MAX_ROUNDS = 200
 
+def link_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """Label every linked node with the smallest node it can reach.
 
-def connected_components(
-    memberships: DataFrame, node: str, group: list[str], max_rounds: int = MAX_ROUNDS
-) -> DataFrame:
+    Alternates two steps until no link changes.  The large-star step hangs every larger neighbour
+    of a node below the node's smallest neighbour; the small-star step does the same for the smaller
+    neighbours.  Both keep the components as they are and shorten paths, so a chain of n nodes
+    settles in about log(n) rounds and no round limit is needed.  The smallest neighbour is a ``min``
+    (combined before the shuffle) joined back to the links, so a node with very many links is
+    never gathered in one task.
+
+    Links with a null end or equal ends are ignored.  Returns (node, component) for every node
+    that has a link; an empty input gives an empty result.
+    """
+    edges = materialize(
+        links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+        .where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("u") != F.col("v")))
+        .distinct()
+    )
+    mark = _fingerprint(edges)
+    while mark[0]:
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        large = (
+            both.join(low, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        )
+        low = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(low, "u").select(
+            F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"), F.col("m").alias("v")
+        )
+        edges = materialize(small.distinct())
+        now = _fingerprint(edges)
+        if now == mark:
+            break
+        mark = now
+    roots = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Row count and order-free hash of the links: equal for equal sets of links."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.hash("u", "v"))).first())
+
+
+def connected_components(memberships: DataFrame, node: str, group: list[str]) -> DataFrame:
     """Label each node with the smallest node connected to it through shared groups.
 
     ``memberships`` holds (node, group...) rows: a node belongs to every group it appears with, and
-    two nodes are linked when they share a group.  The graph is kept bipartite (node - group), so a
-    group of k nodes costs k rows instead of k² pairs, and a group holding a large share of the
-    nodes is reduced by a partial ``min`` before any shuffle.
-
-    Each round takes, per group, the smallest label of its nodes, then, per node, the smallest label
-    of its groups; labels only fall, so the loop stops when a round changes none.  Rounds are
-    bounded by the component diameter.  Only the number of changed labels reaches the driver.
+    two nodes are linked when they share a group.  Each group links its nodes to its smallest one,
+    so a group of k nodes costs k links instead of k² pairs.
 
     Returns (node, component) for every node whose groups hold at least two distinct nodes; nodes
     alone in all their groups are left out.
@@ -32,26 +64,6 @@ def connected_components(
     pairs = memberships.select(node, *group).where(F.col(node).isNotNull()).distinct()
     for g in group:
         pairs = pairs.where(F.col(g).isNotNull())
-    shared = pairs.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
-    edges = materialize(pairs.join(shared, group, "left_semi"))
-
-    labels = materialize(
-        edges.groupBy(*group)
-        .agg(F.min(node).alias("_g"))
-        .join(edges, group)
-        .groupBy(node)
-        .agg(F.min("_g").alias("component"))
-    )
-    for _ in range(max_rounds):
-        group_min = edges.join(labels, node).groupBy(*group).agg(F.min("component").alias("_g"))
-        step = edges.join(group_min, group).groupBy(node).agg(F.min("_g").alias("component"))
-        nxt = materialize(step)
-        changed = (
-            nxt.join(labels.withColumnRenamed("component", "_old"), node)
-            .where(F.col("component") != F.col("_old"))
-            .count()
-        )
-        labels = nxt
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    first = pairs.groupBy(*group).agg(F.min(node).alias("_first"))
+    found = link_components(pairs.join(first, group), node, "_first")
+    return found.withColumnRenamed("node", node)
