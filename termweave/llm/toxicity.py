@@ -27,7 +27,7 @@ BUCKETS = 1 << 18
 HIDDEN = 6
 INPUTS = 4
 #: The model is fitted on at most so many labelled documents, each of at most so many bytes.
-TRAINING_DOCUMENTS = 6000
+TRAINING_DOCUMENTS = 4000
 TRAINING_BYTES = 20_000
 #: Scores from here on count as toxic.
 CUT = 0.7
@@ -75,7 +75,7 @@ def windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     bounds = np.append(0, np.cumsum(counts))
     start = first[text] + STRIDE * (np.arange(len(text)) - bounds[text])
     places = start[:, None] + np.arange(WINDOW)
-    return np.where(places < first[text + 1][:, None], places, -1), bounds
+    return np.where(places < first[text + 1][:, None], places, -1).astype(np.int32), bounds
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -176,13 +176,14 @@ def fit(texts: list[str], labels: list[int]) -> ToxicityModel | None:
     n_toxic, n_clean = int(label.sum()), int(len(label) - label.sum())
     if not n_toxic or not n_clean:
         return None
-    parts = [word_keys(t) for t in texts_of(pa.array(texts, pa.string()), lower=True, size=1)]
+    column = pa.array(texts, pa.string())
+    keys = lambda: (word_keys(t) for t in texts_of(column, lower=True, size=1))  # twice, instead of keeping them all
     counts = np.zeros((2, 2, BUCKETS), dtype=np.float32)
-    for (words, runs, _, _), y in zip(parts, labels):
+    for (words, runs, _, _), y in zip(keys(), labels):
         counts[0, y, np.unique(words)] += 1
         counts[1, y, np.unique(runs)] += 1
     rows, firsts = [], [0]
-    for (words, runs, owner, first), y in zip(parts, labels):
+    for (words, runs, owner, first), y in zip(keys(), labels):
         # a training document's own words would speak for its label: leave it out of the counts
         own = [[c[1 - i][k] - (y == 1 - i) for i in (0, 1)] for c, k in ((counts[0], words), (counts[1], runs))]
         left = (n_toxic - (y == 1), n_clean - (y == 0))
