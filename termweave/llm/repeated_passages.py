@@ -1,9 +1,9 @@
-"""Removal of passages that occur before, found by ranking ever longer prefixes of text positions.
+"""Removal of passages that occur before, found by prefix doubling over text positions.
 
-Two positions have the same rank at a length when the same bytes start there.  Ranks at a short length are taken at anchors only:
-every string of the threshold's length holds an anchor that depends on its bytes alone, so both copies of a string have
-theirs at the same place.  Positions whose rank is unique drop out; for the others ranks of twice the length are made from
-pairs of ranks, until the threshold is reached.  Runs of positions that are copied as a whole are settled at once.
+Two positions have the same rank at a length when the same bytes start there.  Ranks at half the threshold are taken at anchors
+only: every string of the threshold's length holds an anchor that depends on its bytes alone, so both copies of a string
+have theirs at the same place.  Positions whose rank is unique drop out.  Runs of positions that are copied as a whole are
+settled at once; for the others the ranks at the whole threshold are made from pairs of ranks at half of it.
 """
 
 from __future__ import annotations
@@ -16,23 +16,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweave.llm.hashing import RollingHash, texts_of
+from termweave.llm.hashing import BASE, RollingHash, mix, texts_of
 from termweave.llm.tables import read_documents, whole_text
 from termweave.session import materialize
 
-#: Bytes that an anchor's own rank covers.
-FIRST = 25
-
 
 def anchors(hashes: RollingHash, size: int, threshold: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of strings of ``threshold`` bytes that share an anchor, for one text of ``size`` bytes.
 
-    An anchor is the place with the smallest rank of length ``FIRST`` inside a string, the first such place on a tie.
+    An anchor is the place with the smallest rank at half the threshold inside a string, the first such place on a tie.
     Returns each run's first start, its number of strings, the anchor's rank and a hash of all bytes of the run.
     """
-    at = np.arange(size - FIRST + 1)
-    ranks = hashes.runs(at, at + FIRST)
-    wide, low, reach = threshold - FIRST + 1, ranks, 1
+    half = threshold // 2
+    at = np.arange(size - half + 1)
+    ranks = hashes.runs(at, at + half)
+    wide, low, reach = threshold - half + 1, ranks, 1
     place = at.astype(np.int32)
     while reach < wide:
         step = min(reach, wide - reach)
@@ -62,8 +60,11 @@ def runs_of(docs: DataFrame, threshold: int) -> DataFrame:
     return docs.mapInArrow(run, "rank long, content long, doc_id long, start int, strings int")
 
 
-def ranked(docs: DataFrame, places: DataFrame, length: int, before: int) -> DataFrame:
-    """(doc_id, start, rank, next): ranks at length ``before`` of each string's start and of the place ``length - before`` further on."""
+def ranked(docs: DataFrame, places: DataFrame, threshold: int) -> DataFrame:
+    """(doc_id, start, rank): the rank at the whole threshold of every place in the runs ``places``.
+
+    It stands for the pair of ranks at half the threshold, of the place itself and of the one where its second half starts.
+    """
 
     def run(batches):
         for batch in batches:
@@ -71,14 +72,15 @@ def ranked(docs: DataFrame, places: DataFrame, length: int, before: int) -> Data
                 first, count = (runs.values.field(i).to_numpy() for i in (0, 1))
                 start = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
                 hashes = RollingHash(texts.data)
-                pair = [hashes.runs(start + i, start + i + before).view(np.int64) for i in (0, length - before)]
+                half = -(-threshold // 2)
+                first, second = (hashes.runs(start + i, start + i + half) for i in (0, threshold - half))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(start), doc.as_py(), dtype=np.int64)), pa.array(start.astype(np.int32)), *map(pa.array, pair)],
-                    ["doc_id", "start", "rank", "next"],
+                    [pa.array(np.full(len(start), doc.as_py(), dtype=np.int64)), pa.array(start.astype(np.int32)), pa.array(mix(first * BASE + second).view(np.int64))],
+                    ["doc_id", "start", "rank"],
                 )
 
     own = places.groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings")).alias("runs"))
-    return docs.join(own, "doc_id").select("doc_id", "text", "runs").mapInArrow(run, "doc_id long, start int, rank long, next long")
+    return docs.join(own, "doc_id").select("doc_id", "text", "runs").mapInArrow(run, "doc_id long, start int, rank long")
 
 
 def later(rows: DataFrame, key: list[str]) -> DataFrame:
@@ -106,24 +108,15 @@ def remove_repeats(docs: DataFrame, threshold: int = 100, with_text: bool = Fals
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     known = texts.where("doc_id is not null")
     found = runs_of(known, threshold)
-    again = materialize(
-        found.groupBy("rank").agg(F.count(F.lit(1)).alias("n"), (F.min("content") != F.max("content")).alias("several")).where("n > 1").drop("n")
-    )
-    alive = materialize(found.join(again, "rank"))
+    again = found.groupBy("rank").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("rank")
+    alive = materialize(found.join(again, "rank", "left_semi"))
     whole = later(alive, ["rank", "content"])
 
-    # one run of each content stands for its copies where an anchor has different surroundings
-    one = alive.where("several").groupBy("rank", "content").agg(F.min(F.struct("doc_id", "start", "strings")).alias("r")).select("r.*")
-    length = min(2 * FIRST, threshold)
-    places = one
-    while True:
-        pairs = materialize(ranked(known, places, length, max(length // 2, FIRST) if length < threshold else -(-length // 2)).withColumn("strings", F.lit(1)))
-        if length == threshold:
-            break
-        repeated = pairs.groupBy("rank", "next").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-        places = pairs.join(repeated, ["rank", "next"], "left_semi").select("doc_id", "start", "strings")
-        length = min(2 * length, threshold)
-    copied = whole.unionByName(later(pairs, ["rank", "next"])).groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings")).alias("runs"))
+    # where an anchor has different surroundings, one run of each content stands for its copies
+    several = alive.groupBy("rank").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a <> b").select("rank")
+    one = alive.join(several, "rank", "left_semi").groupBy("rank", "content").agg(F.min(F.struct("doc_id", "start", "strings")).alias("r"))
+    places = materialize(ranked(known, one.select("r.*"), threshold)).withColumn("strings", F.lit(1))
+    copied = whole.unionByName(later(places, ["rank"])).groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings")).alias("runs"))
 
     def cut(batches):
         for batch in batches:
