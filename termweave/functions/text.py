@@ -64,8 +64,8 @@ def non_empty(c: Column) -> Column:
 
 
 def fold_space_case(c: Column) -> Column:
-    """Trim, collapse inner white space to one space, lower-case; accents are kept."""
-    return F.lower(F.regexp_replace(F.trim(c), r"\s+", " "))
+    """Collapse white space to single blanks, trim, lower-case; accents are kept."""
+    return F.lower(F.trim(F.regexp_replace(c, r"\s+", " ")))
 
 
 def fold_accents(c: Column) -> Column:

@@ -15,10 +15,10 @@ from termweave.functions.text import fold_space_case
 from termweave.operators.components import connected_components
 from termweave.operators.joins import bounded_broadcast
 from termweave.operators.unpivot import unpivot_entries
-from termweave.plans.common import accepted_dump, accepted_feed, load, union_all
+from termweave.plans.common import accepted_dump, feed_rows, load, union_all
 from termweave.sources.schemas import ENTRY_CLASSES
 from termweave.sources.tables import Dictionary, read_dump_table, read_feed_table
-from termweave.sources.validate import ACCEPTED_DUMP_CTE, ACCEPTED_FEED_CTE, validate_dump, validate_feed
+from termweave.sources.validate import ACCEPTED_DUMP_CTE, ACCEPTED_FEED_CTE, FEED_ROWS_CTE, validate_dump, validate_feed
 
 FLAG_COLUMNS = ("term_is_deprecated", "concept_is_deprecated", "definition_is_deprecated", "abbreviation_is_deprecated")
 
@@ -240,8 +240,8 @@ TEXT_DRIFT_REPORT_SQL = f"""
 WITH {UNPIVOTED_DUMP_CTE},
 triples AS (SELECT DISTINCT terminology_class, ext_id, content FROM unpivoted)
 SELECT t.id, t.terminology_class, t.ext_id, t.content AS stored_content, x.content AS dump_content,
-       coalesce(lower(regexp_replace(trim(t.content), '\\s+', ' ', 'g'))
-                = lower(regexp_replace(trim(x.content), '\\s+', ' ', 'g')), false) AS same_folded
+       coalesce(lower(trim(regexp_replace(t.content, '\\s+', ' ', 'g')))
+                = lower(trim(regexp_replace(x.content, '\\s+', ' ', 'g'))), false) AS same_folded
 FROM terminologicals t JOIN triples x ON t.terminology_class = x.terminology_class AND t.ext_id = x.ext_id
 WHERE t.content IS DISTINCT FROM x.content
 """
@@ -503,7 +503,7 @@ FROM nn
 
 def feed_org_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Organization IDs whose names differ between the feed and the dictionary, or within the feed."""
-    return org_name_conflicts(accepted_feed(spark, data_dir), load(spark, data_dir).organizations)
+    return org_name_conflicts(feed_rows(spark, data_dir), load(spark, data_dir).organizations)
 
 
 def rival_offers(feed: DataFrame) -> DataFrame:
@@ -530,7 +530,7 @@ GROUP BY term_content HAVING COUNT(DISTINCT ext_term_id) >= 2
 
 def feed_rival_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Texts for which the feed offers more than one registry term ID."""
-    return rival_offers(accepted_feed(spark, data_dir))
+    return rival_offers(feed_rows(spark, data_dir))
 
 
 def near_misses(feed: DataFrame, entries: DataFrame) -> DataFrame:
@@ -560,17 +560,17 @@ def near_misses(feed: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 BACKFILL_NEAR_MISSES_SQL = f"""
-WITH {ACCEPTED_FEED_CTE},
-offers AS (SELECT DISTINCT term_content AS feed_text, ext_term_id FROM accepted_feed
+WITH {FEED_ROWS_CTE},
+offers AS (SELECT DISTINCT term_content AS feed_text, ext_term_id FROM feed_rows
            WHERE term_content IS NOT NULL AND ext_term_id IS NOT NULL)
 SELECT t.id, t.content, o.feed_text, o.ext_term_id
 FROM terminologicals t JOIN offers o
-  ON lower(regexp_replace(trim(t.content), '\\s+', ' ', 'g')) = lower(regexp_replace(trim(o.feed_text), '\\s+', ' ', 'g'))
+  ON lower(trim(regexp_replace(t.content, '\\s+', ' ', 'g'))) = lower(trim(regexp_replace(o.feed_text, '\\s+', ' ', 'g')))
 WHERE t.terminology_class = 'term' AND t.ext_id IS NULL AND t.organization_id IS NULL
-  AND NOT EXISTS (SELECT 1 FROM accepted_feed f WHERE f.term_content = t.content)
+  AND NOT EXISTS (SELECT 1 FROM feed_rows f WHERE f.term_content = t.content)
 """
 
 
 def backfill_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Local entries whose text equals a feed text only after folding case and white space."""
-    return near_misses(accepted_feed(spark, data_dir), load(spark, data_dir).terminologicals)
+    return near_misses(feed_rows(spark, data_dir), load(spark, data_dir).terminologicals)

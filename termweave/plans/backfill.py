@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 from termweave.operators.joins import bounded_broadcast
 from termweave.operators.keys import assign_ids, first_per_key, max_id
 from termweave.operators.update import update_from
-from termweave.plans.common import accepted_feed, count_rows, load, ts_lit, union_all
+from termweave.plans.common import feed_rows, count_rows, load, ts_lit, union_all
 from termweave.session import RUN_TS, materialize
 from termweave.sources.tables import Dictionary
-from termweave.sources.validate import ACCEPTED_FEED_CTE
+from termweave.sources.validate import FEED_ROWS_CTE
 
 # Per class: (feed ID column, feed text column).
 FEED_ITEMS = {
@@ -57,18 +57,18 @@ def split(feed: DataFrame, concepts: DataFrame) -> DataFrame:
 def split_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed row with the side it falls on."""
     d = load(spark, data_dir)
-    return split(accepted_feed(spark, data_dir), d.concepts).select(
+    return split(feed_rows(spark, data_dir), d.concepts).select(
         "ext_concept_id", "ext_term_id", "term_content", "side"
     )
 
 
 # DuckDB SQL: accepted feed rows with their side (known / new / none).
-SIDED_FEED_CTE = f"""{ACCEPTED_FEED_CTE},
+SIDED_FEED_CTE = f"""{FEED_ROWS_CTE},
 sided AS (
     SELECT f.*, CASE WHEN f.ext_concept_id IS NULL THEN 'none'
                      WHEN EXISTS (SELECT 1 FROM concepts c WHERE c.ext_id = f.ext_concept_id) THEN 'known'
                      ELSE 'new' END AS side
-    FROM accepted_feed f
+    FROM feed_rows f
 )"""
 
 SPLIT_FEED_SQL = f"""
@@ -372,12 +372,12 @@ def backfill_ids(d: Dictionary, feed: DataFrame, run_ts: dt.datetime = RUN_TS) -
 
 
 def run_backfill(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TS) -> BackfillResult:
-    return backfill_ids(load(spark, data_dir), accepted_feed(spark, data_dir), run_ts)
+    return backfill_ids(load(spark, data_dir), feed_rows(spark, data_dir), run_ts)
 
 
 def _part(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     d = load(spark, data_dir)
-    return not_found(split(accepted_feed(spark, data_dir), d.concepts), d)[name]
+    return not_found(split(feed_rows(spark, data_dir), d.concepts), d)[name]
 
 
 def feed_missing_terms_known(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -408,12 +408,12 @@ def feed_missing_abbreviations(spark: SparkSession, data_dir: str) -> DataFrame:
 def not_found_report(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
     """Feed items whose text matches no suitable dictionary entry, before any update."""
     d = load(spark, data_dir)
-    return not_found_rows(not_found(split(accepted_feed(spark, data_dir), d.concepts), d), run_ts)
+    return not_found_rows(not_found(split(feed_rows(spark, data_dir), d.concepts), d), run_ts)
 
 
 def add_feed_organizations(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
     """Feed organizations whose (registry ID, name) pair the dictionary lacks."""
-    return feed_organizations(load(spark, data_dir).organizations, accepted_feed(spark, data_dir), run_ts)
+    return feed_organizations(load(spark, data_dir).organizations, feed_rows(spark, data_dir), run_ts)
 
 
 def _step(spark: SparkSession, data_dir: str, name: str, run_ts: dt.datetime) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweave.sources.tables import Dictionary, read_dictionary, read_dump_table, read_feed_table
-from termweave.sources.validate import validate_dump, validate_feed
+from termweave.sources.validate import validate_dump
 
 
 def ts_lit(value: dt.datetime | dt.date) -> Column:
@@ -25,9 +25,9 @@ def accepted_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_dump(read_dump_table(spark, data_dir))[0]
 
 
-def accepted_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed rows that pass the load checks, repeats kept (without the copy count)."""
-    return validate_feed(read_feed_table(spark, data_dir))[0].drop("row_count")
+def feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All feed rows as stored, over-long values and repeats included; only the load check sorts rows out."""
+    return read_feed_table(spark, data_dir)
 
 
 def load(spark: SparkSession, data_dir: str) -> Dictionary:

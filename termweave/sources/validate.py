@@ -33,6 +33,9 @@ accepted_dump AS (
            ('t', 'tr', 'tru', 'true', 'y', 'ye', 'yes', 'on', '1', 'f', 'fa', 'fal', 'fals', 'false', 'n', 'no', 'of', 'off', '0'))
 )"""
 
+# DuckDB SQL: all feed rows, as the jobs read them.
+FEED_ROWS_CTE = "feed_rows AS (SELECT * FROM id_feed)"
+
 # DuckDB SQL stating which feed rows the load check accepts (accepted_feed over id_feed).
 ACCEPTED_FEED_CTE = """
 accepted_feed AS (

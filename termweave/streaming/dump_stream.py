@@ -28,7 +28,7 @@ from pyspark.sql.window import Window
 from termweave.session import scratch_store
 from termweave.sources.publish import ensure_table
 from termweave.sources.schemas import DUMP_COLUMNS, DUMP_SCHEMA
-from termweave.sources.tables import table_path
+from termweave.sources.tables import is_folder, table_path
 from termweave.sources.validate import classify_dump, dump_key_summary, dump_row_reason
 
 DECISION_SCHEMA = StructType(
@@ -73,10 +73,10 @@ def stream_reader(spark: SparkSession, schema: StructType, files_per_trigger: in
     return reader
 
 
-def table_stream_source(data_dir: str, name: str) -> tuple[str, str | None]:
-    """(folder, file filter) that streams table ``name`` stored under ``data_dir``."""
+def table_stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
+    """(folder, file filter) that streams table ``name`` stored under ``data_dir`` as a file or as a folder of files."""
     path = table_path(data_dir, name)
-    if path.endswith(".parquet"):
+    if not is_folder(spark, path):
         return os.path.dirname(path), os.path.basename(path)
     return path, None
 
@@ -178,7 +178,7 @@ def write_quarantine(spark: SparkSession, state: DumpStreamState) -> DataFrame:
 
 def dump_stream_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored dump through the validator; write the quarantine and return the accepted rows."""
-    folder, file_glob = table_stream_source(data_dir, "registry_dump")
+    folder, file_glob = table_stream_source(spark, data_dir, "registry_dump")
     state = run_dump_stream(spark, folder, scratch_store(spark, "dump-stream"), file_glob=file_glob)
     write_quarantine(spark, state)
     accepted, _ = stream_validation(spark, state)

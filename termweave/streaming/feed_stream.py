@@ -1,7 +1,7 @@
 """ID backfill from a feed that arrives as a stream of files.
 
-Each micro-batch of feed rows is checked on its own (declared lengths are a per-row rule) and
-written, with its quarantined rows and its not-found items, to ``<folder>/batch_id=N``; a replayed
+Each micro-batch of feed rows is written, with a list of the rows that break a declared length (they still
+take part) and its not-found items, to ``<folder>/batch_id=N``; a replayed
 batch replaces its own folders, and the stream's checkpoint records which files each batch read, so
 a restart neither loses nor repeats rows.  Whether a feed item is found only depends on the item and
 the dictionary as given, so the not-found list grows batch by batch and never has to be revised.
@@ -52,12 +52,11 @@ def _apply_batch(d: Dictionary, state: FeedStreamState, run_ts: dt.datetime):
     def apply(batch: DataFrame, batch_id: int) -> None:
         flagged = batch.withColumn("reason", feed_row_reason())
         part = f"batch_id={batch_id}"
-        accepted = flagged.where(F.col("reason").isNull()).drop("reason")
-        accepted.write.mode("overwrite").parquet(os.path.join(state.folder("landing"), part))
+        batch.write.mode("overwrite").parquet(os.path.join(state.folder("landing"), part))
         flagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
             os.path.join(state.folder("quarantine"), part)
         )
-        missing = not_found_rows(not_found(split(accepted, d.concepts), d), run_ts).select(NOT_FOUND_COLUMNS)
+        missing = not_found_rows(not_found(split(batch, d.concepts), d), run_ts).select(NOT_FOUND_COLUMNS)
         missing.write.mode("overwrite").parquet(os.path.join(state.folder("not_found"), part))
 
     return apply
@@ -86,7 +85,7 @@ def run_feed_stream(
 
 
 def landed_feed(spark: SparkSession, state: FeedStreamState) -> DataFrame:
-    """Accepted feed rows of every batch so far (repeats kept)."""
+    """Feed rows of every batch so far (repeats kept)."""
     return spark.read.schema(FEED_SCHEMA).parquet(state.folder("landing")).select(FEED_COLUMNS)
 
 
@@ -111,7 +110,7 @@ def publish_feed_stream(
 def feed_stream_backfill(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
     """Stream the stored feed into a backfill and return the published entries' changed columns."""
     d = load(spark, data_dir)
-    folder, file_glob = table_stream_source(data_dir, "id_feed")
+    folder, file_glob = table_stream_source(spark, data_dir, "id_feed")
     root = scratch_store(spark, "feed-stream")
     state = run_feed_stream(spark, d, folder, os.path.join(root, "state"), run_ts, file_glob=file_glob)
     store = os.path.join(root, "store")

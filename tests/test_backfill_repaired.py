@@ -9,8 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from termweave.plans.backfill_repaired import backfill_ids_repaired
-from termweave.plans.common import accepted_feed, load
-from termweave.sources.schemas import FEED_LIMITED_COLUMNS, FEED_MAX_LEN
+from termweave.plans.common import feed_rows, load
 
 ITEMS = {"term": ("ext_term_id", "term_content"), "definition": ("ext_definition_id", "definition_content"),
          "abbreviation": ("ext_abbreviation_id", "abbreviation_content")}
@@ -25,8 +24,7 @@ def brute_force_claims(table_dir):
     concepts, entries = _read(table_dir, "concepts"), _read(table_dir, "terminologicals")
     languages = {r["id"] for r in _read(table_dir, "languages")}
     orgs = _read(table_dir, "organizations")
-    feed = [r for r in _read(table_dir, "id_feed")
-            if not any(r[c] is not None and len(r[c]) > FEED_MAX_LEN for c in FEED_LIMITED_COLUMNS)]
+    feed = [r for r in _read(table_dir, "id_feed")]
     stored_org_ids = {o["ext_id"] for o in orgs if o["ext_id"] is not None}
     resolvable = stored_org_ids | {r["ext_organization_id"] for r in feed
                                    if r["ext_organization_id"] is not None and r["organization_name"] is not None}
@@ -84,7 +82,7 @@ def brute_force_claims(table_dir):
 
 def test_repaired_backfill_claims_match_brute_force(spark, table_dir):
     d = load(spark, table_dir)
-    result = backfill_ids_repaired(d, accepted_feed(spark, table_dir))
+    result = backfill_ids_repaired(d, feed_rows(spark, table_dir))
     orgs = result.dictionary.organizations.select(F.col("id").alias("organization_id"), F.col("ext_id").alias("org_ext"))
     got = {
         r.id: (r.ext_id, r.org_ext)
@@ -95,7 +93,7 @@ def test_repaired_backfill_claims_match_brute_force(spark, table_dir):
 
 def test_repaired_backfill_adds_one_organization_per_new_id(spark, table_dir):
     d = load(spark, table_dir)
-    added = backfill_ids_repaired(d, accepted_feed(spark, table_dir)).organizations_added
+    added = backfill_ids_repaired(d, feed_rows(spark, table_dir)).organizations_added
     assert added.groupBy("ext_id").count().where("count > 1").count() == 0
     assert added.join(d.organizations.select("ext_id"), "ext_id", "left_semi").count() == 0
 
@@ -109,8 +107,7 @@ def brute_force_plain_claims(table_dir):
     concepts, entries = _read(table_dir, "concepts"), _read(table_dir, "terminologicals")
     languages = {r["id"] for r in _read(table_dir, "languages")}
     orgs = _read(table_dir, "organizations")
-    feed = [r for r in _read(table_dir, "id_feed")
-            if not any(r[c] is not None and len(r[c]) > FEED_MAX_LEN for c in FEED_LIMITED_COLUMNS)]
+    feed = [r for r in _read(table_dir, "id_feed")]
     stored_rank = {}
     for o in orgs:
         if o["ext_id"] is not None:
@@ -170,7 +167,7 @@ def test_plain_backfill_claims_match_brute_force(spark, table_dir):
     from termweave.plans.backfill import backfill_ids
 
     d = load(spark, table_dir)
-    result = backfill_ids(d, accepted_feed(spark, table_dir))
+    result = backfill_ids(d, feed_rows(spark, table_dir))
     orgs = result.dictionary.organizations.select(F.col("id").alias("organization_id"), F.col("ext_id").alias("org_ext"))
     steps = ["backfill_known_terms", "backfill_known_definitions", "backfill_new_terms", "backfill_new_definitions",
              "backfill_abbreviations"]

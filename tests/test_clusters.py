@@ -59,7 +59,7 @@ def test_components_chain_languages_and_nulls(spark):
 
 
 def test_components_long_path(spark):
-    n = 40
+    n = 300
     rows = [(i, f"w{i}", 1) for i in range(n)] + [(i + 1, f"w{i}", 1) for i in range(n - 1)]
     df = spark.createDataFrame(rows, "concept_id long, content string, language_id long")
     got = {r.concept_id: r.component for r in connected_components(df, "concept_id", ["content", "language_id"]).collect()}

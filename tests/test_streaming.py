@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 
 from termweave.sources.schemas import DUMP_COLUMNS
 from termweave.sources.validate import validate_dump
-from termweave.streaming.dump_stream import retractions, run_dump_stream, stream_validation
+from termweave.streaming.dump_stream import dump_stream_validate, retractions, run_dump_stream, stream_validation
 
 
 def _dump_row(term_id, **values):
@@ -73,17 +73,24 @@ def test_dump_stream_of_stored_odd_table_matches_batch(spark, data_root, tmp_pat
     assert quarantined.exceptAll(batch_quarantined).count() == 0 and batch_quarantined.exceptAll(quarantined).count() == 0
 
 
+def test_a_table_stored_as_a_folder_streams_whole(spark, data_root, tmp_path):
+    given = spark.read.parquet(os.path.join(data_root, "odd", "registry_dump.parquet"))
+    given.repartition(3).write.parquet(str(tmp_path / "registry_dump.parquet"))
+    accepted = dump_stream_validate(spark, str(tmp_path))
+    assert accepted.count() == validate_dump(given)[0].count() > 0
+
+
 def test_feed_stream_backfill_equals_batch_backfill(spark, table_dir, tmp_path):
     import random
 
     from termweave.plans.backfill import backfill_ids
-    from termweave.plans.common import accepted_feed, load
+    from termweave.plans.common import load
     from termweave.sources.schemas import FEED_COLUMNS
     from termweave.streaming.feed_stream import publish_feed_stream, run_feed_stream, streamed_not_found
 
     feed = pq.read_table(os.path.join(table_dir, "id_feed.parquet")).select(FEED_COLUMNS).to_pylist()
     random.Random(3).shuffle(feed)
-    # One made-up row with an over-long ID, which the per-row check must quarantine.
+    # One made-up row with an over-long ID: it is listed as such and still takes part.
     feed.append({c: None for c in FEED_COLUMNS} | {"ext_term_id": "T" * 51, "term_content": "made up"})
     source = tmp_path / "feed"
     source.mkdir()
@@ -103,7 +110,7 @@ def test_feed_stream_backfill_equals_batch_backfill(spark, table_dir, tmp_path):
     state = run_feed_stream(spark, d, str(source), state_root, files_per_trigger=2)
     result, _ = publish_feed_stream(spark, d, state, str(tmp_path / "store"))
 
-    batch = backfill_ids(d, accepted_feed(spark, table_dir))
+    batch = backfill_ids(d, spark.read.parquet(str(source)))
     cols = ["id", "ext_id", "organization_id", "is_deprecated", "updated_at", "concept_id", "content"]
     assert _rows(result.dictionary.terminologicals.select(cols)) == _rows(batch.dictionary.terminologicals.select(cols))
     assert _rows(result.dictionary.concepts) == _rows(batch.dictionary.concepts)
