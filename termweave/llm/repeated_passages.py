@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,10 +84,73 @@ def ranked(docs: DataFrame, places: DataFrame, threshold: int) -> DataFrame:
     return docs.join(own, "doc_id").select("doc_id", "text", "runs").mapInArrow(run, "doc_id long, start int, rank long")
 
 
-def later(rows: DataFrame, key: list[str]) -> DataFrame:
-    """The rows that aren't the first of their key by (doc_id, start)."""
-    first = rows.groupBy(*key).agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    return rows.join(first, key).where(F.struct("doc_id", "start") > F.col("first")).select("doc_id", "start", "strings")
+def sifted(runs: DataFrame) -> DataFrame:
+    """(copied, doc_id, start, strings): what the sorted runs tell about copies, in one shuffle.
+
+    The runs are sorted by rank, content and place over all partitions, so that a rank with a large share of the runs is spread
+    over many tasks.  ``copied`` runs repeat the one before them as a whole.  The others stand for their content and are compared
+    string by string with those of the same rank; runs alone in their rank are left out.  At a partition's edges, where
+    the neighbours aren't known, a run always stands for itself, which costs a few comparisons and changes no result.
+    """
+    order = ["rank", "content", "doc_id", "start"]
+    schema = "copied boolean, doc_id long, start int, strings int"
+
+    def rows(copied, doc, start, strings):
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(doc), copied)), *map(pa.array, (doc, start, strings))], ["copied", "doc_id", "start", "strings"])
+
+    def run(batches):
+        last, known, held = None, None, [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int32)]
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rank, content, *place = (c.to_numpy() for c in batch.columns)
+            known = rank[0] if last is None else known
+            again = np.append(last == (rank[0], content[0]), (rank[1:] == rank[:-1]) & (content[1:] == content[:-1]))
+            last = rank[-1], content[-1]
+            yield rows(True, *(x[again] for x in place))
+            # `held` is a run that is so far alone in its rank; `known` is a rank that has shown more than one
+            held = [np.concatenate([x, y[~again]]) for x, y in zip(held, (rank, *place))]
+            if len(held[0]):
+                equal = held[0][1:] == held[0][:-1]
+                several = np.append(equal, False) | np.append(False, equal) | (held[0] == known)
+                yield rows(False, *(x[several] for x in held[1:]))
+                known = held[0][-1] if several[-1] else None
+                held = [x[-1:] if not several[-1] else x[:0] for x in held]
+        yield rows(False, *held[1:])
+
+    return runs.repartitionByRange(*order).sortWithinPartitions(*order).select(*order, "strings").mapInArrow(run, schema)
+
+
+def later(places: DataFrame) -> DataFrame:
+    """The (doc_id, start) of all places that aren't the first of their rank, from one sort over all partitions.
+
+    A partition can't tell whether its first place has one before it, so these are compared with the partitions' last ranks.
+    """
+    order = ["rank", "doc_id", "start"]
+
+    def run(batches):
+        part, last = TaskContext.get().partitionId(), None
+
+        def rows(kind, rank, doc, start):
+            same = [np.full(len(doc), x, dtype=np.int32) for x in (kind, part)]
+            return pa.RecordBatch.from_arrays([*map(pa.array, (*same, rank, doc, start))], ["kind", "part", *order])
+
+        for batch in batches:
+            if batch.num_rows:
+                rank, doc, start = (c.to_numpy() for c in batch.columns)
+                if last is None:
+                    yield rows(1, rank[:1], doc[:1], start[:1])
+                again = np.append(last is not None and last[0][0] == rank[0], rank[1:] == rank[:-1])
+                yield rows(0, np.zeros(again.sum(), dtype=np.int64), doc[again], start[again])
+                last = rank[-1:], doc[-1:], start[-1:]
+        if last is not None:
+            yield rows(2, *last)
+
+    schema = "kind int, part int, rank long, doc_id long, start int"
+    found = materialize(places.repartitionByRange(*order).sortWithinPartitions(*order).select(*order).mapInArrow(run, schema))
+    ends = found.where("kind = 2").groupBy("rank").agg(F.min("part").alias("before"))
+    edges = found.where("kind = 1").join(ends, "rank").where("before < part")
+    return found.where("kind = 0").select("doc_id", "start").unionByName(edges.select("doc_id", "start"))
 
 
 def merged(first: np.ndarray, count: np.ndarray, threshold: int) -> Iterator[tuple[int, int]]:
@@ -107,16 +171,10 @@ def remove_repeats(docs: DataFrame, threshold: int = 100, with_text: bool = Fals
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     known = texts.where("doc_id is not null")
-    found = runs_of(known, threshold)
-    again = found.groupBy("rank").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("rank")
-    alive = materialize(found.join(again, "rank", "left_semi"))
-    whole = later(alive, ["rank", "content"])
-
-    # where an anchor has different surroundings, one run of each content stands for its copies
-    several = alive.groupBy("rank").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a <> b").select("rank")
-    one = alive.join(several, "rank", "left_semi").groupBy("rank", "content").agg(F.min(F.struct("doc_id", "start", "strings")).alias("r"))
-    places = materialize(ranked(known, one.select("r.*"), threshold)).withColumn("strings", F.lit(1))
-    copied = whole.unionByName(later(places, ["rank"])).groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings")).alias("runs"))
+    found = materialize(sifted(runs_of(known, threshold)))
+    places = materialize(ranked(known, found.where("not copied"), threshold))
+    again = found.where("copied").select("doc_id", "start", "strings").unionByName(later(places).withColumn("strings", F.lit(1)))
+    copied = again.groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings")).alias("runs"))
 
     def cut(batches):
         for batch in batches:
