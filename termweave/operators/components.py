@@ -11,7 +11,7 @@ from termweave.session import materialize
 def link_components(links: DataFrame, a: str, b: str) -> DataFrame:
     """Label every linked node with the smallest node it can reach.
 
-    Alternates two steps until no link changes.  The large-star step hangs every larger neighbour
+    Alternates two steps until each component is a star around its smallest node.  The large-star step hangs every larger neighbour
     of a node below the node's smallest neighbour; the small-star step does the same for the smaller
     neighbours.  Both keep the components as they are and shorten paths, so a chain of n nodes
     settles in about log(n) rounds and no round limit is needed.  The smallest neighbour is a ``min``
@@ -26,8 +26,7 @@ def link_components(links: DataFrame, a: str, b: str) -> DataFrame:
         .where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("u") != F.col("v")))
         .distinct()
     )
-    mark = _fingerprint(edges)
-    while mark[0]:
+    while _tangled(edges):
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         large = (
@@ -38,17 +37,15 @@ def link_components(links: DataFrame, a: str, b: str) -> DataFrame:
             F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"), F.col("m").alias("v")
         )
         edges = materialize(small.distinct())
-        now = _fingerprint(edges)
-        if now == mark:
-            break
-        mark = now
     roots = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    """Row count and order-free hash of the links: equal for equal sets of links."""
-    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.hash("u", "v"))).first())
+def _tangled(edges: DataFrame) -> bool:
+    """Whether some node hangs below another and has a second link, so that the links aren't stars yet."""
+    ends = edges.select("u", F.lit(1).alias("hangs")).unionByName(edges.select(F.col("v").alias("u"), F.lit(0).alias("hangs")))
+    nodes = ends.groupBy("u").agg(F.sum("hangs").alias("hangs"), F.count(F.lit(1)).alias("links"))
+    return nodes.where("hangs > 0 and links > 1").count() > 0
 
 
 def connected_components(memberships: DataFrame, node: str, group: list[str]) -> DataFrame:
