@@ -245,18 +245,22 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     links = materialize(confirmed(best, shingles, percent).unionByName(twins))
     groups = link_components(links, "a", "b")
     side = lambda c: groups.select(F.col("node").alias(c), F.col("component").alias(f"in_{c}"))
-    apart = (
+    apart = materialize(
         likely.join(side("a"), "a", "left")
         .join(side("b"), "b", "left")
-        .where(F.coalesce("in_a", "a") != F.coalesce("in_b", "b"))
+        .select("a", "b", F.coalesce("in_a", "a").alias("in_a"), F.coalesce("in_b", "b").alias("in_b"))
+        .where("in_a <> in_b")
         .join(best, ["a", "b"], "left_anti")
     )
-    more = materialize(confirmed(apart, shingles, percent))
-    found = link_components(links.unionByName(more), "a", "b").withColumnRenamed("node", "doc_id")
+    # groups that a further link joins are merged as wholes, by their smallest documents
+    bridges = confirmed(apart, shingles, percent).join(apart, ["a", "b"])
+    merged = link_components(bridges, "in_a", "in_b").select(F.col("node").alias("own"), F.col("component").alias("merged"))
     return (
         sketches.select("doc_id", "n_shingles")
-        .join(found, "doc_id", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+        .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("own"))
+        .join(merged, "own", "left")
+        .select("doc_id", "n_shingles", F.coalesce("merged", "own").alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
     )
 
