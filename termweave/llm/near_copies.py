@@ -7,6 +7,10 @@ enough prefix become candidates.  The prefix that a pair really shares depends o
 region is: in a sparse region neighbours share just the shortest allowed prefix, in a crowded one the
 nearest neighbours share a deep one.  Candidates are confirmed by the exact Jaccard similarity of their
 whole sets.
+
+A window of neighbours can't see all of a crowded region: an original with a thousand edited copies is often
+more than a window away from the copy that is similar to it alone.  Documents which stay outside their region's
+largest group are therefore compared with the whole region, in blocks.
 """
 
 from __future__ import annotations
@@ -26,14 +30,16 @@ from termweave.session import materialize
 
 TREES = 16
 DEPTH = 8
-#: Min-hashes that neighbours must share.  A pair at similarity 0.85 shares 5 in one of 16 trees with
-#: probability 0.9999, one at 0.8 with 0.998.
-SHORTEST_PREFIX = 5
+#: Min-hashes that neighbours must share.  A pair at similarity 0.85 shares 4 in one of 16 trees with
+#: probability 0.99999, one at 0.8 with 0.9998.
+SHORTEST_PREFIX = 4
 #: Neighbours that each document is compared with in each tree's order, on either side.
 NEIGHBOURS = 6
 #: Candidates whose signatures agree less than the threshold by this much are not confirmed: over four
 #: standard errors of the estimate from ``TREES * DEPTH`` min-hashes.
 ESTIMATE_SLACK = 0.15
+#: Documents and bytes of shingle sets in one block of a crowded region.
+BLOCK_ROWS, BLOCK_BYTES = 1024, 16 << 20
 
 _rng = np.random.default_rng(7)
 _FACTORS = (_rng.integers(0, 2**32, TREES * DEPTH, dtype=np.uint32) | np.uint32(1))[:, None]
@@ -91,13 +97,13 @@ def sketch(docs: DataFrame, width: int) -> DataFrame:
 
 
 def forest_rows(sketches: DataFrame) -> DataFrame:
-    """(region, path, doc_id): one row per document and tree; a region is a tree with the shortest prefix."""
+    """(region, tree, path, doc_id): one row per document and tree; a region is a tree with the shortest prefix."""
     step = 4 * DEPTH
     tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))
     return (
         sketches.select("doc_id", "minima", tree.alias("tree"))
         .select("doc_id", "tree", F.substring("minima", F.col("tree") * step + 1, F.lit(step)).alias("path"))
-        .select(F.xxhash64("tree", F.substring("path", 1, 4 * SHORTEST_PREFIX)).alias("region"), "path", "doc_id")
+        .select(F.xxhash64("tree", F.substring("path", 1, 4 * SHORTEST_PREFIX)).alias("region"), "tree", "path", "doc_id")
     )
 
 
@@ -210,6 +216,82 @@ def whole_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(run, "doc_id long, shingles binary")
 
 
+def crowds(rows: DataFrame, reach: int = NEIGHBOURS) -> DataFrame:
+    """(region, tree, doc_id) in the regions that hold more documents than a window compares."""
+    large = rows.groupBy("region").count().where(F.col("count") > reach + 1).select("region")
+    return rows.select("region", "tree", "doc_id").join(large, "region")
+
+
+def links_across(crowd: DataFrame, groups: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(in_a, in_b): groups that a link joins between documents of one crowded region.
+
+    Each region's largest group is left as it is; the documents outside it are compared with all of the region.
+    Both sides are dealt into blocks of bounded size, and every pair of blocks is a task's work of its own.  Pairs
+    are made inside the task only, and just the joined groups leave it.
+    """
+    placed = crowd.join(groups.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left").select(
+        "region", "tree", "doc_id", F.coalesce("component", "doc_id").alias("own")
+    )
+    held = placed.join(sketches.select("doc_id", "n_shingles"), "doc_id").groupBy("region", "own").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("load")
+    )
+    blocks = lambda n, load: F.ceil(F.greatest(n / BLOCK_ROWS, 8 * load / BLOCK_BYTES)).cast("int")
+    mixed = (
+        held.groupBy("region")
+        .agg(F.max_by(F.struct("own", "n", "load"), F.struct("n", "own")).alias("main"), F.sum("n").alias("n"), F.sum("load").alias("load"))
+        .where(F.col("n") > F.col("main.n"))
+        .select(
+            "region",
+            F.col("main.own").alias("main"),
+            blocks(F.col("n") - F.col("main.n"), F.col("load") - F.col("main.load")).alias("few"),
+            blocks(F.col("n"), F.col("load")).alias("many"),
+        )
+    )
+    rows = materialize(placed.join(mixed, "region").withColumn("outside", F.col("own") != F.col("main")))
+    full = sketches.select("doc_id", "minima").join(sets, "doc_id")
+    block = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    columns = ["region", "i", "j", "tree", "doc_id", "own", "outside", "minima", "shingles"]
+    asking = rows.where("outside").withColumn("i", block("few")).withColumn("j", every("many")).join(full, "doc_id").select(columns)
+    asked = rows.withColumn("j", block("many")).withColumn("i", every("few")).join(full, "doc_id").select(columns).toDF(*columns)
+
+    def run(left: pa.Table, right: pa.Table) -> pa.Table:
+        found = set()
+        if left.num_rows and right.num_rows:
+            tree = left["tree"][0].as_py()
+            (xs, x_own, x_minima, x_sets), (ys, y_own, y_minima, y_sets) = (
+                (
+                    t["doc_id"].to_numpy(),
+                    t["own"].to_numpy(),
+                    np.frombuffer(b"".join(t["minima"].to_pylist()), dtype=np.uint32).reshape(-1, TREES * DEPTH),
+                    [np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in t["shingles"]],
+                )
+                for t in (left, right)
+            )
+            sizes, twice = np.array([len(s) for s in y_sets]), right["outside"].to_numpy()
+            for x, own, minima, shingles in zip(xs, x_own, x_minima, x_sets):
+                n = len(shingles)
+                near = np.flatnonzero(
+                    (y_own != own) & ~(twice & (ys < x)) & (100 * np.minimum(sizes, n) >= percent * np.maximum(sizes, n))
+                )
+                same = y_minima[near] == minima
+                share = same.mean(axis=1)
+                # a pair that also meets in an earlier tree is compared there
+                met = same.reshape(-1, TREES, DEPTH)[:, :tree, :SHORTEST_PREFIX].all(axis=2).any(axis=1)
+                for k in np.argsort(-share):
+                    if share[k] < percent / 100 - ESTIMATE_SLACK:
+                        break
+                    y = near[k]
+                    if not met[k] and (own, y_own[y]) not in found:
+                        common = len(np.intersect1d(shingles, y_sets[y], assume_unique=True))
+                        if 100 * common >= percent * (n + sizes[y] - common):
+                            found.add((own, y_own[y]))
+        return pa.table({"in_a": pa.array([a for a, _ in found], pa.int64()), "in_b": pa.array([b for _, b in found], pa.int64())})
+
+    key = ["region", "i", "j"]
+    return asking.groupBy(key).cogroup(asked.groupBy(key)).applyInArrow(run, "in_a long, in_b long")
+
+
 def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose word-shingle sets have a Jaccard similarity of at least ``percent`` / 100.
 
@@ -222,8 +304,9 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     costs one row.  Rows that repeat a doc_id share one document's fate; a row without doc_id is returned with
     a null component and kept.
 
-    The confirming runs in two passes: first each document with its most similar candidate, then those candidates
-    whose groups are still apart.  So a group of k near copies costs about k comparisons instead of k².
+    The confirming runs in passes: first each document with its most similar candidate, then those candidates
+    whose groups are still apart, and the documents of crowded regions outside their region's largest group.  So a
+    group of k near copies costs about k comparisons instead of k².
     """
     sketches = materialize(sketch(docs, width))
     filled = sketches.where("n_shingles > 0 and doc_id is not null")
@@ -235,10 +318,12 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
         .select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     )
     single = materialize(
-        filled.join(sets.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "minima").dropDuplicates(["doc_id"])
+        filled.join(sets.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "n_shingles", "minima").dropDuplicates(["doc_id"])
     )
-    likely = materialize(estimated(neighbours(forest_rows(single)), single, percent / 100 - ESTIMATE_SLACK))
-    members = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    forest = forest_rows(single)
+    likely = materialize(estimated(neighbours(forest), single, percent / 100 - ESTIMATE_SLACK))
+    crowd = materialize(crowds(forest))
+    members = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).unionByName(crowd.select("doc_id")).distinct()
     shingles = materialize(whole_sets(docs, members, width).dropDuplicates(["doc_id"]))
 
     best = likely.groupBy("b").agg(F.max_by("a", F.struct("estimate", "a")).alias("a"))
@@ -253,7 +338,8 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
         .join(best, ["a", "b"], "left_anti")
     )
     # groups that a further link joins are merged as wholes, by their smallest documents
-    bridges = confirmed(apart, shingles, percent).join(apart, ["a", "b"])
+    bridges = confirmed(apart, shingles, percent).join(apart, ["a", "b"]).select("in_a", "in_b")
+    bridges = bridges.unionByName(links_across(crowd, groups, single, shingles, percent))
     merged = link_components(bridges, "in_a", "in_b").select(F.col("node").alias("own"), F.col("component").alias("merged"))
     return (
         sketches.select("doc_id", "n_shingles")

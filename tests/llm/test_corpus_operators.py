@@ -57,6 +57,20 @@ def test_near_copies_equal_brute_force(docs):
     assert near_copies.near_copy_groups(docs.limit(0)).count() == 0
 
 
+def test_an_original_keeps_all_its_edited_copies(spark):
+    # each copy has four words of its own, so it is similar to the original (136 of 160 shingles) and hardly to other copies
+    r = random.Random(8)
+    original = [f"w{i}" for i in range(150)]
+    texts = [" ".join(original)]
+    for n in range(300):
+        copy = list(original)
+        for k, place in enumerate(r.sample(range(1, 37), 4)):
+            copy[4 * place] = f"own{n}x{k}"
+        texts.append(" ".join(copy))
+    got = near_copies.near_copy_groups(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), 3, 85).collect()
+    assert len(got) == 301 and {x.component_id for x in got} == {0}
+
+
 def test_exact_copies_keep_the_largest_id_and_compare_bytes(spark, docs):
     groups = defaultdict(list)
     for r in docs.collect():
