@@ -16,24 +16,30 @@ from pyspark.sql import functions as F
 from termweave.llm.tables import read_documents, whole_text
 from termweave.session import materialize, scratch_store
 
-STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Streaming state in RocksDB, which holds more keys than an executor's memory.  Without preallocated files, of which every
+#: partition's store would keep several megabytes however small its state is.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 #: Files of the landing table that one batch of the stream reads.
 FILES_PER_BATCH = 1000
 
 
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep streaming state in RocksDB, which holds more keys than an executor's memory."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, STATE_ON_DISK)
+    """Keep the state of streams that start inside this block on disk; the session's own settings return afterwards."""
+    before = {key: spark.conf.get(key, None) for key in STATE_ON_DISK}
+    for key, value in STATE_ON_DISK.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def seen_digests(landing: DataFrame, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
