@@ -176,8 +176,8 @@ def fit(texts: list[str], labels: list[int]) -> ToxicityModel | None:
     n_toxic, n_clean = int(label.sum()), int(len(label) - label.sum())
     if not n_toxic or not n_clean:
         return None
-    column = pa.array(texts, pa.string())
-    keys = lambda: (word_keys(t) for t in texts_of(column, lower=True, size=1))  # twice, instead of keeping them all
+    # one text at a time, also where empty ones are neighbours; twice, instead of keeping them all
+    keys = lambda: (word_keys(t) for text in texts for t in texts_of(pa.array([text], pa.string()), lower=True))
     counts = np.zeros((2, 2, BUCKETS), dtype=np.float32)
     for (words, runs, _, _), y in zip(keys(), labels):
         counts[0, y, np.unique(words)] += 1

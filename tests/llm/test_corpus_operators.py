@@ -10,6 +10,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -136,6 +137,12 @@ def test_toxicity_on_held_out_documents(spark):
     assert {x.score for x in toxicity.score_documents(docs, labels.limit(0)).collect()} == {0.0}
 
 
+def test_neighbouring_empty_texts_keep_their_own_labels():
+    texts = [t + " grumblewort" * (i % 2) for i, t in enumerate(invented(80, 7))]  # an invented insult
+    model = toxicity.fit(["", "", "", *texts], [0, 1, 0, *(i % 2 for i in range(80))])
+    assert ((model.score(pa.array(texts)) >= toxicity.CUT) == np.arange(80) % 2).mean() > 0.95
+
+
 def test_personal_data_spans(spark):
     text = "é a@b.c_d@e.fr 999.1.1.1 10.0.0.7 +49 (30) 1234567 4111 1111 1111 1111 x"
     rows = [(1, text), *ODD, (2, "1 " * 5000), (3, "a" * 20000)]
