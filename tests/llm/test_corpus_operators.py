@@ -153,6 +153,19 @@ def test_personal_data_spans(spark):
     assert len(got) == 9 and got[1001].spans == "" == got[2].spans
 
 
+def test_numbers_without_plus_sign_are_found_by_context(spark):
+    # all numbers and addresses are made up for the test
+    r, rows = random.Random(9), []
+    n = lambda k: "".join(r.choice("123456789") for _ in range(k))
+    for _ in range(150):
+        rows += [f"please call +1 ({n(3)}) {n(3)}-{n(4)} today", f"tel +49 {n(2)} {n(7)} or so", f"seen on 20{r.randint(10, 24)}-{r.randint(10, 12)}-{r.randint(10, 28)} there"]
+        rows += [f"costs $ {n(5)}.{n(2)} now", f"order {n(15)}0 shipped", f"release {n(2)}.{n(2)}.{n(3)} is out"]
+    asked = ["call 555-867-5309 now", "tel 030 1234567 now", "call 078-05-1120 now", "on 2021-11-12 we met", "pay $ 48211.50 now"]
+    docs = spark.createDataFrame([*enumerate(asked), *enumerate(rows, 10)], "doc_id long, text string")
+    got = {x.doc_id: x.spans for x in personal_data.personal_data(docs).where("doc_id < 10").collect()}
+    assert got == {0: "other:5:17", 1: "other:4:15", 2: "other:5:16", 3: "", 4: ""}
+
+
 def test_near_vectors_equal_brute_force(spark):
     r = np.random.default_rng(4)
     base = r.standard_normal((60, 32))
