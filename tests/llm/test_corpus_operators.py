@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import random
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -205,3 +206,20 @@ def test_licenses_and_inheritance(spark):
     assert got == {
         1: ("Apache-2.0", "header"), 2: ("Apache-2.0", "inherited"), 3: ("MIT", "header"), 4: ("MIT", "inherited"), 5: (None, None), 6: ("GPL-3.0", "header"),
     }
+
+
+def test_whole_licences_notices_and_identifiers(spark):
+    notice = (
+        "/* frob.c\n *\n * This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by\n"
+        " * the Free Software Foundation; either version 2 of the License, or\n * (at your option) any later version.\n */\nint main() {}\n"
+    )
+    want = {"notice.c": "GPL-2.0", "m.py": "MIT", "a.rs": "MIT OR Apache-2.0", "l.h": "LGPL-2.1", "prose.txt": None}
+    texts = {
+        "notice.c": notice, "m.py": "# SPDX-License-Identifier: MIT\ncode", "a.rs": "// SPDX-License-Identifier: MIT OR Apache-2.0\ncode",
+        "l.h": "/* SPDX-License-Identifier: LGPL-2.1-or-later */", "prose.txt": "The king gave the permission of the house to the men of the town. " * 200,
+    }
+    for file in Path(licenses.__file__).with_name("license_texts").glob("*.txt"):
+        texts[f"{file.stem}/COPYING"], want[f"{file.stem}/COPYING"], want[f"{file.stem}/x.c"] = "Copyright 2020 A. Nyone\n\n" + file.read_text(), file.stem, file.stem
+        texts[f"{file.stem}/x.c"] = "int x;"
+    files = spark.createDataFrame([(i, *x) for i, x in enumerate(texts.items())], "doc_id int, path string, text string")
+    assert {r.path: r.license for r in licenses.scan_licenses(files).collect()} == want
