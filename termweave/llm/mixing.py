@@ -59,11 +59,11 @@ def mix(docs: DataFrame) -> DataFrame:
     """Choose how many words the mix takes from each document, and when.
 
     Reads ``doc_id``, ``source`` and ``text``, ignores other columns, and returns per row: doc_id, size (words, runs without
-    ASCII white space), source_size, target, taken, copies and position.  Within a source the documents follow a hash
+    ASCII white space), source_size, target, taken, copies, position and positions.  Within a source the documents follow a hash
     of their id.  The mix reads the source in that order, from the start again when it ends, until the target is
     reached; so it takes every document as often as it passes it, and of the last one just the words still
     missing.  ``copies`` is ``taken`` in whole documents (rounded; 1 for a text without words), ``position`` the training time
-    of the first reading (null if it takes none).  Rows come sorted by position.
+    of the first reading (null if it takes none), ``positions`` that of each copy.  Rows come sorted by position.
 
     Null texts have no words; a null source is a source of its own, after all others.  Equal rows take neighbouring
     places.  An empty table gives an empty result.
@@ -77,7 +77,13 @@ def mix(docs: DataFrame) -> DataFrame:
     )
     rest = F.round("target").cast("long") - F.col("source_size") * F.col("_passes")
     taken = F.col("size") * F.col("_passes") + F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("_before")))
-    share = F.when(F.col("target") > 0, F.least(F.lit(1.0), F.col("_before") / F.col("target"))).otherwise(0.0)
+
+    def time(reading: Column) -> Column:
+        """When the mix comes to the document after so many whole passes over its source."""
+        words = reading * F.col("source_size") + F.col("_before")
+        return training_time(F.when(F.col("target") > 0, F.least(F.lit(1.0), words / F.col("target"))).otherwise(0.0), F.col("slope"))
+
+    times = F.transform(F.sequence(F.lit(0), F.col("copies") - 1), time)
     return (
         ordered.alias("d")
         .join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
@@ -85,8 +91,9 @@ def mix(docs: DataFrame) -> DataFrame:
         .withColumn("_passes", F.when(F.col("source_size") > 0, F.floor(F.round("target") / F.col("source_size"))).otherwise(0).cast("long"))
         .withColumn("taken", taken.cast("long"))
         .withColumn("copies", F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(1).cast("int"))
-        .withColumn("position", F.when(F.col("taken") > 0, training_time(share, F.col("slope"))))
-        .select("doc_id", "size", "source_size", "target", "taken", "copies", "position")
+        .withColumn("position", F.when(F.col("taken") > 0, time(F.lit(0))))
+        .withColumn("positions", F.when(F.col("copies") > 0, times).otherwise(F.array().cast("array<double>")))
+        .select("doc_id", "size", "source_size", "target", "taken", "copies", "position", "positions")
         .orderBy("position", "doc_id")
     )
 
@@ -97,12 +104,14 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_corpus(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pipeline stage: every document as often as the mix reads it; those it never reaches go.
+    """Pipeline stage: every document as often as the mix reads it, in training order; those it never reaches go.
 
-    Rows that share a doc_id follow the first of them in the mix.  A row without doc_id stays once.
+    Rows that share a doc_id follow the one of them that the mix reads most.  A row without doc_id stays once, at a time given by a
+    hash of its text.
     """
-    copies = mix(docs).where("doc_id is not null").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    times = F.explode(F.sequence(F.lit(1), F.col("_copies")))
+    most = mix(docs).where("doc_id is not null").groupBy("doc_id").agg(F.max(F.struct("copies", "positions")).alias("_most"))
     named = docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("_row"), F.col("doc_id").alias("_id"))
-    joined = named.join(copies.withColumnRenamed("doc_id", "_id"), "_id", "left").withColumn("_copies", F.coalesce("_copies", F.lit(1)))
-    return joined.where("_copies > 0").select("_row", times).select("_row.*")
+    joined = named.join(most.withColumnRenamed("doc_id", "_id"), "_id", "left")
+    anywhere = F.pmod(F.xxhash64("_row.text"), F.lit(1 << 30)) / (1 << 30)
+    times = F.explode(F.coalesce("_most.positions", F.array(anywhere))).alias("_time")
+    return joined.select("_row", "_id", times).orderBy("_time", "_id").select("_row.*")

@@ -112,6 +112,20 @@ def test_mix_reaches_its_targets(spark, docs):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_mixed_corpus_comes_in_training_order(spark):
+    rows = [(i, t, "abc"[i % 3]) for i, t in enumerate(invented(90, 3))] + [(None, "no id", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(5)
+    mixed = [r for r in mixing.mix(docs).collect() if r.doc_id is not None]
+    for r in mixed:
+        assert len(r.positions) == r.copies and r.positions[:1] in ([], [r.position])
+        if r.doc_id % 3 == 1:  # a constant schedule: the next reading follows after one pass over the source
+            assert np.allclose(np.diff(r.positions), r.source_size / r.target)
+    assert max(r.copies for r in mixed) > 1
+    got = [r.doc_id for r in mixing.mixed_corpus(spark, docs, "").collect()]
+    assert [i for i in got if i is not None] == [i for _, i in sorted((t, r.doc_id) for r in mixed for t in r.positions)]
+    assert got.count(None) == 1
+
+
 def test_byte_pairs_equal_the_tokenizers_library(docs):
     r = random.Random(3)
     texts = ["", "  x\n\n y ", "don't I'll", "<|endoftext|> a<|endoftext|>", "a" * 500, "\x00\x1c\x85​"]
