@@ -3,7 +3,7 @@
 The network reads overlapping windows of words.  Each word enters with word inputs (how strongly the word itself is tied to
 toxic documents) and character inputs (the same for its character runs, so unseen compounds of a known insult are
 recognised).  A document scores as its most toxic window.  Everything is trained in numpy on a bounded sample of
-labelled documents; the scoring runs over every window of every text.
+labelled documents; the cut is set on all labelled ones, and the scoring runs over every window of every text.
 """
 
 from __future__ import annotations
@@ -150,12 +150,13 @@ class Network:
 
 @dataclass
 class ToxicityModel:
-    """Evidence tables, the network, and the shift that puts the best cut at ``CUT``."""
+    """Evidence tables, the network, and the shift that puts the best cut at ``CUT``; logits and labels of the texts learned from."""
 
     words: np.ndarray
     runs: np.ndarray
     network: Network
     shift: float
+    learned: tuple[np.ndarray, np.ndarray]
 
     def score(self, column: pa.Array) -> np.ndarray:
         """One score per text of a column."""
@@ -170,6 +171,14 @@ class ToxicityModel:
         return sigmoid(np.clip(logit.astype(np.float64) + self.shift, -30, 30))
 
 
+def best_cut(logit: np.ndarray, toxic: np.ndarray, count: np.ndarray) -> float:
+    """The cut with the best F1 where ``count`` documents have each logit, ``toxic`` of them toxic."""
+    order = np.argsort(-logit)
+    hits, n = np.cumsum(toxic[order]), np.cumsum(count[order])
+    place = int(np.argmax(2 * hits / (n + hits[-1])))
+    return float(logit[order[place]] + logit[order[min(place + 1, len(order) - 1)]]) / 2
+
+
 def fit(texts: list[str], labels: list[int]) -> ToxicityModel | None:
     """Train on whole texts with labels 0 and 1; None if one of the labels is missing."""
     label = np.array(labels, dtype=np.float32)
@@ -210,12 +219,9 @@ def fit(texts: list[str], labels: list[int]) -> ToxicityModel | None:
                 m += 0.1 * (g - m)
                 s += 0.01 * (g * g - s)
                 f -= RATE * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.99**step)) + 1e-6)
-    order = np.argsort(-top)
-    hits = np.cumsum(label[order])
-    place = int(np.argmax(2 * hits / (np.arange(1, len(hits) + 1) + n_toxic)))
-    edge = float(top[order[place]] + top[order[min(place + 1, len(order) - 1)]]) / 2
+    edge = best_cut(top, label, np.ones(len(label)))
     words, runs = (evidence(c[1], c[0], n_toxic, n_clean) for c in counts)
-    return ToxicityModel(words, runs, network, float(np.log(CUT / (1 - CUT))) - edge)
+    return ToxicityModel(words, runs, network, float(np.log(CUT / (1 - CUT))) - edge, (top, label))
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -224,17 +230,39 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
-    """Fit on up to ``TRAINING_DOCUMENTS`` labelled documents that aren't held out, chosen by a hash of the id."""
-    chosen = (
+    """Fit on up to ``TRAINING_DOCUMENTS`` labelled documents that aren't held out, chosen by a hash of the id.
+
+    The cut is then set on all labelled documents that aren't held out, whole and of any length.
+    """
+    labelled = (
         labels.where("toxic in (0, 1) and doc_id is not null").where(~held_out())
         .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
     )
+    chosen = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
     rows = (
         docs.select("doc_id", "text").where(F.octet_length("text") <= TRAINING_BYTES)
         .join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic").toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
     )
-    return fit(rows["text"].to_pylist(), rows["toxic"].to_pylist())
+    model = fit(rows["text"].to_pylist(), rows["toxic"].to_pylist())
+    if model is None:
+        return None
+    learned = F.coalesce(F.col("chosen") & (F.octet_length("text") <= TRAINING_BYTES), F.lit(False))
+    others = (
+        docs.select("doc_id", "text").join(labelled, "doc_id")
+        .join(F.broadcast(chosen.select("doc_id", F.lit(True).alias("chosen"))), "doc_id", "left").where(~learned)
+    )
+    logit = F.log(F.col("score") / (1 - F.col("score"))) - model.shift
+    steps = (
+        others.select("toxic", toxicity(model).alias("score")).groupBy(F.round(logit * 50).alias("step"))
+        .agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("n")).collect()
+    )
+    # the texts learned from have logits without their own words' evidence, so they count as they scored in training
+    top, label = model.learned
+    edge = best_cut(
+        np.append(top, [r["step"] / 50 for r in steps]), np.append(label, [r["toxic"] for r in steps]), np.append(np.ones(len(top)), [r["n"] for r in steps])
+    )
+    model.shift = float(np.log(CUT / (1 - CUT))) - edge
+    return model
 
 
 def toxicity(model: ToxicityModel | None, text: str = "text") -> Column:

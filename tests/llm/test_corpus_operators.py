@@ -158,6 +158,18 @@ def test_neighbouring_empty_texts_keep_their_own_labels():
     assert ((model.score(pa.array(texts)) >= toxicity.CUT) == np.arange(80) % 2).mean() > 0.95
 
 
+def test_the_cut_counts_long_labelled_documents(spark):
+    # invented insults: one marks toxic texts, the other some short toxic ones and many long clean ones
+    short, long = invented(600, 11), [" ".join(invented(120, 100 + i)) for i in range(150)]
+    kinds = [(" grumblewort", 1)] * 200 + [(" mumpelfritz", 1)] * 60 + [(" mumpelfritz", 0)] * 40 + [("", 0)] * 300
+    rows = [(i, t + word, y) for i, (t, (word, y)) in enumerate(zip(short, kinds))] + [(1000 + i, t + " mumpelfritz", 0) for i, t in enumerate(long)]
+    assert min(len(t) for i, t, _ in rows if i >= 1000) > toxicity.TRAINING_BYTES
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    got = toxicity.score_documents(table.select("doc_id", "text"), table.select("doc_id", "toxic")).collect()
+    assert np.mean([r.predicted for r in got if r.doc_id >= 1000]) < 0.1
+    assert np.mean([r.predicted for r in got if r.doc_id < 200]) > 0.9
+
+
 def test_personal_data_spans(spark):
     text = "é a@b.c_d@e.fr 999.1.1.1 10.0.0.7 +49 (30) 1234567 4111 1111 1111 1111 x"
     rows = [(1, text), *ODD, (2, "1 " * 5000), (3, "a" * 20000)]
