@@ -1,4 +1,4 @@
-"""Removal of passages that occur before, found by prefix doubling over text positions.
+"""Removal of passages that occur before, found by rolling hashes at anchors among the text positions.
 
 Two positions have the same rank at a length when the same bytes start there.  Ranks at half the threshold are taken at anchors
 only: every string of the threshold's length holds an anchor that depends on its bytes alone, so both copies of a string
