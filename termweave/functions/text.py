@@ -5,6 +5,7 @@ All of them are built-in Spark expressions, so they run inside whole-stage code
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from functools import lru_cache
 
@@ -17,45 +18,31 @@ TSVECTOR_TYPE = ArrayType(
     StructType([StructField("lexeme", StringType()), StructField("positions", ArrayType(IntegerType()))])
 )
 
-# Letters that canonical decomposition leaves whole but the search folding still rewrites.
-SPECIAL_FOLDS = {
-    "ß": "ss",
-    "æ": "ae",
-    "Æ": "ae",
-    "ø": "o",
-    "Ø": "o",
-    "œ": "oe",
-    "Œ": "oe",
-    "đ": "d",
-    "ł": "l",
-    "Ł": "l",
-    "þ": "th",
-    "ð": "d",
-}
-
-# Code points whose canonical decomposition is scanned to build the accent map: Latin, Greek,
-# Cyrillic and the Latin Extended Additional block.
-_FOLD_RANGES = ((0x00C0, 0x0250), (0x0370, 0x0530), (0x1E00, 0x2000))
+# Lower-case letters that canonical decomposition leaves whole but the search folding still rewrites.
+SPECIAL_FOLDS = {"ß": "ss", "æ": "ae", "ø": "o", "œ": "oe", "đ": "d", "ł": "l", "þ": "th", "ð": "d"}
+
+# Hangul syllables run through all combinations of a leading consonant, a vowel and an optional final consonant.
+HANGUL_SYLLABLES = "[\uac00-\ud7a3]"
+LEADS = "".join(map(chr, range(0x1100, 0x1113)))
+VOWELS = "".join(map(chr, range(0x1161, 0x1176)))
+FINALS = "".join(map(chr, range(0x11A8, 0x11C3)))
 
 
 @lru_cache(maxsize=1)
 def _accent_map() -> tuple[str, str]:
-    """Pairs (source chars, target chars) for ``translate``, derived from Unicode data.
+    """Pairs (source characters, base characters) for ``translate``, over all of Unicode.
 
-    A character maps to its canonical decomposition with combining marks removed, when that is a
-    single different character.
+    A character's base is its canonical decomposition without marks.  Apart from Hangul syllables, which are left out here, it is
+    never more than one character.
     """
-    src, dst = [], []
-    for lo, hi in _FOLD_RANGES:
-        for cp in range(lo, hi):
-            ch = chr(cp)
-            if ch in SPECIAL_FOLDS:
-                continue
-            base = "".join(x for x in unicodedata.normalize("NFD", ch) if not unicodedata.combining(x))
-            if len(base) == 1 and base != ch:
-                src.append(ch)
-                dst.append(base)
-    return "".join(src), "".join(dst)
+    folds = {ch: to for ch, to in SPECIAL_FOLDS.items() if len(to) == 1}
+    for code in range(sys.maxunicode + 1):
+        whole = unicodedata.normalize("NFD", chr(code))
+        if whole != chr(code):
+            base = [x for x in whole if not unicodedata.category(x).startswith("M")]
+            if len(base) == 1:
+                folds[chr(code)] = base[0]
+    return "".join(folds), "".join(folds.values())
 
 
 def non_empty(c: Column) -> Column:
@@ -68,16 +55,30 @@ def fold_space_case(c: Column) -> Column:
     return F.lower(F.trim(F.regexp_replace(c, r"\s+", " ")))
 
 
+def split_syllables(c: Column) -> Column:
+    """Hangul syllables as the letters they are made of; other texts pass unchanged."""
+
+    def letters(ch: Column) -> Column:
+        place = F.ascii(ch) - 0xAC00
+        final = F.when(place % 28 > 0, F.substring(F.lit(FINALS), place % 28, F.lit(1))).otherwise("")
+        lead = F.substring(F.lit(LEADS), F.floor(place / 588).cast("int") + 1, F.lit(1))
+        vowel = F.substring(F.lit(VOWELS), F.floor(place % 588 / 28).cast("int") + 1, F.lit(1))
+        return F.when(ch.rlike(HANGUL_SYLLABLES), F.concat(lead, vowel, final)).otherwise(ch)
+
+    return F.when(c.rlike(HANGUL_SYLLABLES), F.array_join(F.transform(F.split(c, ""), letters), "")).otherwise(c)
+
+
 def fold_accents(c: Column) -> Column:
-    """Strip diacritics (canonical decomposition without combining marks) and expand ß, æ, ø ...
+    """Lower-case letters without diacritics: canonical decomposition less its marks, with ß, æ, ø ... written out.
 
-    The result is not lower-cased; ``search_words`` does that afterwards.
+    Texts that differ in case, in accents or in being composed or decomposed give the same result.
     """
-    src, dst = _accent_map()
-    out = F.regexp_replace(c, r"\p{M}+", "")
-    out = F.translate(out, src, dst)
+    # lower-case first: the capital of a special letter then needs no rule of its own
+    out = F.regexp_replace(split_syllables(F.lower(c)), r"\p{M}+", "")
+    out = F.translate(out, *_accent_map())
     for ch, rep in SPECIAL_FOLDS.items():
-        out = F.replace(out, F.lit(ch), F.lit(rep))
+        if len(rep) > 1:
+            out = F.replace(out, F.lit(ch), F.lit(rep))
     return out
 
 
@@ -86,7 +87,7 @@ def search_words(c: Column) -> Column:
 
     A null text has no words.
     """
-    folded = F.lower(fold_accents(F.coalesce(c, F.lit(""))))
+    folded = fold_accents(F.coalesce(c, F.lit("")))
     return F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
@@ -105,7 +106,7 @@ def with_tsvector(df: DataFrame, source: Column, name: str = "tsv_content") -> D
     pairs, words, starts = "_tsv_pairs", "_tsv_words", "_tsv_starts"
     staged = df.withColumn(
         pairs,
-        F.array_sort(
+        F.sort_array(
             F.transform(search_words(source), lambda w, i: F.struct(w.alias("w"), (i + 1).cast("int").alias("p")))
         ),
     )

@@ -1,7 +1,6 @@
 """Domain-neutral relational building blocks used by the jobs.
 
-- ``assign_ids``: dense surrogate keys above a start value, in a total order, without a global sort
-  on one task.
+- ``assign_ids``: dense surrogate keys above a start value, without a shuffle or a sort.
 - ``first_per_key`` / ``unique_lookup``: one winner per key and unique-or-nothing lookups, both as
   map-side-combinable aggregations so a hot key never lands whole on one task.
 - ``update_from``: keyed update of a table by a change set.

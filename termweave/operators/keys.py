@@ -2,75 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
-from pyspark.sql.window import Window
 
 from termweave.session import materialize
 
 
-
 def max_id(df: DataFrame, col: str = "id") -> int:
     """Highest value of ``col`` (0 for an empty table)."""
     value = df.agg(F.max(col)).first()[0]
     return int(value) if value is not None else 0
 
 
-# Fewest buckets used to number rows: rows are spread over at least this many window partitions
-# by a hash of their order key, so no task ever holds all rows.  Sessions with more shuffle
-# partitions use that many buckets, so the numbering widens with the cluster.
-ID_BUCKETS = 64
-
-
-def id_buckets(spark) -> int:
-    """Buckets for :func:`assign_ids`: the larger of ``ID_BUCKETS`` and the shuffle partitions."""
-    return max(ID_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def assign_ids(rows: DataFrame, start: int, id_col: str = "id") -> tuple[DataFrame, int]:
+    """Give ``rows`` the distinct ids ``start + 1 .. start + n``, in no particular order.
 
-
-def assign_ids(
-    df: DataFrame, order: list[str], start: int, id_col: str = "id", buckets: int | None = None
-) -> tuple[DataFrame, int]:
-    """Give the rows of ``df`` the distinct ids ``start + 1 .. start + n`` (dense, in no global order).
-
-    ``order`` names columns whose values, ascending with nulls first, order the rows within a
-    bucket; a hash of every column breaks any remaining tie, so only identical rows can tie, and
-    those are interchangeable.  Each row goes to a bucket by a hash of its order key; bucket sizes
-    (one small row per bucket, the only thing collected) give each bucket an offset, and
-    ``row_number`` within the bucket gives the position.  Everything is a deterministic function
-    of the row values, so a recomputed partition (for example after an executor is lost) gets the
-    same ids.
-
-    The keyed input is cached for the two passes (sizes, then numbering), so its plan runs once;
-    a lost cached block is recomputed from the same values and gets the same ids.  The numbered
-    rows are written out (:func:`~termweave.session.materialize`) before the cache is released.
+    The rows are written out once (:func:`~termweave.session.materialize`).  A row's id is its place in its file plus the
+    rows of the files before it, so nothing is shuffled or sorted, and only one count per file is collected.  The
+    files don't change, so a task that runs again gives the same ids.
 
     Returns the numbered DataFrame and the last id used.
     """
-    spark = df.sparkSession
-    buckets = buckets or id_buckets(spark)
-    tie = F.xxhash64(*[F.col(c) for c in df.columns])
-    keyed = df.withColumn("_tie", tie).withColumn(
-        "_bucket", F.pmod(F.xxhash64(*[F.col(c) for c in order], F.col("_tie")), F.lit(buckets)).cast("int")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("n")).collect()
-    offsets, running = [], 0
-    for row in sorted(sizes, key=lambda r: r["_bucket"]):
-        offsets.append((int(row["_bucket"]), running))
-        running += int(row["n"])
-    schema = StructType([StructField("_bucket", IntegerType()), StructField("_base", LongType())])
-    offset_df = F.broadcast(spark.createDataFrame(offsets, schema))
-    sort = [F.col(c).asc_nulls_first() for c in order]
-    position = F.row_number().over(Window.partitionBy("_bucket").orderBy(*sort, F.col("_tie")))
-    numbered = (
-        keyed.join(offset_df, "_bucket")
-        .withColumn(id_col, F.lit(start) + F.col("_base") + position)
-        .drop("_bucket", "_base", "_tie")
-    )
-    out = materialize(numbered)
-    keyed.unpersist()
-    return out, start + running
+    written = materialize(rows)
+    sizes = written.groupBy(F.col("_metadata.file_path").alias("_file")).agg(F.count(F.lit(1)).alias("n")).orderBy("_file").collect()
+    before = list(accumulate((row.n for row in sizes), initial=start))
+    offsets = rows.sparkSession.createDataFrame([(row._file, n) for row, n in zip(sizes, before)], "_file string, _before long")
+    placed = written.withColumns({"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
+    numbered = placed.join(F.broadcast(offsets), "_file").withColumn(id_col, F.col("_before") + F.col("_row") + 1)
+    return numbered.drop("_file", "_row", "_before"), before[-1]
 
 
 def nulls_last_key(*cols: Column | str) -> list[Column]:

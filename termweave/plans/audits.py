@@ -7,6 +7,9 @@ text match claims at once, text that drifted from the registry, broken links.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,9 @@ from termweave.functions.text import fold_space_case
 from termweave.operators.components import connected_components
 from termweave.operators.joins import bounded_broadcast
 from termweave.operators.unpivot import unpivot_entries
-from termweave.plans.common import accepted_dump, feed_rows, load, union_all
+from termweave.plans.common import accepted_dump, count_rows, feed_rows, load, union_all
+from termweave.session import RUN_TS, materialize, scratch_store
+from termweave.sources import publish
 from termweave.sources.schemas import ENTRY_CLASSES
 from termweave.sources.tables import Dictionary, read_dump_table, read_feed_table
 from termweave.sources.validate import ACCEPTED_DUMP_CTE, ACCEPTED_FEED_CTE, FEED_ROWS_CTE, validate_dump, validate_feed
@@ -26,10 +31,36 @@ FLAG_COLUMNS = ("term_is_deprecated", "concept_is_deprecated", "definition_is_de
 # --------------------------------------------------------------------------- load checks
 
 
+def _publish_load(
+    spark: SparkSession, root: str, table: str, split: Callable[[], tuple[DataFrame, DataFrame]], run_ts: dt.datetime, may_be_empty: bool
+) -> str:
+    """Publish the accepted rows as ``table`` and the others beside it; readers of ``root`` then no longer see the load before."""
+
+    def compute() -> publish.JobTables:
+        accepted, quarantined = (materialize(rows) for rows in split())
+        if not may_be_empty and accepted.isEmpty():
+            raise ValueError(f"no row of {table} was accepted")
+        counts = count_rows("rows_accepted", accepted).unionByName(count_rows("rows_quarantined", quarantined))
+        return publish.JobTables({"quarantined_rows": quarantined, table: accepted}, counts)
+
+    return publish.publish_run(spark, root, f"load_{table}", run_ts, compute)
+
+
+def publish_dump_load(spark: SparkSession, raw: DataFrame, root: str, run_ts: dt.datetime = RUN_TS) -> str:
+    """Check a dump as delivered and publish its accepted and quarantined rows; without an accepted row the load fails."""
+    return _publish_load(spark, root, "registry_dump", lambda: validate_dump(raw), run_ts, may_be_empty=False)
+
+
+def publish_feed_load(spark: SparkSession, raw: DataFrame, root: str, run_ts: dt.datetime = RUN_TS) -> str:
+    """Check an ID feed as delivered and publish it in place of the feed loaded before, with its quarantined rows beside it."""
+    return _publish_load(spark, root, "id_feed", lambda: validate_feed(raw), run_ts, may_be_empty=True)
+
+
 def dump_load_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted dump rows (key columns shown); the quarantine comes from ``validate_dump``."""
-    accepted, _ = validate_dump(read_dump_table(spark, data_dir))
-    return accepted.select("term_id", "concept_id", "language_id", "term_content", "concept_is_deprecated")
+    """Accepted dump rows (key columns shown), as a load publishes them together with the quarantined rows."""
+    root = scratch_store(spark, "dump_load")
+    run_id = publish_dump_load(spark, read_dump_table(spark, data_dir), root)
+    return publish.read_run_table(spark, root, run_id, "registry_dump").select("term_id", "concept_id", "language_id", "term_content", "concept_is_deprecated")
 
 
 DUMP_LOAD_VALIDATE_SQL = f"""
@@ -53,9 +84,10 @@ FROM counted
 
 
 def feed_load_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted feed rows, repeats kept, each with the number of identical copies."""
-    accepted, _ = validate_feed(read_feed_table(spark, data_dir))
-    return accepted.select(
+    """Accepted feed rows, repeats kept, each with the number of identical copies, as a load publishes them."""
+    root = scratch_store(spark, "feed_load")
+    run_id = publish_feed_load(spark, read_feed_table(spark, data_dir), root)
+    return publish.read_run_table(spark, root, run_id, "id_feed").select(
         "ext_concept_id", "ext_term_id", "term_content", "ext_definition_id", "definition_content",
         "ext_abbreviation_id", "abbreviation_content", "ext_organization_id", "organization_name", "row_count",
     )

@@ -27,7 +27,8 @@ from termweave.operators.joins import bounded_broadcast
 from termweave.operators.keys import assign_ids, first_per_key, max_id
 from termweave.operators.update import update_from
 from termweave.plans.common import feed_rows, count_rows, load, ts_lit, union_all
-from termweave.session import RUN_TS, materialize
+from termweave.session import RUN_TS, materialize, scratch_store
+from termweave.sources import publish
 from termweave.sources.tables import Dictionary
 from termweave.sources.validate import FEED_ROWS_CTE
 
@@ -125,65 +126,49 @@ def _report(rows: DataFrame, cls: str) -> DataFrame:
     return rows.select(F.lit(cls).alias("terminology_class"), F.col(id_col).alias("ext_id"), F.col(text_col).alias("content"))
 
 
-def _attached_terms(d: Dictionary) -> DataFrame:
-    concept_ids = d.concepts.select(F.col("id").alias("concept_id")).distinct()
-    return (
-        d.terminologicals.where(F.col("terminology_class") == "term")
-        .join(concept_ids, "concept_id", "left_semi")
-        .select(F.col("content").alias("term_content"))
-        .distinct()
-    )
+def texts_in_use(d: Dictionary) -> DataFrame:
+    """Distinct (terminology_class, content) that count as present: terms of a stored concept, all definitions, and
+    abbreviations with a parent term."""
+    concept_ids = d.concepts.select(F.col("id").alias("concept_id"), F.lit(True).alias("_stored")).distinct()
+    cls = F.col("terminology_class")
+    counts = (cls == "definition") | ((cls == "term") & F.col("_stored")) | ((cls == "abbreviation") & F.col("term_id").isNotNull())
+    return d.terminologicals.join(concept_ids, "concept_id", "left").where(counts).select("terminology_class", "content").distinct()
+
+
+def concept_definitions(d: Dictionary) -> DataFrame:
+    """Distinct (content, ext_concept_id) of the definitions of each concept."""
+    definitions = d.terminologicals.where(F.col("terminology_class") == "definition").select("content", "concept_id")
+    concepts = d.concepts.select(F.col("id").alias("concept_id"), F.col("ext_id").alias("ext_concept_id"))
+    return definitions.join(concepts, "concept_id").select("content", "ext_concept_id").distinct()
+
+
+def _missing(rows: DataFrame, d: Dictionary, cls: str) -> DataFrame:
+    """Rows with an ID of ``cls`` whose text is nowhere in use."""
+    id_col, text_col = FEED_ITEMS[cls]
+    texts = texts_in_use(d).where(F.col("terminology_class") == cls).select(F.col("content").alias(text_col))
+    return _report(rows.where(F.col(id_col).isNotNull()).join(texts, text_col, "left_anti"), cls)
 
 
 def missing_terms(rows: DataFrame, d: Dictionary) -> DataFrame:
     """Rows with a term ID whose text equals no term attached to any stored concept."""
-    return _report(
-        rows.where(F.col("ext_term_id").isNotNull()).join(_attached_terms(d), "term_content", "left_anti"), "term"
-    )
+    return _missing(rows, d, "term")
 
 
 def missing_definitions_in_concept(rows: DataFrame, d: Dictionary) -> DataFrame:
     """Known rows with a definition ID whose text equals no definition of that same concept."""
-    defs = (
-        d.terminologicals.where(F.col("terminology_class") == "definition")
-        .select(F.col("content").alias("definition_content"), "concept_id")
-        .join(d.concepts.select(F.col("id").alias("concept_id"), F.col("ext_id").alias("ext_concept_id")), "concept_id")
-        .select("definition_content", "ext_concept_id")
-        .distinct()
-    )
-    kept = rows.where(F.col("ext_definition_id").isNotNull()).join(
-        defs, ["definition_content", "ext_concept_id"], "left_anti"
-    )
+    texts = concept_definitions(d).withColumnRenamed("content", "definition_content")
+    kept = rows.where(F.col("ext_definition_id").isNotNull()).join(texts, ["definition_content", "ext_concept_id"], "left_anti")
     return _report(kept, "definition")
 
 
 def missing_definitions_anywhere(rows: DataFrame, d: Dictionary) -> DataFrame:
     """Rows with a definition ID whose text equals no definition at all."""
-    defs = (
-        d.terminologicals.where(F.col("terminology_class") == "definition")
-        .select(F.col("content").alias("definition_content"))
-        .distinct()
-    )
-    kept = rows.where(F.col("ext_definition_id").isNotNull()).join(defs, "definition_content", "left_anti")
-    return _report(kept, "definition")
+    return _missing(rows, d, "definition")
 
 
 def missing_abbreviations(feed: DataFrame, d: Dictionary) -> DataFrame:
     """Rows with an abbreviation ID and real text (not null, not 'NULL') matching no linked abbreviation."""
-    abbrs = (
-        d.terminologicals.where((F.col("terminology_class") == "abbreviation") & F.col("term_id").isNotNull())
-        .select(F.col("content").alias("abbreviation_content"))
-        .distinct()
-    )
-    kept = (
-        feed.where(
-            F.col("ext_abbreviation_id").isNotNull()
-            & F.col("abbreviation_content").isNotNull()
-            & (F.col("abbreviation_content") != F.lit("NULL"))
-        )
-        .join(abbrs, "abbreviation_content", "left_anti")
-    )
-    return _report(kept, "abbreviation")
+    return _missing(feed.where(F.col("abbreviation_content") != F.lit("NULL")), d, "abbreviation")
 
 
 def not_found(sided: DataFrame, d: Dictionary) -> dict[str, DataFrame]:
@@ -219,8 +204,8 @@ def feed_organizations(organizations: DataFrame, feed: DataFrame, run_ts: dt.dat
         .distinct()
         .join(organizations.select("ext_id", "name"), ["ext_id", "name"], "left_anti")
     )
-    order = ["ext_id", "name", "mail_address"]
-    numbered, _ = assign_ids(cand, order, max_id(organizations))
+    # of two spellings of one ID the lower id claims entries, so the sequence is settled here
+    numbered, _ = assign_ids(cand.orderBy("ext_id", "name", "mail_address"), max_id(organizations))
     stamp = ts_lit(run_ts)
     return numbered.select("id", "ext_id", "name", "mail_address", stamp.alias("created_at"), stamp.alias("updated_at"))
 
@@ -257,22 +242,48 @@ def _claim(rows: DataFrame) -> DataFrame:
     return rows.select("id", F.col("new_ext_id").alias("ext_id"), F.col("org_key").alias("organization_id"))
 
 
-def claims_known(sided: DataFrame, d: Dictionary, cls: str) -> DataFrame:
-    """Local terms or definitions of known concepts whose text equals the known feed row's text."""
-    offers = _offers(sided.where(F.col("side") == "known"), d.organizations, cls, ["ext_concept_id"])
+def _targets_of_known(d: Dictionary, cls: str) -> DataFrame:
+    """Claimable entries of concepts with a registry ID, with that ID as ``ext_concept_id``."""
     concepts = d.concepts.where(F.col("ext_id").isNotNull()).select(
         F.col("id").alias("concept_id"), F.col("ext_id").alias("ext_concept_id")
     )
-    targets = _targets(d, cls).join(concepts, "concept_id")
-    return _claim(targets.join(offers, ["ext_concept_id", "content"]))
+    return _targets(d, cls).join(concepts, "concept_id")
+
+
+def _targets_of_local(d: Dictionary, cls: str) -> DataFrame:
+    """Claimable entries of concepts without a registry ID."""
+    local_concepts = d.concepts.where(F.col("ext_id").isNull()).select(F.col("id").alias("concept_id")).distinct()
+    return _targets(d, cls).join(local_concepts, "concept_id", "left_semi")
+
+
+def claimable_entries(d: Dictionary) -> DataFrame:
+    """All entries that some feed row could claim, with what it has to match.
+
+    ``scope`` is the side of the feed rows that may claim the entry (``any`` for abbreviations); ``in_concept`` is the concept they
+    must name, if any; ``content`` is their text.
+    """
+    anywhere = F.lit(None).cast("string")
+    parts = [(_targets(d, "abbreviation"), "abbreviation", "any", anywhere)]
+    for cls in ("term", "definition"):
+        parts += [(_targets_of_known(d, cls), cls, "known", F.col("ext_concept_id")), (_targets_of_local(d, cls), cls, "new", anywhere)]
+    return union_all(
+        [
+            rows.select("id", F.lit(cls).alias("terminology_class"), F.lit(scope).alias("scope"), concept.alias("in_concept"), "content")
+            for rows, cls, scope, concept in parts
+        ]
+    )
+
+
+def claims_known(sided: DataFrame, d: Dictionary, cls: str) -> DataFrame:
+    """Local terms or definitions of known concepts whose text equals the known feed row's text."""
+    offers = _offers(sided.where(F.col("side") == "known"), d.organizations, cls, ["ext_concept_id"])
+    return _claim(_targets_of_known(d, cls).join(offers, ["ext_concept_id", "content"]))
 
 
 def claims_new(sided: DataFrame, d: Dictionary, cls: str) -> DataFrame:
     """Local terms or definitions of local concepts whose text equals a new feed row's text."""
     offers = _offers(sided.where(F.col("side") == "new"), d.organizations, cls, [])
-    local_concepts = d.concepts.where(F.col("ext_id").isNull()).select(F.col("id").alias("concept_id")).distinct()
-    targets = _targets(d, cls).join(local_concepts, "concept_id", "left_semi")
-    return _claim(targets.join(offers, "content"))
+    return _claim(_targets_of_local(d, cls).join(offers, "content"))
 
 
 def claims_abbreviations(feed: DataFrame, d: Dictionary) -> DataFrame:
@@ -326,41 +337,37 @@ class BackfillResult:
         )
 
 
+def with_feed_organizations(d: Dictionary, feed: DataFrame, run_ts: dt.datetime) -> tuple[Dictionary, DataFrame]:
+    """The dictionary with the feed's missing organizations, and those alone."""
+    added = feed_organizations(d.organizations, feed, run_ts)
+    return d.with_tables(organizations=d.organizations.unionByName(added.select(d.organizations.columns))), added
+
+
+def entry_claims(sided: DataFrame, d: Dictionary, run_ts: dt.datetime) -> dict[str, DataFrame]:
+    """The entry changes of each step; no entry is claimed by two steps."""
+    claims = {
+        "backfill_known_terms": claims_known(sided, d, "term"),
+        "backfill_known_definitions": claims_known(sided, d, "definition"),
+        "backfill_new_terms": claims_new(sided, d, "term"),
+        "backfill_new_definitions": claims_new(sided, d, "definition"),
+        "backfill_abbreviations": claims_abbreviations(sided, d),
+    }
+    return {name: _stamped(rows, run_ts) for name, rows in claims.items()}
+
+
 def backfill_ids(d: Dictionary, feed: DataFrame, run_ts: dt.datetime = RUN_TS) -> BackfillResult:
     """Run the whole ID backfill and return the next dictionary, the not-found report and each step."""
     sided = materialize(split(feed, d.concepts))
-    steps: dict[str, DataFrame] = {}
-    parts = not_found(sided, d)
-    steps.update(parts)
-    report = not_found_rows(parts, run_ts)
-
-    orgs_added = feed_organizations(d.organizations, sided, run_ts)
+    report = not_found_rows(not_found(sided, d), run_ts)
+    d2, orgs_added = with_feed_organizations(d, sided, run_ts)
+    claims = entry_claims(sided, d2, run_ts)
+    changes = materialize(union_all([rows.withColumn("_step", F.lit(name)) for name, rows in claims.items()]))
+    steps = {name: changes.where(F.col("_step") == name).drop("_step") for name in claims}
     steps["add_feed_organizations"] = orgs_added
-    d2 = d.with_tables(organizations=d.organizations.unionByName(orgs_added.select(d.organizations.columns)))
-
-    steps["backfill_known_terms"] = _stamped(claims_known(sided, d2, "term"), run_ts)
-    steps["backfill_known_definitions"] = _stamped(claims_known(sided, d2, "definition"), run_ts)
-    steps["backfill_new_terms"] = _stamped(claims_new(sided, d2, "term"), run_ts)
-    steps["backfill_new_definitions"] = _stamped(claims_new(sided, d2, "definition"), run_ts)
-    steps["backfill_abbreviations"] = _stamped(claims_abbreviations(sided, d2), run_ts)
-    changes = materialize(
-        union_all(
-            [
-                steps[k]
-                for k in (
-                    "backfill_known_terms",
-                    "backfill_known_definitions",
-                    "backfill_new_terms",
-                    "backfill_new_definitions",
-                    "backfill_abbreviations",
-                )
-            ]
-        )
-    )
     entries = update_from(
         d.terminologicals, changes, "id", ["ext_id", "organization_id", "is_deprecated", "updated_at"]
     )
-    concept_changes = _stamped(concept_claims(sided, entries, d.concepts), run_ts)
+    concept_changes = materialize(_stamped(concept_claims(sided, entries, d.concepts), run_ts))
     steps["backfill_concepts"] = concept_changes
     concepts = update_from(d.concepts, concept_changes, "id", ["ext_id", "is_deprecated", "updated_at"])
     return BackfillResult(
@@ -368,6 +375,41 @@ def backfill_ids(d: Dictionary, feed: DataFrame, run_ts: dt.datetime = RUN_TS) -
     )
 
 
+BACKFILL_JOB = "id_backfill"
+NOT_FOUND_TABLE = "not_found_report"
+
+
+def publish_backfill(
+    spark: SparkSession,
+    d: Dictionary,
+    feed: DataFrame,
+    root: str,
+    run_ts: dt.datetime = RUN_TS,
+    stop_after_tables: int | None = None,
+) -> str:
+    """Backfill ``d`` from ``feed`` and publish the five tables, the not-found report and the six counts under ``root``.
+
+    The report is judged on the tables as given and written before any of them.  Returns the run id.
+    """
+
+    def compute() -> publish.JobTables:
+        result = backfill_ids(d, feed, run_ts)
+        result.not_found = materialize(result.not_found)
+        return publish.JobTables({NOT_FOUND_TABLE: result.not_found} | result.dictionary.tables(), result.metrics())
+
+    return publish.publish_run(spark, root, BACKFILL_JOB, run_ts, compute, stop_after_tables)
+
+
+def publish_not_found(spark: SparkSession, d: Dictionary, feed: DataFrame, root: str, run_ts: dt.datetime = RUN_TS) -> str:
+    """Write the not-found report alone as the next version under ``root``, which replaces the one before it for readers."""
+
+    def compute() -> publish.JobTables:
+        report = materialize(not_found_rows(not_found(split(feed, d.concepts), d), run_ts))
+        return publish.JobTables({NOT_FOUND_TABLE: report}, count_rows("items_not_found", report))
+
+    return publish.publish_run(spark, root, NOT_FOUND_TABLE, run_ts, compute)
+
+
 # --------------------------------------------------------------------------- entry points on stored tables
 
 
@@ -407,8 +449,9 @@ def feed_missing_abbreviations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def not_found_report(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
     """Feed items whose text matches no suitable dictionary entry, before any update."""
-    d = load(spark, data_dir)
-    return not_found_rows(not_found(split(feed_rows(spark, data_dir), d.concepts), d), run_ts)
+    root = scratch_store(spark, NOT_FOUND_TABLE)
+    run_id = publish_not_found(spark, load(spark, data_dir), feed_rows(spark, data_dir), root, run_ts)
+    return publish.read_run_table(spark, root, run_id, NOT_FOUND_TABLE)
 
 
 def add_feed_organizations(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
@@ -417,7 +460,10 @@ def add_feed_organizations(spark: SparkSession, data_dir: str, run_ts: dt.dateti
 
 
 def _step(spark: SparkSession, data_dir: str, name: str, run_ts: dt.datetime) -> DataFrame:
-    return run_backfill(spark, data_dir, run_ts).steps[name]
+    """The entry changes of one step, without computing the others."""
+    d = load(spark, data_dir)
+    sided = materialize(split(feed_rows(spark, data_dir), d.concepts))
+    return entry_claims(sided, with_feed_organizations(d, sided, run_ts)[0], run_ts)[name]
 
 
 def backfill_known_terms(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
@@ -447,13 +493,14 @@ def backfill_abbreviations(spark: SparkSession, data_dir: str, run_ts: dt.dateti
 
 def backfill_concepts(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
     """Local concepts given the concept ID of a new feed row whose term ID one of their entries received."""
-    return _step(spark, data_dir, "backfill_concepts", run_ts)
+    return run_backfill(spark, data_dir, run_ts).steps["backfill_concepts"]
 
 
 def id_backfill(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
-    """The terminologicals table after an ID backfill."""
-    entries = run_backfill(spark, data_dir, run_ts).dictionary.terminologicals
-    return entries.select(
+    """The terminologicals table that an ID backfill publishes."""
+    root = scratch_store(spark, BACKFILL_JOB)
+    run_id = publish_backfill(spark, load(spark, data_dir), feed_rows(spark, data_dir), root, run_ts)
+    return publish.read_run_table(spark, root, run_id, "terminologicals").select(
         "id", "ext_id", "terminology_class", "content", "is_deprecated", "language_id", "organization_id",
         "term_id", "concept_id", "updated_at",
     )

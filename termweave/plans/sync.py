@@ -33,20 +33,9 @@ from termweave.sources.tables import read_dump_table
 from termweave.sources.validate import ACCEPTED_DUMP_CTE, validate_dump
 from termweave.session import RUN_TS, materialize, scratch_store
 from termweave.sources import publish
-from termweave.sources.schemas import ENTRIES_SCHEMA
+from termweave.sources.schemas import ENTRIES_SCHEMA, USED_DUMP_COLUMNS
 from termweave.sources.tables import Dictionary
 
-# Dump columns the sync reads; the other 31 are carried by the file but never used.
-USED_DUMP_COLUMNS = [
-    "term_id", "concept_id", "language_id", "language_code", "country_code", "language_name",
-    "term_content", "term_originator_reference", "term_organization_id", "term_organization_name",
-    "term_is_deprecated", "concept_type_id", "concept_type_name", "concept_is_deprecated",
-    "definition_id", "definition_content", "definition_originator_reference",
-    "definition_organization_id", "definition_organization_name", "definition_is_deprecated",
-    "abbreviation_id", "abbreviation_content", "abbreviation_originator_ref",
-    "abbreviation_organization_id", "abbreviation_organization_name", "abbreviation_is_deprecated",
-]
-
 # Owner roles in the order they are consulted: the first role naming an organization ID names it.
 ROLES = ("term", "definition", "abbreviation")
 
@@ -122,7 +111,7 @@ def missing_languages(languages: DataFrame, rows: DataFrame, run_ts: dt.datetime
         .distinct()
         .join(languages.select("ext_id"), "ext_id", "left_anti")
     )
-    numbered, _ = assign_ids(cand, ["ext_id", "code", "country_code", "name"], max_id(languages))
+    numbered, _ = assign_ids(cand, max_id(languages))
     stamp = ts_lit(run_ts)
     return numbered.select(
         "id", "ext_id", "code", "country_code", "name", F.col("name").alias("description"),
@@ -151,7 +140,7 @@ def missing_organizations(organizations: DataFrame, rows: DataFrame, run_ts: dt.
     offers = organization_offers(rows).join(organizations.select("ext_id"), "ext_id", "left_anti")
     first_role = offers.groupBy("ext_id").agg(F.min("role").alias("role"))
     chosen = offers.join(first_role, ["ext_id", "role"]).select("ext_id", "name").distinct()
-    numbered, _ = assign_ids(chosen, ["ext_id", "name"], max_id(organizations))
+    numbered, _ = assign_ids(chosen, max_id(organizations))
     stamp = ts_lit(run_ts)
     return numbered.select(
         "id", "ext_id", "name", F.lit(None).cast("string").alias("mail_address"),
@@ -176,7 +165,7 @@ def missing_concept_types(concept_types: DataFrame, rows: DataFrame, run_ts: dt.
         .distinct()
         .join(concept_types.select("ext_id"), "ext_id", "left_anti")
     )
-    numbered, _ = assign_ids(cand, ["ext_id", "name"], max_id(concept_types))
+    numbered, _ = assign_ids(cand, max_id(concept_types))
     stamp = ts_lit(run_ts)
     return numbered.select(
         "id", "ext_id", "name", F.lit(None).cast("string").alias("definition"),
@@ -371,7 +360,7 @@ def new_concepts(resolved_new: DataFrame, start: int, run_ts: dt.datetime) -> tu
     winners = first_per_key(
         keyed, ["_ckey"], ["term_id", "type_key"], ["term_id", "concept_id", "type_key", "concept_is_deprecated"]
     )
-    numbered, last = assign_ids(winners, ["term_id", "_ckey"], start)
+    numbered, last = assign_ids(winners, start)
     stamp = ts_lit(run_ts)
     return (
         numbered.select(
@@ -447,16 +436,6 @@ def new_abbreviation_inserts(candidates: DataFrame, parents: DataFrame, run_ts:
     )
 
 
-# --------------------------------------------------------------------------- ids of inserted entries
-
-_INSERT_ORDER = ["_step", "terminology_class", "ext_id", "_source", "language_id", "organization_id", "term_id", "concept_id"]
-
-
-def number_entries(rows: DataFrame, start: int) -> tuple[DataFrame, int]:
-    """Give inserted entries ids above ``start``, in (step, class, registry ID, source row, keys) order."""
-    return assign_ids(rows, _INSERT_ORDER, start)
-
-
 def with_search_column(entries: DataFrame) -> DataFrame:
     """Add ``tsv_content``, the search vector of ``content``."""
     return with_tsvector(entries, F.col("content"))
@@ -533,12 +512,13 @@ def sync_dump(
 ) -> SyncResult:
     """Run the whole dump sync on accepted dump rows and return the next dictionary.
 
+    Several steps scan ``dump``, so it should be a stored table rather than a long plan.
+
     ``known_only`` stops after step 3 (concepts the dictionary already holds): the result then
     carries steps 1 to 3, and its dictionary has no new concepts or entries.
     """
     steps: dict[str, DataFrame] = {}
-    # The dump is read once: every later step joins against this narrowed, materialized copy.
-    dump = materialize(narrow_dump(dump))
+    dump = narrow_dump(dump)
 
     # Step 1: concept flags.
     known = known_rows(dump, d.concepts)
@@ -569,7 +549,7 @@ def sync_dump(
 
     new = new_rows(dump, d.concepts)
     if known_only:
-        known_numbered, _ = number_entries(union_all([k_terms, k_defs, k_abbrs]), max_id(d.terminologicals))
+        known_numbered, _ = assign_ids(union_all([k_terms, k_defs, k_abbrs]), max_id(d.terminologicals))
         for name, cls in (("insert_known_terms", "term"), ("insert_known_definitions", "definition"),
                           ("insert_known_abbreviations", "abbreviation")):
             steps[name] = known_numbered.where(F.col("terminology_class") == cls)
@@ -601,7 +581,7 @@ def sync_dump(
     n_defs = new_definition_inserts(linked, run_ts)
 
     first_batch = union_all([k_terms, k_defs, k_abbrs, n_terms.drop("concept_ext_id"), n_defs.drop("concept_ext_id")])
-    first_numbered, last = number_entries(first_batch, max_id(d.terminologicals))
+    first_numbered, last = assign_ids(first_batch, max_id(d.terminologicals))
     numbered = first_numbered
 
     new_terms_numbered = numbered.where((F.col("_step") == 2) & (F.col("terminology_class") == "term"))
@@ -609,7 +589,7 @@ def sync_dump(
         new_terms_numbered.select("ext_id", "id")
     )
     n_abbrs = new_abbreviation_inserts(new_abbreviation_candidates(linked), parent_terms(all_terms), run_ts)
-    abbrs_numbered, _ = number_entries(n_abbrs, last)
+    abbrs_numbered, _ = assign_ids(n_abbrs, last)
 
     steps["insert_known_terms"] = numbered.where((F.col("_step") == 1) & (F.col("terminology_class") == "term"))
     steps["insert_known_definitions"] = numbered.where(
@@ -713,7 +693,7 @@ def add_missing_concept_types(spark: SparkSession, data_dir: str, run_ts: dt.dat
 
 def run_sync(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TS, known_only: bool = False) -> SyncResult:
     d, dump = _inputs(spark, data_dir)
-    return sync_dump(d, dump, run_ts, known_only)
+    return sync_dump(d, materialize(dump), run_ts, known_only)
 
 
 def resolve_known_rows(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
@@ -802,52 +782,40 @@ def insert_new_concept_abbreviations(spark: SparkSession, data_dir: str, run_ts:
                        "organization_id", "parent_term_ext_id", "concept_id", "created_at")
 
 
-class RunStopped(RuntimeError):
-    """Raised by a run told to stop part-way (used to exercise resuming)."""
-
-
 SYNC_JOB = "dump_sync"
 
 
 def publish_sync(
     spark: SparkSession,
-    data_dir: str,
+    d: Dictionary,
+    raw_dump: DataFrame,
     root: str,
     run_ts: dt.datetime = RUN_TS,
     stop_after_tables: int | None = None,
     sync: Callable[[Dictionary, DataFrame, dt.datetime], SyncResult] | None = None,
     job: str = SYNC_JOB,
 ) -> str:
-    """Run a dump sync on the tables under ``data_dir`` and publish its result under ``root``.
-
-    Order: validate the dump (quarantined rows are written with the run; a dump with no accepted
-    row fails the run), write the five dictionary tables, the staged flag changes and the rejected
-    rows into a fresh run folder, publish the run, and only then append its counts to the run log.
-    A run already published under the same ``run_ts`` is not written again, and the log gains its
-    messages once.  ``stop_after_tables`` stops the run after that many table writes, before
-    publishing.  ``sync`` replaces the sync itself (default :func:`sync_dump`) and ``job`` names
-    the run.  Returns the run id.
+    """Sync ``d`` with a dump as delivered and publish the result under ``root``.
+
+    The five dictionary tables are published with the quarantined dump rows, the staged flag changes and the rejected
+    rows.  A dump with no accepted row fails the run.  ``sync`` replaces the sync itself (default
+    :func:`sync_dump`) and ``job`` names the run.  Returns the run id.
     """
-    sync = sync or sync_dump
-    run_id = publish.run_id_for(job, run_ts)
-    if not publish.is_published(spark, root, run_id):
-        accepted, quarantined = validate_dump(read_dump_table(spark, data_dir), cut=materialize)
+
+    def compute() -> publish.JobTables:
+        accepted, quarantined = validate_dump(raw_dump, USED_DUMP_COLUMNS, cut=materialize)
         if accepted.isEmpty():
             raise ValueError("the registry dump has no accepted row")
-        result = sync(load(spark, data_dir), accepted, run_ts)
-        tables = dict(result.dictionary.tables())
-        tables["staged_flag_changes"] = result.staged
-        tables["rejected_dump_rows"] = result.rejected
-        tables["quarantined_dump_rows"] = quarantined
-        tables["sync_metrics"] = result.metrics()
-        for i, (name, df) in enumerate(tables.items(), start=1):
-            publish.write_tables({name: df}, root, run_id)
-            if stop_after_tables is not None and i >= stop_after_tables:
-                raise RunStopped(f"stopped after {i} table writes")
-        publish.mark_published(spark, root, run_id, run_ts)
-    metrics = publish.read_run_table(spark, root, run_id, "sync_metrics")
-    publish.append_run_log(spark, root, run_id, run_ts, metrics)
-    return run_id
+        result = (sync or sync_dump)(d, accepted, run_ts)
+        side = {"quarantined_dump_rows": quarantined, "staged_flag_changes": result.staged, "rejected_dump_rows": result.rejected}
+        return publish.JobTables(result.dictionary.tables() | side, result.metrics())
+
+    return publish.publish_run(spark, root, job, run_ts, compute, stop_after_tables)
+
+
+def _stored(spark: SparkSession, data_dir: str) -> tuple[Dictionary, DataFrame]:
+    """The dictionary and the dump as delivered."""
+    return load(spark, data_dir), read_dump_table(spark, data_dir)
 
 
 def dump_sync(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
@@ -857,7 +825,7 @@ def dump_sync(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TS)
     is read back from the published run.
     """
     root = scratch_store(spark, SYNC_JOB)
-    run_id = publish_sync(spark, data_dir, root, run_ts)
+    run_id = publish_sync(spark, *_stored(spark, data_dir), root, run_ts)
     return publish.read_run_table(spark, root, run_id, "terminologicals")
 
 
@@ -870,12 +838,12 @@ def dump_sync_resume(spark: SparkSession, data_dir: str, run_ts: dt.datetime = R
     """
     root = scratch_store(spark, "dump_sync_resume")
     try:
-        publish_sync(spark, data_dir, root, run_ts, stop_after_tables=2)
-    except RunStopped:
+        publish_sync(spark, *_stored(spark, data_dir), root, run_ts, stop_after_tables=2)
+    except publish.RunStopped:
         pass
-    if publish.latest_published(spark, root) is not None:
+    if publish.current_version(spark, root) is not None:
         raise RuntimeError("a stopped run must publish nothing")
-    run_id = publish_sync(spark, data_dir, root, run_ts)
+    run_id = publish_sync(spark, *_stored(spark, data_dir), root, run_ts)
     return publish.read_run_table(spark, root, run_id, "terminologicals").select(
         "ext_id", "terminology_class", "content", "is_deprecated", "created_at", "updated_at"
     )
@@ -884,7 +852,7 @@ def dump_sync_resume(spark: SparkSession, data_dir: str, run_ts: dt.datetime = R
 def run_log_append(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
     """The run log rows a published dump sync appends: one '<metric>: <value>' message per count."""
     root = scratch_store(spark, "run_log")
-    run_id = publish_sync(spark, data_dir, root, run_ts)
+    run_id = publish_sync(spark, *_stored(spark, data_dir), root, run_ts)
     return publish.read_run_log(spark, root).where(F.col("run_id") == run_id).select("id", "date_log", "message_log")
 
 

@@ -56,7 +56,7 @@ def change_set(before: Dictionary, after: Dictionary) -> DataFrame:
 def dictionary_change_set(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
     """Everything a dump sync run changed, one row per inserted or updated dictionary row."""
     d = load(spark, data_dir)
-    after = sync_dump(d, accepted_dump(spark, data_dir), run_ts).dictionary
+    after = sync_dump(d, materialize(accepted_dump(spark, data_dir)), run_ts).dictionary
     return change_set(d, after)
 
 

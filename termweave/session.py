@@ -6,6 +6,9 @@ import datetime as dt
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,6 +57,27 @@ def checkpoint_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
 
 
+#: Folders of the lineage cuts that end with the innermost :func:`temporary_cuts` block.
+_cuts: ContextVar[list[str] | None] = ContextVar("cuts", default=None)
+
+
+@contextmanager
+def temporary_cuts(spark: SparkSession) -> Iterator[None]:
+    """Delete the lineage cuts written inside the block as soon as it ends.
+
+    For blocks that write what they compute elsewhere: DataFrames made inside can't be read afterwards.
+    """
+    folders: list[str] = []
+    outer = _cuts.set(folders)
+    try:
+        yield
+    finally:
+        _cuts.reset(outer)
+        for folder in folders:
+            place = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into reliable storage and cut its lineage.
 
@@ -65,6 +89,8 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     folder = os.path.join(checkpoint_dir(spark), f"cut-{uuid.uuid4().hex}")
+    if (folders := _cuts.get()) is not None:
+        folders.append(folder)
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 

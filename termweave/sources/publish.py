@@ -3,32 +3,32 @@
 Layout under a store root (any folder the cluster shares, e.g. on HDFS or an object store)::
 
     <root>/runs/<run_id>/<table>/      one Parquet folder per written table
-    <root>/published/                  one small row per published run (appended last)
+    <root>/published/                  one small row per version: which run's tables readers get from then on
     <root>/run_log/                    the permanent run log (append only)
 
-A run writes every table into its own folder; readers only follow ``published``, so a run that
-stops part-way is invisible and the tables as given stay readable.  Rerunning with the same
-``run_id`` overwrites the unpublished folder (the job is a pure function of its inputs, so the
-redo inserts nothing twice), and a run that is already published is not written again.  The run
-log is appended once per published run: rows already logged for a run are never added again.
+A run writes every table into its own folder.  Readers only follow the newest version, so a run that stops part-way is
+invisible and uses up no version number.  Rerunning it writes its unpublished folder anew (a job is a pure function of
+its inputs, so the redo inserts nothing twice), and a run that is already published is not written again.  Going back
+to an earlier version is one more row in ``published``, which points all tables back together.  One writer at a time
+is assumed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
+from termweave.session import temporary_cuts
 from termweave.sources.schemas import DICTIONARY_SCHEMAS
-from termweave.sources.tables import Dictionary
+from termweave.sources.tables import Dictionary, path_exists
 
-PUBLISHED_SCHEMA = StructType(
-    [StructField("run_id", StringType()), StructField("published_at", TimestampNTZType())]
-)
+PUBLISHED_SCHEMA = "version long, run_id string, job string, run_ts timestamp_ntz, counts array<struct<metric: string, value: long>>"
 
 RUN_LOG_SCHEMA = StructType(
     [
@@ -40,6 +40,18 @@ RUN_LOG_SCHEMA = StructType(
 )
 
 
+class RunStopped(RuntimeError):
+    """Raised by a run told to stop part-way (used to exercise resuming)."""
+
+
+@dataclass(frozen=True)
+class JobTables:
+    """What a job publishes: its tables, written in this order, and its (metric, value) counts."""
+
+    tables: dict[str, DataFrame]
+    counts: DataFrame
+
+
 def run_id_for(job: str, run_ts: dt.datetime) -> str:
     """A run's folder name: the job and its audit time, so a rerun of the same run finds it."""
     return f"{job}-{run_ts:%Y%m%dT%H%M%S%f}"
@@ -49,20 +61,18 @@ def run_dir(root: str, run_id: str) -> str:
     return os.path.join(root, "runs", run_id)
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
-    try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        df = reader.parquet(path)
-        df.schema  # resolve now, so a missing folder is reported here
-        return df
-    except AnalysisException:
-        return None
+def _read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def published_runs(spark: SparkSession, root: str) -> DataFrame:
-    """(run_id, published_at) of every published run; empty when nothing was published yet."""
-    df = _read_or_none(spark, os.path.join(root, "published"), PUBLISHED_SCHEMA)
-    return df if df is not None else spark.createDataFrame([], PUBLISHED_SCHEMA)
+    """Every version with its run, job, run time and counts; empty when nothing was published yet."""
+    return _read_or_empty(spark, os.path.join(root, "published"), PUBLISHED_SCHEMA)
+
+
+def current_version(spark: SparkSession, root: str) -> Row | None:
+    """The version that readers get now, or None."""
+    return published_runs(spark, root).orderBy(F.col("version").desc()).first()
 
 
 def is_published(spark: SparkSession, root: str, run_id: str) -> bool:
@@ -75,58 +85,84 @@ def ensure_table(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
-def write_tables(tables: dict[str, DataFrame], root: str, run_id: str) -> None:
-    """Write each table into the run's folder, replacing what an unfinished attempt left there."""
-    base = run_dir(root, run_id)
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(os.path.join(base, name))
-
-
-def mark_published(spark: SparkSession, root: str, run_id: str, published_at: dt.datetime) -> None:
-    """Make a fully written run visible.  Called only after every table write returned."""
-    row = spark.createDataFrame([(run_id, published_at)], PUBLISHED_SCHEMA)
+def _add_version(spark: SparkSession, root: str, run_id: str, job: str, run_ts: dt.datetime, counts: list[tuple[str, int]]) -> int:
+    """Point readers to a run whose tables are all written."""
+    current = current_version(spark, root)
+    version = 1 if current is None else current.version + 1
+    row = spark.createDataFrame([(version, run_id, job, run_ts, sorted(counts))], PUBLISHED_SCHEMA)
     row.coalesce(1).write.mode("append").parquet(os.path.join(root, "published"))
+    return version
 
 
-def latest_published(spark: SparkSession, root: str) -> str | None:
-    """The most recently published run id, or None."""
-    top = published_runs(spark, root).orderBy(F.col("published_at").desc(), F.col("run_id").desc()).first()
-    return None if top is None else top["run_id"]
+def publish_run(
+    spark: SparkSession,
+    root: str,
+    job: str,
+    run_ts: dt.datetime,
+    compute: Callable[[], JobTables],
+    stop_after_tables: int | None = None,
+) -> str:
+    """Compute a job's tables, write them all, make them visible together and log their counts once.
+
+    A run of ``job`` at ``run_ts`` that is already published is neither computed nor logged again.  ``stop_after_tables``
+    stops the run after that many table writes, before publishing.  Returns the run id.
+    """
+    run_id = run_id_for(job, run_ts)
+    if not is_published(spark, root, run_id):
+        with temporary_cuts(spark):
+            done = compute()
+            for i, (name, df) in enumerate(done.tables.items(), start=1):
+                df.write.mode("overwrite").parquet(os.path.join(run_dir(root, run_id), name))
+                if stop_after_tables is not None and i >= stop_after_tables:
+                    raise RunStopped(f"stopped after {i} table writes")
+            # a handful of rows: one for each count of the job
+            counts = [(row.metric, int(row.value)) for row in done.counts.collect()]
+        _add_version(spark, root, run_id, job, run_ts, counts)
+    _append_run_log(spark, root, run_id)
+    return run_id
+
+
+def restore_version(spark: SparkSession, root: str, version: int, run_ts: dt.datetime) -> int:
+    """Take readers back to the tables of an earlier version, all together, and return the version they get now.
+
+    Nothing is copied and no version is lost: a new version points to the earlier run.  If readers have that run's tables already,
+    nothing changes.
+    """
+    wanted = published_runs(spark, root).where(F.col("version") == version).first()
+    if wanted is None:
+        raise ValueError(f"there is no version {version}")
+    current = current_version(spark, root)
+    if current.run_id == wanted.run_id:
+        return current.version
+    return _add_version(spark, root, wanted.run_id, "restore", run_ts, [("restored_version", version)])
 
 
 def read_run_table(spark: SparkSession, root: str, run_id: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(run_dir(root, run_id), name))
 
 
-def read_published_dictionary(spark: SparkSession, root: str, run_id: str) -> Dictionary:
-    return Dictionary(**{n: read_run_table(spark, root, run_id, n) for n in DICTIONARY_SCHEMAS})
+def read_current_dictionary(spark: SparkSession, root: str) -> tuple[int, Dictionary]:
+    """The version that readers get now and its five tables."""
+    current = current_version(spark, root)
+    if current is None:
+        raise ValueError(f"nothing is published under {root}")
+    return current.version, Dictionary(**{n: read_run_table(spark, root, current.run_id, n) for n in DICTIONARY_SCHEMAS})
 
 
 def read_run_log(spark: SparkSession, root: str) -> DataFrame:
-    df = _read_or_none(spark, os.path.join(root, "run_log"), RUN_LOG_SCHEMA)
-    return df if df is not None else spark.createDataFrame([], RUN_LOG_SCHEMA)
+    return _read_or_empty(spark, os.path.join(root, "run_log"), RUN_LOG_SCHEMA)
 
 
-def append_run_log(spark: SparkSession, root: str, run_id: str, date_log: dt.datetime, metrics: DataFrame) -> DataFrame:
-    """Append ``'<metric>: <value>'`` messages of a published run to the run log, once.
+def _append_run_log(spark: SparkSession, root: str, run_id: str) -> None:
+    """Append a published run's counts as ``'<metric>: <value>'`` messages, unless the log has them already.
 
-    ``metrics`` holds (metric, value) rows; it is a handful of rows, so numbering them on one task
-    is fine.  Ids continue above the highest logged id.  Returns the rows this call appended
-    (empty if the run was already logged).
+    Ids continue above the highest logged id.
     """
-    if not is_published(spark, root, run_id):
-        raise RuntimeError(f"run {run_id} is not published; the run log only records published runs")
     log = read_run_log(spark, root)
     if not log.where(F.col("run_id") == run_id).isEmpty():
-        return spark.createDataFrame([], RUN_LOG_SCHEMA)
+        return
+    run = published_runs(spark, root).where((F.col("run_id") == run_id) & (F.col("job") != "restore")).first()
     top = log.agg(F.max("id")).first()[0] or 0
-    rows = metrics.select("metric", "value").orderBy("metric").collect()
-    appended = spark.createDataFrame(
-        [
-            (top + i, date_log, f"{r['metric']}: {int(r['value'])}", run_id)
-            for i, r in enumerate(rows, start=1)
-        ],
-        RUN_LOG_SCHEMA,
-    )
-    appended.coalesce(1).write.mode("append").parquet(os.path.join(root, "run_log"))
-    return read_run_log(spark, root).where(F.col("run_id") == run_id)
+    messages = [(top + i, run.run_ts, f"{c.metric}: {c.value}", run_id) for i, c in enumerate(run.counts, start=1)]
+    if messages:
+        spark.createDataFrame(messages, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(os.path.join(root, "run_log"))

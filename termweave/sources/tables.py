@@ -34,23 +34,21 @@ class Dictionary:
         }
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Location of one table: ``<dir>/<name>.parquet`` if present, else ``<dir>/<name>``."""
-    single = os.path.join(data_dir, f"{name}.parquet")
-    if data_dir.startswith(("/", "file:")) and not os.path.exists(single.replace("file:", "")):
-        return os.path.join(data_dir, name)
-    return single
-
-
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a folder, in whatever file system Spark finds it."""
+def path_exists(spark: SparkSession, path: str, folder: bool = False) -> bool:
+    """Whether ``path`` exists (as a folder, if asked) in whatever file system Spark finds it."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
     system = place.getFileSystem(spark._jsc.hadoopConfiguration())
-    return system.exists(place) and system.getFileStatus(place).isDirectory()
+    return system.exists(place) and (not folder or system.getFileStatus(place).isDirectory())
+
+
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Location of one table: ``<dir>/<name>.parquet`` if present, else ``<dir>/<name>``."""
+    single = os.path.join(data_dir, f"{name}.parquet")
+    return single if path_exists(spark, single) else os.path.join(data_dir, name)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.parquet(table_path(spark, data_dir, name))
 
 
 def _conform(df: DataFrame, name: str) -> DataFrame:

@@ -7,10 +7,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termweave.functions.flags import strict_flag_valid
+from termweave.operators.joins import bounded_broadcast
 from termweave.sources.schemas import (
     DUMP_COLUMNS,
     DUMP_KEY_MAX_LEN,
@@ -99,31 +100,40 @@ def classify_dump(raw: DataFrame, per_key: DataFrame) -> tuple[DataFrame, DataFr
     return accepted, quarantined
 
 
-def validate_dump(raw: DataFrame, cut: Callable[[DataFrame], DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
+def row_digest(columns: list[str]) -> Column:
+    """32 bytes that differ when any of ``columns`` does; null and the empty string are different values."""
+    sized = [F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in columns]
+    return F.unhex(F.sha2(F.concat(*sized), 256))
+
+
+def validate_dump(
+    raw: DataFrame, keep: list[str] = DUMP_COLUMNS, cut: Callable[[DataFrame], DataFrame] | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Split a raw dump into (accepted, quarantined).
 
-    Accepted: one row per distinct ``term_id`` whose rows are all exact copies, with no over-long
-    key column and a readable concept flag.  Quarantined: the distinct offending rows plus a
+    Accepted, with the columns ``keep``: one row per distinct ``term_id`` whose rows are all exact copies, with no over-long
+    key column and a readable concept flag.  Quarantined, with all columns: the distinct offending rows plus a
     ``reason`` column (first of null_key, duplicate_key, too_long, bad_flag).
 
-    Copies collapse in a hash aggregation over whole rows, combined map-side, so a row repeated
-    very often costs one row after the first stage.  Keys left with two or more distinct rows are
-    few; they are removed with an anti join that adaptive execution turns into a broadcast once
-    it has measured them.  ``cut`` (for example a lineage cut) is applied to the distinct rows,
-    so accepted and quarantined rows are both derived from one computation of them.
+    Copies collapse in a hash aggregation, combined map-side, so a row repeated very often costs one row after the first
+    stage.  Columns not in ``keep`` take part as one digest, so only what is kept is shuffled.  Keys left with
+    two or more distinct rows are few: they are removed with an anti join, and offending rows come from another scan.
+    ``cut`` (for example a lineage cut) is applied to the distinct rows and to those keys, so that both are computed once.
     """
     raw = raw.select(DUMP_COLUMNS)
-    rows = raw.where(F.col("term_id").isNotNull()).distinct()
+    needed = [c for c in DUMP_COLUMNS if c in {*keep, *DUMP_COLUMNS[:6], "concept_is_deprecated"}]
+    others = [c for c in DUMP_COLUMNS if c not in needed]
+    digest = [row_digest(others).alias("_others")] if others else []
+    rows = raw.where(F.col("term_id").isNotNull()).select(*needed, *digest).distinct()
     if cut is not None:
         rows = cut(rows)
     conflicted = rows.groupBy("term_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("term_id")
-    checked = rows.join(conflicted, "term_id", "left_anti").withColumn("reason", dump_row_reason())
-    accepted = checked.where(F.col("reason").isNull()).drop("reason")
-    quarantined = (
-        raw.where(F.col("term_id").isNull()).distinct().withColumn("reason", F.lit("null_key"))
-        .unionByName(rows.join(conflicted, "term_id", "left_semi").withColumn("reason", F.lit("duplicate_key")))
-        .unionByName(checked.where(F.col("reason").isNotNull()))
-    )
+    if cut is not None:
+        conflicted = bounded_broadcast(cut(conflicted))
+    accepted = rows.join(conflicted, "term_id", "left_anti").where(dump_row_reason().isNull()).select(keep)
+    marked = raw.join(conflicted.withColumn("_conflicted", F.lit(True)), "term_id", "left")
+    reason = F.when(F.col("term_id").isNull(), "null_key").when(F.col("_conflicted"), "duplicate_key").otherwise(dump_row_reason())
+    quarantined = marked.select(*DUMP_COLUMNS, reason.alias("reason")).where(F.col("reason").isNotNull()).distinct()
     return accepted, quarantined
 
 

@@ -23,13 +23,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
-from pyspark.sql.window import Window
 
 from termweave.session import scratch_store
 from termweave.sources.publish import ensure_table
 from termweave.sources.schemas import DUMP_COLUMNS, DUMP_SCHEMA
-from termweave.sources.tables import is_folder, table_path
-from termweave.sources.validate import classify_dump, dump_key_summary, dump_row_reason
+from termweave.sources.tables import path_exists, table_path
+from termweave.sources.validate import classify_dump, dump_key_summary
 
 DECISION_SCHEMA = StructType(
     [
@@ -75,8 +74,8 @@ def stream_reader(spark: SparkSession, schema: StructType, files_per_trigger: in
 
 def table_stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
     """(folder, file filter) that streams table ``name`` stored under ``data_dir`` as a file or as a folder of files."""
-    path = table_path(data_dir, name)
-    if not is_folder(spark, path):
+    path = table_path(spark, data_dir, name)
+    if not path_exists(spark, path, folder=True):
         return os.path.dirname(path), os.path.basename(path)
     return path, None
 
@@ -153,22 +152,6 @@ def stream_validation(spark: SparkSession, state: DumpStreamState) -> tuple[Data
     return classify_dump(landed_rows(spark, state), latest_decisions(spark, state))
 
 
-def retractions(spark: SparkSession, state: DumpStreamState) -> DataFrame:
-    """Keys accepted after one batch and refused after a later one: (term_id, accepted_in, retracted_in).
-
-    A key has at most one decision per batch, so the per-key window holds few rows.
-    """
-    log = decision_log(spark, state).withColumn("single", F.col("lo").eqNullSafe(F.col("hi")))
-    log = log.withColumn("ok", F.col("single") & F.coalesce(dump_row_reason("lo.").isNull(), F.lit(False)))
-    w = Window.partitionBy("term_id").orderBy("batch_id")
-    return (
-        log.withColumn("prev_ok", F.lag("ok").over(w))
-        .withColumn("prev_batch", F.lag("batch_id").over(w))
-        .where(F.col("prev_ok") & ~F.col("ok"))
-        .select("term_id", F.col("prev_batch").alias("accepted_in"), F.col("batch_id").alias("retracted_in"))
-    )
-
-
 def write_quarantine(spark: SparkSession, state: DumpStreamState) -> DataFrame:
     """Write the current quarantine (rows and reasons) to the state folder and return it."""
     _, quarantined = stream_validation(spark, state)

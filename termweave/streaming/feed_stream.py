@@ -22,10 +22,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweave.plans.backfill import BackfillResult, backfill_ids, not_found, not_found_rows, split
+from termweave.plans.backfill import NOT_FOUND_TABLE, backfill_ids, not_found, not_found_rows, split
 from termweave.plans.common import load
 from termweave.session import RUN_TS, scratch_store
-from termweave.sources.publish import is_published, mark_published, run_id_for, write_tables
+from termweave.sources.publish import JobTables, publish_run, read_run_table
 from termweave.sources.schemas import FEED_COLUMNS, FEED_SCHEMA
 from termweave.sources.tables import Dictionary
 from termweave.sources.validate import feed_row_reason
@@ -95,16 +95,14 @@ def streamed_not_found(spark: SparkSession, state: FeedStreamState) -> DataFrame
 
 def publish_feed_stream(
     spark: SparkSession, d: Dictionary, state: FeedStreamState, store: str, run_ts: dt.datetime = RUN_TS
-) -> tuple[BackfillResult, str]:
-    """Run the backfill over everything landed and publish the tables and the not-found list together."""
-    result = backfill_ids(d, landed_feed(spark, state), run_ts)
-    run_id = run_id_for("feed-stream-backfill", run_ts)
-    if not is_published(spark, store, run_id):
-        tables = dict(result.dictionary.tables())
-        tables["not_found"] = streamed_not_found(spark, state)
-        write_tables(tables, store, run_id)
-        mark_published(spark, store, run_id, run_ts)
-    return result, run_id
+) -> str:
+    """Run the backfill over everything landed and publish the tables and the not-found list together; returns the run id."""
+
+    def compute() -> JobTables:
+        result = backfill_ids(d, landed_feed(spark, state), run_ts)
+        return JobTables({NOT_FOUND_TABLE: streamed_not_found(spark, state)} | result.dictionary.tables(), result.metrics())
+
+    return publish_run(spark, store, "feed_stream_backfill", run_ts, compute)
 
 
 def feed_stream_backfill(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
@@ -114,6 +112,5 @@ def feed_stream_backfill(spark: SparkSession, data_dir: str, run_ts: dt.datetime
     root = scratch_store(spark, "feed-stream")
     state = run_feed_stream(spark, d, folder, os.path.join(root, "state"), run_ts, file_glob=file_glob)
     store = os.path.join(root, "store")
-    _, run_id = publish_feed_stream(spark, d, state, store, run_ts)
-    published = spark.read.parquet(os.path.join(store, "runs", run_id, "terminologicals"))
-    return published.select("id", "ext_id", "organization_id", "is_deprecated", "updated_at")
+    run_id = publish_feed_stream(spark, d, state, store, run_ts)
+    return read_run_table(spark, store, run_id, "terminologicals").select("id", "ext_id", "organization_id", "is_deprecated", "updated_at")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import random
-
 from pyspark.sql import functions as F
 
 from termweave.operators.keys import assign_ids, first_per_key, unique_lookup
@@ -11,31 +9,20 @@ from termweave.operators.unpivot import unpivot_entries
 from termweave.operators.update import update_from
 
 
-def test_assign_ids_dense_and_independent_of_partitioning(spark):
-    keys = [f"k{i:05d}" for i in range(3000)]
-    random.Random(7).shuffle(keys)
-    base = spark.createDataFrame([(k,) for k in keys], "k string")
-    results = []
+def test_assign_ids_are_dense_and_settled(spark):
+    base = spark.createDataFrame([(f"k{i % 2900:05d}",) for i in range(3000)], "k string")
     for parts in (1, 3, 11):
-        numbered, last = assign_ids(base.repartition(parts), ["k"], 100)
-        results.append(sorted((r.k, r.id) for r in numbered.collect()))
-        assert last == 3100
-    assert results[0] == results[1] == results[2]
-    # Ids are dense and distinct, but follow the order key only within each hash bucket.
-    assert sorted(i for _, i in results[0]) == list(range(101, 3101))
-    assert sorted(k for k, _ in results[0]) == sorted(keys)
-
-
-def test_assign_ids_orders_rows_within_a_bucket(spark):
-    base = spark.createDataFrame([(f"k{i:03d}",) for i in range(200)], "k string")
-    numbered, last = assign_ids(base, ["k"], 0, buckets=1)
-    got = sorted((r.k, r.id) for r in numbered.collect())
-    assert last == 200 and [i for _, i in got] == list(range(1, 201))
+        numbered, last = assign_ids(base.repartition(parts), 100)
+        rows = sorted(tuple(r) for r in numbered.collect())
+        assert last == 3100 and sorted(i for _, i in rows) == list(range(101, 3101))
+        assert [k for k, _ in rows] == sorted(r.k for r in base.collect())
+        # reading again, in other pieces or after a shuffle, finds the same ids
+        assert rows == sorted(tuple(r) for r in numbered.repartition(5, "k").collect())
 
 
 def test_assign_ids_empty_input(spark):
     empty = spark.createDataFrame([], "k string")
-    numbered, last = assign_ids(empty, ["k"], 42)
+    numbered, last = assign_ids(empty, 42)
     assert numbered.count() == 0 and last == 42
 
 

@@ -1,36 +1,116 @@
-"""Publishing a dump sync: a stopped run is invisible, a rerun publishes once, the log is written once."""
+"""Publishing: a stopped run is invisible, a rerun publishes once, and readers can be taken back to any version."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from termweave.plans.sync import RunStopped, publish_sync
+from termweave.plans.backfill import backfill_ids, publish_backfill, publish_not_found
+from termweave.plans.common import feed_rows, load
+from termweave.plans.overwrite import organizations_per_row, publish_overwrite
+from termweave.plans.sync import publish_sync
+from termweave.plans.versions import dictionary_publish_history, dictionary_restore, publish_given
 from termweave.sources import publish
+from termweave.sources.schemas import DICTIONARY_SCHEMAS
+from termweave.sources.tables import read_dump_table
 from tests.conftest import canonical
 
+DAY = dt.timedelta(days=1)
 
-def test_stopped_run_publishes_nothing_and_rerun_equals_a_clean_run(spark, data_root, tmp_path):
+
+@pytest.fixture
+def given(spark, data_root):
     data_dir = os.path.join(data_root, "odd")
+    return load(spark, data_dir), read_dump_table(spark, data_dir), feed_rows(spark, data_dir)
+
+
+def test_stopped_run_publishes_nothing_and_rerun_equals_a_clean_run(spark, given, tmp_path):
+    d, dump, _ = given
     resumed_root, clean_root = str(tmp_path / "resumed"), str(tmp_path / "clean")
-    with pytest.raises(RunStopped):
-        publish_sync(spark, data_dir, resumed_root, stop_after_tables=3)
-    assert publish.latest_published(spark, resumed_root) is None
+    with pytest.raises(publish.RunStopped):
+        publish_sync(spark, d, dump, resumed_root, stop_after_tables=3)
+    assert publish.current_version(spark, resumed_root) is None
     assert publish.read_run_log(spark, resumed_root).count() == 0
 
-    run_id = publish_sync(spark, data_dir, resumed_root)
-    again = publish_sync(spark, data_dir, resumed_root)
-    clean_id = publish_sync(spark, data_dir, clean_root)
+    run_id = publish_sync(spark, d, dump, resumed_root)
+    again = publish_sync(spark, d, dump, resumed_root)
+    clean_id = publish_sync(spark, d, dump, clean_root)
     assert run_id == again == clean_id
 
     def entries(root):
-        return publish.read_run_table(spark, root, run_id, "terminologicals").drop("tsv_content").collect()
+        # ids and the links made of them are free; registry IDs, texts and times are not
+        return canonical(publish.read_run_table(spark, root, run_id, "terminologicals").drop("id", "tsv_content", "term_id", "concept_id", "organization_id", "language_id").collect())
 
-    assert canonical(entries(resumed_root)) == canonical(entries(clean_root))
+    assert entries(resumed_root) == entries(clean_root)
     log = publish.read_run_log(spark, resumed_root)
     assert log.count() == 11 and log.select("id").distinct().count() == 11
     assert publish.published_runs(spark, resumed_root).where(F.col("run_id") == run_id).count() == 1
     quarantined = publish.read_run_table(spark, resumed_root, run_id, "quarantined_dump_rows")
     assert quarantined.where(F.col("reason").isNull()).count() == 0
+
+
+def test_versions_have_no_gaps_and_lead_back(spark, given, tmp_path):
+    d, _, feed = given
+    root, at = str(tmp_path / "store"), dt.datetime(2026, 3, 1, 12)
+    publish_given(spark, d, root, at)
+    with pytest.raises(publish.RunStopped):
+        publish_backfill(spark, d, feed, root, at, stop_after_tables=4)
+    assert publish.current_version(spark, root).version == 1
+    publish_backfill(spark, d, feed, root, at)
+    with pytest.raises(publish.RunStopped):
+        publish_overwrite(spark, d, feed, root, at.date() + DAY, stop_after_tables=1)
+    assert [r.version for r in publish.published_runs(spark, root).orderBy("version").collect()] == [1, 2]
+
+    version, after = publish.read_current_dictionary(spark, root)
+    assert version == 2
+    expected = backfill_ids(d, feed, at)
+    columns = ["id", "ext_id", "organization_id", "updated_at"]
+    assert canonical(after.concepts.collect()) == canonical(expected.dictionary.concepts.collect())
+    changed = after.terminologicals.select(columns).exceptAll(d.terminologicals.select(columns)).count()
+    counts = {c.metric: c.value for c in publish.current_version(spark, root).counts}
+    assert changed == sum(counts[f"{name}_updated"] for name in ("terms", "definitions", "abbreviations")) > 0
+    report = publish.read_run_table(spark, root, publish.current_version(spark, root).run_id, "not_found_report")
+    assert canonical(report.collect()) == canonical(expected.not_found.collect())
+
+    assert publish.restore_version(spark, root, 1, at + DAY) == 3
+    assert publish.restore_version(spark, root, 1, at + DAY) == 3
+    _, restored = publish.read_current_dictionary(spark, root)
+    for name, table in restored.tables().items():
+        assert canonical(table.collect()) == canonical(d.tables()[name].collect()), name
+    with pytest.raises(ValueError):
+        publish.restore_version(spark, root, 9, at)
+
+
+def test_a_report_replaces_the_one_before(spark, given, tmp_path):
+    d, _, feed = given
+    root = str(tmp_path / "report")
+    publish_not_found(spark, d, feed, root, dt.datetime(2026, 3, 1))
+    publish_not_found(spark, d, feed.limit(0), root, dt.datetime(2026, 3, 2))
+    current = publish.current_version(spark, root)
+    assert current.version == 2 and current.counts == [("items_not_found", 0)]
+    assert publish.read_run_table(spark, root, current.run_id, "not_found_report").count() == 0
+
+
+def test_history_of_three_runs(spark, table_dir):
+    rows = dictionary_publish_history(spark, table_dir, dt.datetime(2026, 3, 1, 12, 30)).orderBy("version").collect()
+    assert [(r.version, r.job, r.run_ts) for r in rows] == [
+        (1, "id_backfill", dt.datetime(2026, 3, 1, 12, 30)),
+        (2, "dump_sync", dt.datetime(2026, 3, 2, 12, 30)),
+        (3, "id_overwrite", dt.datetime(2026, 3, 3)),
+    ]
+    assert [len(r.counts) for r in rows] == [6, 11, 3]
+    assert all([c.metric for c in r.counts] == sorted(c.metric for c in r.counts) for r in rows)
+    # the overwrite knows the organizations that the backfill has added
+    added = {c.metric: c.value for c in rows[2].counts}["organizations_added"]
+    alone = organizations_per_row(load(spark, table_dir).organizations, feed_rows(spark, table_dir), dt.date(2026, 3, 3)).count()
+    assert added < alone
+
+
+def test_restored_census_equals_the_one_before(spark, table_dir):
+    rows = dictionary_restore(spark, table_dir).collect()
+    assert rows and all(r.count_before == r.count_restored for r in rows)
+    assert any(r.count_after_run != r.count_before for r in rows)
+    assert set(DICTIONARY_SCHEMAS) == set(load(spark, table_dir).tables())

@@ -9,7 +9,8 @@ import pyarrow.parquet as pq
 
 from termweave.sources.schemas import DUMP_COLUMNS
 from termweave.sources.validate import validate_dump
-from termweave.streaming.dump_stream import dump_stream_validate, retractions, run_dump_stream, stream_validation
+from termweave.streaming.dump_deliveries import retracted_rows, take_deliveries
+from termweave.streaming.dump_stream import dump_stream_validate, run_dump_stream, stream_validation
 
 
 def _dump_row(term_id, **values):
@@ -61,7 +62,24 @@ def test_dump_stream_matches_batch_across_batches_and_restart(spark, tmp_path):
     assert reasons == {(None, "null_key"), ("T3", "duplicate_key"), ("T4", "bad_flag"), ("T5", "too_long")}
     # Every input row landed once: nothing lost or repeated by the restart.
     assert spark.read.parquet(os.path.join(state_root, "landing")).count() == sum(len(f) for f in files)
-    assert [(r.term_id, r.accepted_in < r.retracted_in) for r in retractions(spark, state).collect()] == [("T3", True)]
+
+
+def test_deliveries_name_what_they_take_back(spark, tmp_path):
+    source, state = tmp_path / "dump", str(tmp_path / "state")
+    # T2 and T5 get a differing row later, T4 at once; T6 is invalid from the start
+    deliveries = {
+        1: [_dump_row("T1"), _dump_row("T2"), _dump_row("T4"), _dump_row("T4", term_content="other"), _dump_row("T6", concept_is_deprecated="x")],
+        3: [_dump_row("T1"), _dump_row("T2"), _dump_row("T5"), _dump_row(None), _dump_row("T6")],
+        4: [_dump_row("T2", term_content=""), _dump_row("T2", term_content=None), _dump_row("T4")],
+        7: [_dump_row("T5", term_content="other"), _dump_row("T2", term_content="third")],
+    }
+    # later deliveries may come first, and each call goes on where the last one ended
+    for numbers in ([3], [1, 7], [4]):
+        for n in numbers:
+            (source / f"batch={n}").mkdir(parents=True)
+            _write(source / f"batch={n}", "part.parquet", deliveries[n])
+        take_deliveries(spark, str(source), state, files_per_trigger=1)
+    assert sorted(tuple(r) for r in retracted_rows(spark, state).collect()) == [("T2", 1, 4), ("T5", 3, 7)]
 
 
 def test_dump_stream_of_stored_odd_table_matches_batch(spark, data_root, tmp_path):
@@ -85,6 +103,7 @@ def test_feed_stream_backfill_equals_batch_backfill(spark, table_dir, tmp_path):
 
     from termweave.plans.backfill import backfill_ids
     from termweave.plans.common import load
+    from termweave.sources.publish import read_current_dictionary
     from termweave.sources.schemas import FEED_COLUMNS
     from termweave.streaming.feed_stream import publish_feed_stream, run_feed_stream, streamed_not_found
 
@@ -108,11 +127,13 @@ def test_feed_stream_backfill_equals_batch_backfill(spark, table_dir, tmp_path):
     for i in range(2, 5):
         write(i)
     state = run_feed_stream(spark, d, str(source), state_root, files_per_trigger=2)
-    result, _ = publish_feed_stream(spark, d, state, str(tmp_path / "store"))
+    store = str(tmp_path / "store")
+    publish_feed_stream(spark, d, state, store)
+    _, published = read_current_dictionary(spark, store)
 
     batch = backfill_ids(d, spark.read.parquet(str(source)))
     cols = ["id", "ext_id", "organization_id", "is_deprecated", "updated_at", "concept_id", "content"]
-    assert _rows(result.dictionary.terminologicals.select(cols)) == _rows(batch.dictionary.terminologicals.select(cols))
-    assert _rows(result.dictionary.concepts) == _rows(batch.dictionary.concepts)
+    assert _rows(published.terminologicals.select(cols)) == _rows(batch.dictionary.terminologicals.select(cols))
+    assert _rows(published.concepts) == _rows(batch.dictionary.concepts)
     assert _rows(streamed_not_found(spark, state)) == _rows(batch.not_found.select(streamed_not_found(spark, state).columns))
     assert spark.read.parquet(os.path.join(state_root, "quarantine")).count() == 1
