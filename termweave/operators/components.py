@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termweave.session import materialize
+from termweave.session import discard, materialize
 
 
 def link_components(links: DataFrame, a: str, b: str) -> DataFrame:
@@ -36,7 +36,8 @@ def link_components(links: DataFrame, a: str, b: str) -> DataFrame:
         small = large.join(low, "u").select(
             F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"), F.col("m").alias("v")
         )
-        edges = materialize(small.distinct())
+        tangled, edges = edges, materialize(small.distinct())
+        discard(tangled)
     roots = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
 

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,25 +58,35 @@ def checkpoint_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
 
 
-#: Folders of the lineage cuts that end with the innermost :func:`temporary_cuts` block.
-_cuts: ContextVar[list[str] | None] = ContextVar("cuts", default=None)
+#: The folder of each lineage cut that is still in use.
+_cuts: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+#: Lineage cuts that end with the innermost :func:`temporary_cuts` block.
+_block: ContextVar[list[DataFrame] | None] = ContextVar("block", default=None)
+
+
+def discard(cut: DataFrame) -> None:
+    """Delete the rows that :func:`materialize` wrote; neither ``cut`` nor anything made from it can be read afterwards."""
+    folder = _cuts.pop(cut, None)
+    if folder is not None:
+        spark = cut.sparkSession
+        place = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
 
 
 @contextmanager
-def temporary_cuts(spark: SparkSession) -> Iterator[None]:
-    """Delete the lineage cuts written inside the block as soon as it ends.
+def temporary_cuts() -> Iterator[None]:
+    """Discard the lineage cuts written inside the block as soon as it ends.
 
-    For blocks that write what they compute elsewhere: DataFrames made inside can't be read afterwards.
+    For blocks that write what they compute elsewhere.
     """
-    folders: list[str] = []
-    outer = _cuts.set(folders)
+    cuts: list[DataFrame] = []
+    outer = _block.set(cuts)
     try:
         yield
     finally:
-        _cuts.reset(outer)
-        for folder in folders:
-            place = spark._jvm.org.apache.hadoop.fs.Path(folder)
-            place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+        _block.reset(outer)
+        for cut in cuts:
+            discard(cut)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -89,10 +100,12 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     folder = os.path.join(checkpoint_dir(spark), f"cut-{uuid.uuid4().hex}")
-    if (folders := _cuts.get()) is not None:
-        folders.append(folder)
     df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    cut = spark.read.schema(df.schema).parquet(folder)
+    _cuts[cut] = folder
+    if (block := _block.get()) is not None:
+        block.append(cut)
+    return cut
 
 
 def scratch_store(spark: SparkSession, name: str) -> str:

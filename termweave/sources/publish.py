@@ -109,7 +109,7 @@ def publish_run(
     """
     run_id = run_id_for(job, run_ts)
     if not is_published(spark, root, run_id):
-        with temporary_cuts(spark):
+        with temporary_cuts():
             done = compute()
             for i, (name, df) in enumerate(done.tables.items(), start=1):
                 df.write.mode("overwrite").parquet(os.path.join(run_dir(root, run_id), name))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from termweave.operators.keys import assign_ids, first_per_key, unique_lookup
 from termweave.operators.unpivot import unpivot_entries
 from termweave.operators.update import update_from
+from termweave.session import materialize, temporary_cuts
 
 
 def test_assign_ids_are_dense_and_settled(spark):
@@ -26,6 +29,16 @@ def test_assign_ids_empty_input(spark):
     assert numbered.count() == 0 and last == 42
 
 
+def test_cuts_end_with_their_block(spark):
+    kept = materialize(spark.range(3))
+    with temporary_cuts():
+        inside = materialize(kept.withColumn("b", kept.id + 1))
+        assert inside.count() == 3
+        files = inside.inputFiles()
+    assert kept.count() == 3
+    assert files and not any(os.path.exists(f.removeprefix("file://")) for f in files)
+
+
 def test_first_per_key_nulls_last_and_hot_key(spark):
     rows = [("hot", i, f"v{i}") for i in range(2000)] + [("hot", None, "vnull"), ("cold", None, "only")]
     df = spark.createDataFrame(rows, "k string, o int, v string")
