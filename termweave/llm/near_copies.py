@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from termweave.llm.hashing import BASE, RollingHash, mix, texts_of
 from termweave.llm.tables import read_documents
 from termweave.operators.components import link_components
-from termweave.session import materialize
+from termweave.session import discard, materialize
 
 TREES = 16
 DEPTH = 8
@@ -165,12 +165,27 @@ def neighbours(rows: DataFrame, reach: int = NEIGHBOURS) -> DataFrame:
 
 
 def _agreement(left: pa.Array, right: pa.Array) -> np.ndarray:
-    both = [np.frombuffer(b"".join(x.to_pylist()), dtype=np.uint32).reshape(-1, TREES * DEPTH) for x in (left, right)]
+    both = [np.frombuffer(b"".join(x.to_pylist()), dtype=np.uint8).reshape(-1, TREES * DEPTH) for x in (left, right)]
     return (both[0] == both[1]).mean(axis=1)
 
 
-def estimated(pairs: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
-    """(a, b, estimate) for the pairs whose signatures agree in at least a share ``least`` of the min-hashes."""
+def brief_signatures(sketches: DataFrame) -> DataFrame:
+    """(doc_id, minima) with the last byte of each min-hash: a quarter of the size to shuffle.
+
+    Equal min-hashes have equal last bytes, so the agreement of two documents is never below that of their whole min-hashes.
+    """
+
+    def run(batches):
+        for batch in batches:
+            if batch.num_rows:
+                last = np.frombuffer(b"".join(batch.column(1).to_pylist()), dtype=np.uint8).reshape(batch.num_rows, -1)[:, 3::4]
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([row.tobytes() for row in last], pa.binary())], ["doc_id", "minima"])
+
+    return sketches.select("doc_id", "minima").mapInArrow(run, "doc_id long, minima binary")
+
+
+def estimated(pairs: DataFrame, brief: DataFrame, least: float) -> DataFrame:
+    """(a, b, estimate) for the pairs whose brief signatures agree in at least a share ``least`` of their places."""
 
     def run(batches):
         for batch in batches:
@@ -179,9 +194,8 @@ def estimated(pairs: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
                 keep = pa.array(share >= least)
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(share)], ["a", "b", "estimate"]).filter(keep)
 
-    one = sketches.select("doc_id", "minima")
-    both = pairs.join(one.withColumnsRenamed({"doc_id": "a", "minima": "ma"}), "a").join(
-        one.withColumnsRenamed({"doc_id": "b", "minima": "mb"}), "b"
+    both = pairs.join(brief.withColumnsRenamed({"doc_id": "a", "minima": "ma"}), "a").join(
+        brief.withColumnsRenamed({"doc_id": "b", "minima": "mb"}), "b"
     )
     return both.select("a", "b", "ma", "mb").mapInArrow(run, "a long, b long, estimate double")
 
@@ -308,10 +322,10 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     whose groups are still apart, and the documents of crowded regions outside their region's largest group.  So a
     group of k near copies costs about k comparisons instead of k².
     """
-    sketches = materialize(sketch(docs, width))
-    filled = sketches.where("n_shingles > 0 and doc_id is not null")
+    signed = materialize(sketch(docs, width))
+    filled = signed.where("n_shingles > 0 and doc_id is not null")
     sets = filled.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("first"))
-    twins = (
+    twins = materialize(
         filled.select("doc_id", "set_a", "set_b", "n_shingles")
         .join(sets, ["set_a", "set_b", "n_shingles"])
         .where("doc_id <> first")
@@ -320,8 +334,10 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     single = materialize(
         filled.join(sets.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "n_shingles", "minima").dropDuplicates(["doc_id"])
     )
+    sizes = materialize(signed.select("doc_id", "n_shingles"))
+    discard(signed)
     forest = forest_rows(single)
-    likely = materialize(estimated(neighbours(forest), single, percent / 100 - ESTIMATE_SLACK))
+    likely = materialize(estimated(neighbours(forest), brief_signatures(single), percent / 100 - ESTIMATE_SLACK))
     crowd = materialize(crowds(forest))
     members = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).unionByName(crowd.select("doc_id")).distinct()
     shingles = materialize(whole_sets(docs, members, width).dropDuplicates(["doc_id"]))
@@ -340,10 +356,12 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     # groups that a further link joins are merged as wholes, by their smallest documents
     bridges = confirmed(apart, shingles, percent).join(apart, ["a", "b"]).select("in_a", "in_b")
     bridges = bridges.unionByName(links_across(crowd, groups, single, shingles, percent))
-    merged = link_components(bridges, "in_a", "in_b").select(F.col("node").alias("own"), F.col("component").alias("merged"))
+    merged = link_components(bridges, "in_a", "in_b")
+    for done in (single, shingles, crowd, likely):
+        discard(done)
+    merged = merged.select(F.col("node").alias("own"), F.col("component").alias("merged"))
     return (
-        sketches.select("doc_id", "n_shingles")
-        .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        sizes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("own"))
         .join(merged, "own", "left")
         .select("doc_id", "n_shingles", F.coalesce("merged", "own").alias("component_id"))
