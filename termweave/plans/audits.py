@@ -21,7 +21,8 @@ from termweave.operators.unpivot import unpivot_entries
 from termweave.plans.common import accepted_dump, count_rows, feed_rows, load, union_all
 from termweave.session import RUN_TS, materialize, scratch_store
 from termweave.sources import publish
-from termweave.sources.schemas import ENTRY_CLASSES
+from termweave.sources.large_csv import read_large_csv
+from termweave.sources.schemas import DUMP_COLUMNS, ENTRY_CLASSES
 from termweave.sources.tables import Dictionary, read_dump_table, read_feed_table
 from termweave.sources.validate import ACCEPTED_DUMP_CTE, ACCEPTED_FEED_CTE, FEED_ROWS_CTE, validate_dump, validate_feed
 
@@ -56,6 +57,21 @@ def publish_feed_load(spark: SparkSession, raw: DataFrame, root: str, run_ts: dt
     return _publish_load(spark, root, "id_feed", lambda: validate_feed(raw), run_ts, may_be_empty=True)
 
 
+def publish_csv_load(spark: SparkSession, path: str, root: str, run_ts: dt.datetime = RUN_TS) -> str:
+    """Load a dump delivered as CSV and publish its distinct rows, each with its number of copies; nothing is checked or left out.
+
+    A broken record fails the load, and nothing is published then.
+    """
+
+    def compute() -> publish.JobTables:
+        rows = read_large_csv(spark, path, DUMP_COLUMNS)
+        loaded = materialize(rows.groupBy(DUMP_COLUMNS).agg(F.count(F.lit(1)).alias("row_count")))
+        counts = loaded.agg(F.coalesce(F.sum("row_count"), F.lit(0)).alias("value")).select(F.lit("rows_loaded").alias("metric"), "value")
+        return publish.JobTables({"registry_dump": loaded}, counts)
+
+    return publish.publish_run(spark, root, "load_dump_csv", run_ts, compute)
+
+
 def dump_load_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted dump rows (key columns shown), as a load publishes them together with the quarantined rows."""
     root = scratch_store(spark, "dump_load")

@@ -24,7 +24,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 from termweave.functions.text import search_words
 from termweave.operators.joins import bounded_broadcast
 from termweave.plans.common import load
-from termweave.sources.tables import Dictionary
+from termweave.sources.tables import Dictionary, read_table
 
 # Classes whose text describes a concept.
 LEARNING_CLASSES = ("term", "definition")
@@ -145,3 +145,32 @@ def suggest_types(d: Dictionary) -> DataFrame:
 def concept_type_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested concept type for each concept that has none."""
     return suggest_types(load(spark, data_dir))
+
+
+def suggestion_accuracy(d: Dictionary) -> DataFrame:
+    """How often the suggestion is right, per concept type, for typed concepts that it doesn't learn from.
+
+    Every typed concept whose id is divisible by 5 is held out: its type is hidden and then suggested.
+    """
+    typed = _typed_concepts(d).withColumn("held", F.col("concept_id") % 5 == 0)
+    hidden = typed.where("held").select(F.col("concept_id").alias("id"), F.lit(True).alias("_hidden"))
+    concepts = d.concepts.join(hidden, "id", "left")
+    concepts = concepts.withColumn("concept_type_id", F.when(F.col("_hidden").isNull(), F.col("concept_type_id"))).select(d.concepts.columns)
+    suggestions = suggest_types(d.with_tables(concepts=concepts)).select("concept_id", F.col("concept_type_id").alias("guess"))
+    judged = typed.join(suggestions, "concept_id", "left").where("held")
+
+    rows = lambda condition: F.count(F.when(condition, 1))
+    own = typed.groupBy("concept_type_id").agg(rows(~F.col("held")).alias("learned_from"), rows(F.col("held")).alias("held_out"))
+    given = judged.groupBy(F.col("guess").alias("concept_type_id")).agg(
+        F.count(F.lit(1)).alias("suggested"), rows(F.col("guess") == F.col("concept_type_id")).alias("correct")
+    )
+    names = d.concept_types.select(F.col("id").alias("concept_type_id"), "name")
+    counted = names.join(own, "concept_type_id", "left").join(given, "concept_type_id", "left").fillna(0, ["learned_from", "held_out", "suggested", "correct"])
+    return counted.withColumn("accuracy", F.when(F.col("held_out") > 0, F.col("correct") / F.col("held_out")))
+
+
+def concept_type_suggestion_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy of the type suggestion on the stored dictionary for learning types."""
+    d = load(spark, data_dir)
+    typed = {name: read_table(spark, data_dir, f"typed_{name}") for name in ("concepts", "terminologicals")}
+    return suggestion_accuracy(d.with_tables(**typed))
