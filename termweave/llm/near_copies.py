@@ -200,6 +200,18 @@ def estimated(pairs: DataFrame, brief: DataFrame, least: float) -> DataFrame:
     return both.select("a", "b", "ma", "mb").mapInArrow(run, "a long, b long, estimate double")
 
 
+def packed(shingles: np.ndarray) -> bytes:
+    """A sorted set with the upper 48 bits of each hash, which tell two sets' members apart as well and take less to shuffle."""
+    return shingles.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def unpacked(value: pa.BinaryScalar) -> np.ndarray:
+    held = np.frombuffer(value.as_buffer(), dtype=np.uint8).reshape(-1, 6)
+    whole = np.zeros((len(held), 8), dtype=np.uint8)
+    whole[:, 2:] = held
+    return whole.view(">u8")[:, 0].astype(np.uint64)
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) with 100 * intersection >= ``percent`` * union over their whole sets."""
 
@@ -207,7 +219,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             keep = []
             for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (x, y))
+                x, y = unpacked(x), unpacked(y)
                 common = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -219,12 +231,12 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def whole_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """(doc_id, shingles): the whole hashed sets of the documents in ``wanted``, as packed 64-bit values."""
+    """(doc_id, shingles): the whole hashed sets of the documents in ``wanted``, packed."""
 
     def run(batches):
         for batch in batches:
-            packed = [s.tobytes() for s in shingle_sets(batch.column(1), width)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["doc_id", "shingles"])
+            sets = [packed(s) for s in shingle_sets(batch.column(1), width)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
     return texts.mapInArrow(run, "doc_id long, shingles binary")
@@ -278,7 +290,7 @@ def links_across(crowd: DataFrame, groups: DataFrame, sketches: DataFrame, sets:
                     t["doc_id"].to_numpy(),
                     t["own"].to_numpy(),
                     np.frombuffer(b"".join(t["minima"].to_pylist()), dtype=np.uint32).reshape(-1, TREES * DEPTH),
-                    [np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in t["shingles"]],
+                    [unpacked(v) for v in t["shingles"]],
                 )
                 for t in (left, right)
             )
@@ -340,7 +352,10 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     likely = materialize(estimated(neighbours(forest), brief_signatures(single), percent / 100 - ESTIMATE_SLACK))
     crowd = materialize(crowds(forest))
     members = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).unionByName(crowd.select("doc_id")).distinct()
-    shingles = materialize(whole_sets(docs, members, width).dropDuplicates(["doc_id"]))
+    shingles = materialize(whole_sets(docs, members, width))
+    if not sizes.groupBy("doc_id").count().where("doc_id is not null and count > 1").isEmpty():
+        # only rows that repeat a doc_id make this shuffle of whole sets necessary
+        shingles = materialize(shingles.dropDuplicates(["doc_id"]))
 
     best = likely.groupBy("b").agg(F.max_by("a", F.struct("estimate", "a")).alias("a"))
     links = materialize(confirmed(best, shingles, percent).unionByName(twins))
