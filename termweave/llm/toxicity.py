@@ -12,11 +12,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termweave.llm.hashing import RollingHash, Texts, texts_of
-from termweave.llm.tables import read_documents
+from termweave.llm.tables import read_documents, whole_text
+from termweave.session import materialize
 
 #: Words in a window, and words from one window's start to the next one's.
 WINDOW, STRIDE = 32, 16
@@ -26,9 +27,10 @@ RUN = 6
 BUCKETS = 1 << 18
 HIDDEN = 6
 INPUTS = 4
-#: The model is fitted on at most so many labelled documents, each of at most so many bytes.
+#: The model is fitted on at most so many labelled documents and bytes; longer documents than TRAINING_BYTES only fill up what is left.
 TRAINING_DOCUMENTS = 4000
 TRAINING_BYTES = 20_000
+TRAINING_TOTAL = 20_000_000
 #: Scores from here on count as toxic.
 CUT = 0.7
 ROUNDS, STEPS, BATCH, RATE = 8, 30, 256, 0.02
@@ -40,11 +42,11 @@ def word_keys(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     hashes = RollingHash(texts.data)
     mask = np.uint64(BUCKETS - 1)
     words = (hashes.runs(starts, ends) & mask).astype(np.int32)
-    counts = np.maximum(0, ends - starts + 2 - RUN) if len(starts) else starts
-    if len(starts) and starts[0] == 0:
-        counts[0] = max(0, counts[0] - 1)
+    # a word's runs take in the white space before it, unless the word opens its text
+    front = starts - ~np.isin(starts, texts.offsets)
+    counts = np.maximum(0, ends - front + 1 - RUN)
     owner = np.repeat(np.arange(len(starts)), counts)
-    begin = np.maximum(starts - 1, 0)[owner] + np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]
+    begin = front[owner] + np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]
     return words, (hashes.runs(begin, begin + RUN) & mask).astype(np.int32), owner, first
 
 
@@ -230,7 +232,9 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
-    """Fit on up to ``TRAINING_DOCUMENTS`` labelled documents that aren't held out, chosen by a hash of the id.
+    """Fit on labelled documents that aren't held out: up to ``TRAINING_DOCUMENTS``, and ``TRAINING_TOTAL`` bytes together.
+
+    They are chosen by a hash of the id; those above ``TRAINING_BYTES`` come after all others, the shortest first.
 
     The cut is then set on all labelled documents that aren't held out, whole and of any length.
     """
@@ -238,19 +242,19 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
         labels.where("toxic in (0, 1) and doc_id is not null").where(~held_out())
         .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     )
-    chosen = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
+    sizes = docs.select("doc_id", F.octet_length(whole_text()).alias("bytes")).join(labelled, "doc_id").groupBy("doc_id", "toxic").agg(F.sum("bytes").alias("bytes"))
+    turn = [F.greatest("bytes", F.lit(TRAINING_BYTES)), F.xxhash64("doc_id"), F.col("doc_id")]
+    # the running total covers TRAINING_DOCUMENTS rows at most
+    first = sizes.orderBy(*turn).limit(TRAINING_DOCUMENTS).withColumn("total", F.sum("bytes").over(Window.orderBy(*turn)))
+    chosen = materialize(first.where(F.col("total") <= TRAINING_TOTAL).select("doc_id", "toxic"))
     rows = (
-        docs.select("doc_id", "text").where(F.octet_length("text") <= TRAINING_BYTES)
+        docs.select("doc_id", whole_text().alias("text"))
         .join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic").toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
     )
     model = fit(rows["text"].to_pylist(), rows["toxic"].to_pylist())
     if model is None:
         return None
-    learned = F.coalesce(F.col("chosen") & (F.octet_length("text") <= TRAINING_BYTES), F.lit(False))
-    others = (
-        docs.select("doc_id", "text").join(labelled, "doc_id")
-        .join(F.broadcast(chosen.select("doc_id", F.lit(True).alias("chosen"))), "doc_id", "left").where(~learned)
-    )
+    others = docs.select("doc_id", "text").join(labelled, "doc_id").join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_anti")
     logit = F.log(F.col("score") / (1 - F.col("score"))) - model.shift
     steps = (
         others.select("toxic", toxicity(model).alias("score")).groupBy(F.round(logit * 50).alias("step"))

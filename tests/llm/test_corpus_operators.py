@@ -158,6 +158,23 @@ def test_neighbouring_empty_texts_keep_their_own_labels():
     assert ((model.score(pa.array(texts)) >= toxicity.CUT) == np.arange(80) % 2).mean() > 0.95
 
 
+def test_long_labelled_texts_are_learned_from(spark):
+    # an invented insult in the middle of long texts, and no short text at all
+    texts = [" ".join(invented(100, 300 + i)) for i in range(160)]
+    rows = [(i, f"{t} {'grumblewort ' * (i % 2)}{t}", i % 2) for i, t in enumerate(texts)]
+    assert min(len(t) for _, t, _ in rows) > toxicity.TRAINING_BYTES
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    got = toxicity.score_documents(table.select("doc_id", "text"), table.select("doc_id", "toxic")).where("held_out").collect()
+    assert np.mean([r.predicted == r.doc_id % 2 for r in got]) > 0.9
+
+
+def test_a_text_scores_the_same_in_any_company():
+    texts = [t + " grumblewort" * (i % 2) for i, t in enumerate(invented(80, 7))]  # an invented insult
+    model = toxicity.fit(texts, [i % 2 for i in range(80)])
+    alone = [float(model.score(pa.array([t]))[0]) for t in texts]
+    assert np.allclose(model.score(pa.array(texts)), alone, atol=1e-6)
+
+
 def test_the_cut_counts_long_labelled_documents(spark):
     # invented insults: one marks toxic texts, the other some short toxic ones and many long clean ones
     short, long = invented(600, 11), [" ".join(invented(120, 100 + i)) for i in range(150)]
