@@ -254,10 +254,11 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     model = fit(rows["text"].to_pylist(), rows["toxic"].to_pylist())
     if model is None:
         return None
-    others = docs.select("doc_id", "text").join(labelled, "doc_id").join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_anti")
+    # scored before the join, so that scores are shuffled and not texts
+    others = docs.select("doc_id", toxicity(model).alias("score")).join(labelled, "doc_id").join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_anti")
     logit = F.log(F.col("score") / (1 - F.col("score"))) - model.shift
     steps = (
-        others.select("toxic", toxicity(model).alias("score")).groupBy(F.round(logit * 50).alias("step"))
+        others.groupBy(F.round(logit * 50).alias("step"))
         .agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("n")).collect()
     )
     # the texts learned from have logits without their own words' evidence, so they count as they scored in training
