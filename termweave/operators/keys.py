@@ -25,10 +25,17 @@ def assign_ids(rows: DataFrame, start: int, id_col: str = "id") -> tuple[DataFra
 
     Returns the numbered DataFrame and the last id used.
     """
-    written = materialize(rows)
+    return number_rows(materialize(rows), start, id_col)
+
+
+def number_rows(written: DataFrame, start: int, id_col: str) -> tuple[DataFrame, int]:
+    """Give the rows of a table read from Parquet files the ids ``start + 1 .. start + n`` in the order in which they were written.
+
+    Returns the numbered DataFrame and the last id used.
+    """
     sizes = written.groupBy(F.col("_metadata.file_path").alias("_file")).agg(F.count(F.lit(1)).alias("n")).orderBy("_file").collect()
     before = list(accumulate((row.n for row in sizes), initial=start))
-    offsets = rows.sparkSession.createDataFrame([(row._file, n) for row, n in zip(sizes, before)], "_file string, _before long")
+    offsets = written.sparkSession.createDataFrame([(row._file, n) for row, n in zip(sizes, before)], "_file string, _before long")
     placed = written.withColumns({"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
     numbered = placed.join(F.broadcast(offsets), "_file").withColumn(id_col, F.col("_before") + F.col("_row") + 1)
     return numbered.drop("_file", "_row", "_before"), before[-1]
