@@ -26,8 +26,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table; returns doc_id, token count, digests and ids of each document left."""
+    """Apply all stages to the ``documents`` table; returns doc_id, token count, digests, ids and position of each document left, in training order."""
     docs = read_documents(spark, data_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, data_dir))
-    return docs
+    return docs.orderBy("position")

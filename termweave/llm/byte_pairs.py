@@ -23,6 +23,8 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from termweave.llm.tables import read_documents, whole_text
+from termweave.operators.keys import number_rows
+from termweave.session import materialize
 
 #: How byte-level vocabularies split a text before merging.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -128,11 +130,11 @@ def coder(definition: str) -> BytePairCoder:
     return BytePairCoder(definition)
 
 
-def encode_documents(docs: DataFrame, definition: str, with_ids: bool = False) -> DataFrame:
+def encode_documents(docs: DataFrame, definition: str, with_ids: bool = False, place: str | None = None) -> DataFrame:
     """Encode and decode the whole text of every row.
 
     Reads ``doc_id`` and ``text``, ignores other columns, and returns per row: doc_id, n_tokens, ids_sha256 (of the decimal ids
-    joined by commas), decoded_sha256 (of the decoded text in UTF-8) and, if ``with_ids``, the ids.  Null and empty texts
+    joined by commas), decoded_sha256 (of the decoded text in UTF-8), if ``with_ids`` the ids, and the whole-number column ``place`` as position, if given.  Null and empty texts
     have no tokens.  Special tokens' strings in a text become those tokens, as in the tokenizers library.
     """
 
@@ -149,11 +151,15 @@ def encode_documents(docs: DataFrame, definition: str, with_ids: bool = False) -
             columns = [batch.column(0), pa.array(counts, pa.int64()), pa.array(ids_hash, pa.string()), pa.array(text_hash, pa.string())]
             if with_ids:
                 columns.append(pa.array(all_ids, pa.list_(pa.int32())))
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"][: len(columns)])
+            names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"] + ["ids"] * with_ids
+            if place:
+                columns.append(batch.column(2))
+                names.append("position")
+            yield pa.RecordBatch.from_arrays(columns, names)
 
-    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(
-        run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids
-    )
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids + ", position long" * bool(place)
+    places = [F.col(place).cast("long").alias("position")] if place else []
+    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), *places).mapInArrow(run, schema)
 
 
 def groups(column: pa.Array) -> Iterator[list[str]]:
@@ -181,5 +187,9 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenized_corpus(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Last pipeline stage: the token ids of every document that is left."""
-    return encode_documents(docs, read_vocabulary(), with_ids=True)
+    """Last pipeline stage: the token ids of every document that is left, and its ``position`` in the training order, from 0.
+
+    That order is the one in which ``docs`` was written; rows that don't come from files are written first.
+    """
+    placed, _ = number_rows(docs if docs.inputFiles() else materialize(docs), -1, "_place")
+    return encode_documents(placed, read_vocabulary(), with_ids=True, place="_place")

@@ -16,6 +16,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from termweave.llm import byte_pairs, exact_copies, licenses, mixing, near_copies, personal_data, repeated_passages, sharding, toxicity, vector_copies
+from termweave.session import materialize
 
 ODD = [(1001, None), (1002, ""), (1003, " \n\t "), (1004, "one"), (1004, "one"), (None, "lost words here now again"), (1005, "long " * 6000)]
 
@@ -126,6 +127,15 @@ def test_mixed_corpus_comes_in_training_order(spark):
     assert got.count(None) == 1
 
 
+def test_encoding_keeps_the_training_order(spark):
+    rows = [(i, t, "abc"[i % 3]) for i, t in enumerate(invented(90, 3))]
+    mixed = materialize(mixing.mixed_corpus(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), ""))
+    want = [r.doc_id for r in mixing.mixed_corpus(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "").collect()]
+    for docs in (mixed, spark.createDataFrame([(i, "text") for i in want], "doc_id long, text string")):
+        got = byte_pairs.tokenized_corpus(spark, docs, "").orderBy("position").collect()
+        assert [r.doc_id for r in got] == want and [r.position for r in got] == list(range(len(want)))
+
+
 def test_byte_pairs_equal_the_tokenizers_library(docs):
     r = random.Random(3)
     texts = ["", "  x\n\n y ", "don't I'll", "<|endoftext|> a<|endoftext|>", "a" * 500, "\x00\x1c\x85​"]
