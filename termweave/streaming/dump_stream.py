@@ -5,7 +5,7 @@ Two streaming queries read the same source:
 - a *landing* query copies every row into a Parquet folder with Spark's file sink, whose commit
   log makes each file land exactly once, also across restarts;
 - a *decision* query keeps, as streaming state, the per-``term_id`` summary of
-  :func:`~termweave.sources.validate.dump_key_summary` (smallest and largest whole row).  In update
+  :func:`~termweave.sources.validate.dump_key_summary` (digests and number of its rows).  In update
   mode each micro-batch emits the keys it touched with their summary so far; these are written to
   ``decisions/batch_id=N``, replacing that folder if a batch is replayed after a failure.
 
@@ -22,9 +22,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from termweave.session import scratch_store
+from termweave.session import materialize, scratch_store
 from termweave.sources.publish import ensure_table
 from termweave.sources.schemas import DUMP_COLUMNS, DUMP_SCHEMA
 from termweave.sources.tables import path_exists, table_path
@@ -33,8 +33,9 @@ from termweave.sources.validate import classify_dump, dump_key_summary
 DECISION_SCHEMA = StructType(
     [
         StructField("term_id", DUMP_SCHEMA["term_id"].dataType),
-        StructField("lo", DUMP_SCHEMA),
-        StructField("hi", DUMP_SCHEMA),
+        StructField("lo", BinaryType()),
+        StructField("hi", BinaryType()),
+        StructField("copies", LongType()),
         StructField("batch_id", LongType()),
     ]
 )
@@ -82,7 +83,7 @@ def table_stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[
 
 def _write_decisions(state: DumpStreamState):
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select("term_id", "lo", "hi").withColumn("batch_id", F.lit(batch_id).cast("long"))
+        out = batch.select("term_id", "lo", "hi", "copies").withColumn("batch_id", F.lit(batch_id).cast("long"))
         out.write.mode("overwrite").parquet(os.path.join(state.decisions, f"batch_id={batch_id}"))
 
     return write
@@ -135,21 +136,19 @@ def landed_rows(spark: SparkSession, state: DumpStreamState) -> DataFrame:
 
 
 def decision_log(spark: SparkSession, state: DumpStreamState) -> DataFrame:
-    """Every decision written so far: (term_id, lo, hi, batch_id)."""
+    """Every decision written so far: (term_id, lo, hi, copies, batch_id)."""
     return spark.read.schema(DECISION_SCHEMA).parquet(state.decisions)
 
 
 def latest_decisions(spark: SparkSession, state: DumpStreamState) -> DataFrame:
     """The summary of each key as of the last batch that touched it."""
     log = decision_log(spark, state)
-    return log.groupBy("term_id").agg(F.max_by(F.struct("lo", "hi"), "batch_id").alias("d")).select(
-        "term_id", "d.lo", "d.hi"
-    )
+    return log.groupBy("term_id").agg(F.max_by(F.struct("lo", "hi", "copies"), "batch_id").alias("d")).select("term_id", "d.*")
 
 
 def stream_validation(spark: SparkSession, state: DumpStreamState) -> tuple[DataFrame, DataFrame]:
     """(accepted, quarantined) over every row that has arrived, equal to the batch validator's."""
-    return classify_dump(landed_rows(spark, state), latest_decisions(spark, state))
+    return classify_dump(landed_rows(spark, state), latest_decisions(spark, state), materialize)
 
 
 def write_quarantine(spark: SparkSession, state: DumpStreamState) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from termweave.sources.schemas import DUMP_COLUMNS
 from termweave.sources.validate import validate_dump
 from termweave.streaming.dump_deliveries import retracted_rows, take_deliveries
-from termweave.streaming.dump_stream import dump_stream_validate, run_dump_stream, stream_validation
+from termweave.streaming.dump_stream import decision_log, dump_stream_validate, run_dump_stream, stream_validation
 
 
 def _dump_row(term_id, **values):
@@ -137,3 +137,13 @@ def test_feed_stream_backfill_equals_batch_backfill(spark, table_dir, tmp_path):
     assert _rows(published.concepts) == _rows(batch.dictionary.concepts)
     assert _rows(streamed_not_found(spark, state)) == _rows(batch.not_found.select(streamed_not_found(spark, state).columns))
     assert spark.read.parquet(os.path.join(state_root, "quarantine")).count() == 1
+
+
+def test_the_stream_keeps_no_texts(spark, tmp_path):
+    source = tmp_path / "in"
+    source.mkdir()
+    _write(source, "dump.parquet", [_dump_row(f"T{i}", term_content="long text " * 500) for i in range(300)])
+    state = run_dump_stream(spark, str(source), str(tmp_path / "state"))
+    decisions = decision_log(spark, state)
+    kept = decisions.selectExpr("octet_length(to_json(struct(*))) n").agg({"n": "max"}).first()[0]
+    assert decisions.count() == 300 and kept < 300
