@@ -12,6 +12,7 @@ run, so such a dictionary never reaches a run that changes nothing; the per-run
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from termweave.plans.common import accepted_dump, load, union_all
 from termweave.plans.sync import ENTRY_COLUMNS, sync_dump
-from termweave.session import RUN_TS, materialize
+from termweave.session import RUN_TS, materialize, side_by_side
 from termweave.sources.tables import Dictionary
 
 FLAGGED_TABLES = ("concepts", "terminologicals")
@@ -76,7 +77,8 @@ def _settle(d: Dictionary) -> Dictionary:
     """The next run's input: dictionary columns only, computed once and cut from the lineage."""
     tables = d.tables()
     tables["terminologicals"] = tables["terminologicals"].select(ENTRY_COLUMNS)
-    return Dictionary(**{n: materialize(df) for n, df in tables.items()})
+    written = side_by_side(*[partial(materialize, df) for df in tables.values()])
+    return Dictionary(**dict(zip(tables, written)))
 
 
 def fixpoint_runs(
@@ -93,16 +95,16 @@ def fixpoint_runs(
     current = d
     for run in range(1, max_runs + 1):
         result = sync_dump(current, dump, run_ts)
-        counts = {r["metric"]: int(r["value"]) for r in result.metrics().collect()}
-        flips = result.steps["concept_flag_sync"].select("id")
+        flips, counted = side_by_side(lambda: materialize(result.steps["concept_flag_sync"].select("id")), result.metrics().collect)
+        counts = {r["metric"]: int(r["value"]) for r in counted}
         flipping = 0 if previous_flips is None else flips.join(previous_flips, "id", "left_semi").count()
         added = sum(v for k, v in counts.items() if "_added_" in k)
         staged = sum(v for k, v in counts.items() if k.endswith("_staged"))
         rows.append((run, counts["concepts_updated"], counts["concepts_added"], added, staged, flipping))
-        if all(v == 0 for v in counts.values()):
+        if run == max_runs or all(v == 0 for v in counts.values()):
             break
         current = _settle(result.dictionary)
-        previous_flips = materialize(flips)
+        previous_flips = flips
     return spark.createDataFrame(rows, FIXPOINT_SCHEMA)
 
 

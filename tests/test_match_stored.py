@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from termweave.plans.sync import match_stored
+from termweave.plans.sync import match_counts, match_stored, resolve_known, sync_dump, with_stored_entries
 from termweave.sources.schemas import DICTIONARY_SCHEMAS, USED_DUMP_COLUMNS
 from termweave.sources.tables import Dictionary
 
@@ -37,3 +37,36 @@ def test_known_rows_come_with_every_match_and_new_rows_once(spark):
     # a stored term of an unknown concept doesn't repeat the row
     assert sorted(r.term_id for r in new.collect()) == ["T3", "T4"]
     assert set(new.columns) == set(USED_DUMP_COLUMNS)
+
+
+def test_an_id_on_many_rows_and_entries_is_matched_without_pairs(spark):
+    entry = {"terminology_class": "definition", "ext_id": "D1", "content": "x"}
+    tables = {name: [] for name in DICTIONARY_SCHEMAS} | {
+        "concepts": [{"id": 1, "ext_id": "C1"}],
+        # D1 is stored 20 times: 15 live, 3 deprecated, 2 without a flag
+        "terminologicals": [entry | {"id": i, "is_deprecated": False if i <= 15 else True if i <= 18 else None} for i in range(1, 21)],
+        "languages": [{"id": 1, "ext_id": "L"}, {"id": 2, "ext_id": "L"}],
+        "organizations": [{"id": 1, "ext_id": "O"}, {"id": 2, "ext_id": "O"}, {"id": 3, "ext_id": "O"}],
+    }
+    d = Dictionary(**{name: _table(spark, name, rows) for name, rows in tables.items()})
+    # 30 rows carry D1, the first of them as deprecated
+    given = [(f"T{i}", "C1", "D1", "1" if i == 0 else "0", "L", "O", "O") for i in range(30)]
+    columns = "term_id string, concept_id string, definition_id string, definition_is_deprecated string, language_id string, definition_organization_id string, term_organization_id string"
+    dump = spark.createDataFrame(given, columns)
+    dump = dump.select([c if c in dump.columns else F.lit(None).cast("string").alias(c) for c in USED_DUMP_COLUMNS])
+
+    known, _ = match_counts(dump, d)
+    assert known.count() == 30
+    assert known.select("stored_definition_entries", "stored_definition_live", "stored_definition_deprecated").distinct().collect() == [(20, 15, 3)]
+
+    # the steps still give a row for each combination of matches: 2 languages, 3 owners of the term and 3 of the definition
+    result = sync_dump(d, dump)
+    resolved = resolve_known(with_stored_entries(known, d.terminologicals), d)
+    assert resolved.count() == 30 * 20 * 2 * 3 * 3
+    assert result.steps["insert_known_terms"].count() == 30 * 20 * 2 * 3 * 3
+    staged = {tuple(r) for r in result.staged.groupBy("id", "is_deprecated").count().collect()}
+    assert staged == {(i, True, 18) for i in range(1, 16)} | {(i, False, 29 * 18) for i in range(16, 19)}
+    metrics = {r.metric: r.value for r in result.metrics().collect()}
+    assert metrics["definitions_staged"] == result.staged.count() == 15 * 18 + 3 * 29 * 18
+    assert metrics["terms_added_known"] == 30 * 20 * 2 * 3 * 3 and metrics["terms_staged"] == 0
+    assert {tuple(r) for r in result.steps["apply_flag_changes"].select("id", "is_deprecated").collect()} == {(i, i <= 15) for i in range(1, 19)}
