@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from termweave.plans.sync import match_counts, match_stored, resolve_known, sync_dump, with_stored_entries
+from termweave.plans.sync import each_entry, match_counts, match_stored, number_inserts, resolve_known, sync_dump, with_stored_entries
 from termweave.sources.schemas import DICTIONARY_SCHEMAS, USED_DUMP_COLUMNS
 from termweave.sources.tables import Dictionary
 
@@ -70,3 +70,14 @@ def test_an_id_on_many_rows_and_entries_is_matched_without_pairs(spark):
     assert metrics["definitions_staged"] == result.staged.count() == 15 * 18 + 3 * 29 * 18
     assert metrics["terms_added_known"] == 30 * 20 * 2 * 3 * 3 and metrics["terms_staged"] == 0
     assert {tuple(r) for r in result.steps["apply_flag_changes"].select("id", "is_deprecated").collect()} == {(i, i <= 15) for i in range(1, 19)}
+
+
+def test_an_insert_is_one_row_until_its_entries_are_made(spark):
+    rows = [("a", [1, 2], [7, 8, 9], 2), ("b", [3], None, 1), ("c", [1, 2], [7], 1)]
+    inserts = spark.createDataFrame(rows, "content string, language_id array<long>, organization_id array<long>, _times long")
+    numbered, last = number_inserts(inserts, 100)
+    assert numbered.count() == 3
+    entries = each_entry(numbered).collect()
+    pairs = [("a", lang, org) for lang in (1, 2) for org in (7, 8, 9)] * 2 + [("b", 3, None), ("c", 1, 7), ("c", 2, 7)]
+    assert sorted(((e.content, e.language_id, e.organization_id) for e in entries), key=str) == sorted(pairs, key=str)
+    assert len({e.id for e in entries}) == len(entries) and all(100 < e.id <= last for e in entries)
