@@ -53,6 +53,24 @@ def shared_ids(name: str, table: DataFrame) -> DataFrame:
     return rows.join(groups, same).select(*rows.columns, "kept")
 
 
+def _without_removed(name: str, table: DataFrame, removed: dict[str, DataFrame]) -> DataFrame:
+    """``table`` without its removed rows, and with each link to a removed row pointing to the one kept.
+
+    Ids and links alone decide what happens to a row; whole rows then join once, with the rows that change.
+    """
+    links = {column: target for source, column, target in LINKS if source == name}
+    fate = table.select("id", *links).join(removed[name].select("id", F.lit(True).alias("_gone")), "id", "left")
+    for column, target in links.items():
+        fate = fate.join(removed[target].select(F.col("id").alias(column), F.col("kept").alias(f"_{column}")), column, "left")
+    moved = [f"_{column}" for column in links]
+    changed = F.col("_gone").isNotNull()
+    for column in moved:
+        changed = changed | F.col(column).isNotNull()
+    changes = bounded_broadcast(materialize(fate.where(changed).select("id", "_gone", *moved)))
+    kept = table.join(changes, "id", "left").where(F.col("_gone").isNull())
+    return kept.withColumns({column: F.coalesce(f"_{column}", column) for column in links}).select(table.columns)
+
+
 def merge_rows(d: Dictionary) -> MergeResult:
     """Keep the lowest id of each registry ID, remove the other rows and re-point the links to them.
 
@@ -75,11 +93,7 @@ def merge_rows(d: Dictionary) -> MergeResult:
         .agg((F.count_distinct("id") - 1).alias("removed"), F.coalesce(F.sum("n"), F.lit(0)).alias("links"))
     )
 
-    out = {name: table.join(removed[name].select("id"), "id", "left_anti").select(table.columns) for name, table in tables.items()}
-    for name, column, target in LINKS:
-        moved = removed[target].select(F.col("id").alias(column), F.col("kept").alias("_kept"))
-        linked = out[name].join(moved, column, "left").withColumn(column, F.coalesce("_kept", column))
-        out[name] = linked.select(tables[name].columns)
+    out = {name: _without_removed(name, table, removed) for name, table in tables.items()}
     return MergeResult(Dictionary(**out), merged)
 
 

@@ -43,6 +43,17 @@ def test_links_follow_the_row_that_stays(spark):
     assert merge_rows(after).merged.count() == 0
 
 
+def test_whole_rows_join_only_once(spark):
+    d = dictionary_of(
+        spark,
+        terminologicals=[{"id": i, "ext_id": "X", "terminology_class": "term", "term_id": 2, "concept_id": 5, "language_id": 1} for i in (1, 2)],
+        concepts=[{"id": i, "ext_id": "C"} for i in (4, 5)],
+    )
+    entries = merge_rows(d).dictionary.terminologicals
+    assert [(e.id, e.term_id, e.concept_id, e.language_id) for e in entries.collect()] == [(1, 1, 4, 1)]
+    assert entries._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
 def test_synced_dictionary_keeps_its_links(spark, table_dir):
     synced = sync_dump(load(spark, table_dir), materialize(accepted_dump(spark, table_dir))).dictionary
     synced = Dictionary(**{name: materialize(t) for name, t in synced.with_tables(terminologicals=synced.terminologicals.select(ENTRY_COLUMNS)).tables().items()})
