@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
+from termweave.operators.keys import max_id
 from termweave.plans.common import accepted_dump, load, union_all
 from termweave.plans.sync import ENTRY_COLUMNS, sync_dump
 from termweave.session import RUN_TS, materialize, side_by_side
@@ -31,7 +32,10 @@ def table_changes(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
     cols = before.columns
     old = before.select(F.col("id"), F.struct(*[F.col(c) for c in cols]).alias("_old"), F.lit(True).alias("_seen"))
     new = after.select(*cols)
-    joined = new.join(old, "id", "left")
+    # a row above all earlier ids is new; only the others have to meet the earlier rows
+    last = max_id(before)
+    added = new.where(F.col("id") > last).withColumns({"_old": F.lit(None).cast(old.schema["_old"].dataType), "_seen": F.lit(None).cast("boolean")})
+    joined = new.where(F.col("id") <= last).join(old, "id", "left").unionByName(added)
     action = F.when(F.col("_seen").isNull(), F.lit("insert")).when(
         ~F.struct(*[F.col(c) for c in cols]).eqNullSafe(F.col("_old")), F.lit("update")
     )
