@@ -1,7 +1,7 @@
 """Licences of files: TF-IDF cosine of their headers to templates, then inheritance from the nearest directory.
 
 A file's own header decides.  A file without one takes the licence of the licence file (LICENSE, COPYING and the like) in the
-nearest directory above it.  The folder ``license_texts`` holds whole licences, named by their SPDX identifiers.
+nearest directory above it.  Where files have no names, a licence file is known by its text, which is a licence and nothing else.  The folder ``license_texts`` holds whole licences, named by their SPDX identifiers.
 """
 
 from __future__ import annotations
@@ -49,6 +49,8 @@ TEMPLATES += [(p.stem, p.read_text(encoding="utf-8")) for p in sorted(Path(__fil
 #: Words without which a sentence is no licence header.
 CUE = "(?i)licen[cs]|permission|redistribution|public domain"
 LEAST = 0.7
+#: Similarity of a whole text to a template from which on the text is a licence, not just a text with a header.
+WHOLE = 0.95
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([.-][^/]*)?$"
 WORD = "[^a-z0-9]+"
 #: Comments: runs of lines that start with a comment sign, and a block at the top of the text.
@@ -63,15 +65,15 @@ def words(text):
 
 
 def possible_headers(text):
-    """Lines, sentences, paragraphs and comments with their wrapped lines joined, and the whole text, so far as they speak of a licence."""
+    """The whole text, then its lines, sentences, paragraphs and comments with their wrapped lines joined, so far as they speak of a licence."""
     parts = F.concat(
-        F.split(text, r"\n|(?<=[.!?])\s+"), F.split(text, r"\n[^\p{L}\p{N}\n]*+(?=\n)"), F.regexp_extract_all(text, F.lit(COMMENT_LINES), F.lit(0)),
-        F.array(F.regexp_extract(text, TOP_COMMENT, 0), F.col(text)),
+        F.array(F.col(text)), F.split(text, r"\n|(?<=[.!?])\s+"), F.split(text, r"\n[^\p{L}\p{N}\n]*+(?=\n)"), F.regexp_extract_all(text, F.lit(COMMENT_LINES), F.lit(0)),
+        F.array(F.regexp_extract(text, TOP_COMMENT, 0)),
     )
     return F.array_distinct(F.filter(parts, lambda s: s.rlike(CUE)))
 
 
-def scan_licenses(files: DataFrame) -> DataFrame:
+def scan_licenses(files: DataFrame, named_files: bool = True) -> DataFrame:
     """The licence of every file in ``files`` (path, text; doc_id and other columns are passed over).
 
     Returns per row: doc_id, path, license, similarity and source: ``header`` where the file's own text names it, ``inherited`` where a
@@ -79,6 +81,8 @@ def scan_licenses(files: DataFrame) -> DataFrame:
     whole text.  Words are weighted by how few texts hold them, repeated ones by the logarithm of their number; words outside
     the templates weigh as if no other text held them.  Ties go to the first licence by name.  An SPDX line decides before
     all others, without its "only" or "or later".  Null and empty texts have no header; rows without path inherit nothing; repeated rows each get a result.
+
+    With ``named_files`` off the last part of a path says nothing about the file, and those files whose whole text is a licence count as licence files.
     """
     spark = files.sparkSession
     frequency = (F.log(F.count(F.lit(1))) + 1).alias("tf")
@@ -110,16 +114,18 @@ def scan_licenses(files: DataFrame) -> DataFrame:
         dots.join(norms, ["row", "place"]).join(F.broadcast(lengths), "template")
         .withColumn("similarity", F.round(F.col("dot") / (F.col("length") * F.col("template_length")), 9)).where(F.col("similarity") >= LEAST)
     )
-    own = close.groupBy("row").agg(F.min(F.struct((-F.col("similarity")).alias("s"), "license")).alias("best"))
+    # place 0 is the whole text
+    whole = F.coalesce(F.max(F.when(F.col("place") == 0, F.col("similarity"))) >= WHOLE, F.lit(False))
+    own = close.groupBy("row").agg(F.min(F.struct((-F.col("similarity")).alias("s"), "license")).alias("best"), whole.alias("whole"))
     named = materialize(
         rows.select("row", "doc_id", "path", "spdx").join(own, "row", "left").select(
-            "row", "doc_id", "path", F.coalesce("spdx", "best.license").alias("license"),
+            "row", "doc_id", "path", "whole", F.coalesce("spdx", "best.license").alias("license"),
             F.when(F.col("spdx").isNotNull(), 1.0).otherwise(-F.col("best.s")).alias("similarity"),
         )
     )
     folder = F.regexp_replace("path", "/?[^/]*$", "")
     governing = (
-        named.where(F.col("path").rlike(LICENSE_FILE) & F.col("license").isNotNull())
+        named.where((F.col("path").rlike(LICENSE_FILE) if named_files else F.col("whole")) & F.col("license").isNotNull())
         .groupBy(folder.alias("folder")).agg(F.min(F.struct((-F.col("similarity")).alias("s"), "license")).alias("best"))
     )
     parts = F.split(folder, "/")
@@ -136,6 +142,6 @@ def scan_licenses(files: DataFrame) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Licences of all documents, filed by source and language."""
+    """Licences of all documents, filed by source and language; one that is a licence as a whole covers those filed with it."""
     path = F.concat_ws("/", "source", "lang", F.col("doc_id").cast("string"))
-    return scan_licenses(read_documents(spark, data_dir).select("doc_id", path.alias("path"), "text"))
+    return scan_licenses(read_documents(spark, data_dir).select("doc_id", path.alias("path"), "text"), named_files=False)

@@ -276,3 +276,16 @@ def test_whole_licences_notices_and_identifiers(spark):
         texts[f"{file.stem}/x.c"] = "int x;"
     files = spark.createDataFrame([(i, *x) for i, x in enumerate(texts.items())], "doc_id int, path string, text string")
     assert {r.path: r.license for r in licenses.scan_licenses(files).collect()} == want
+
+
+def test_a_document_that_is_a_licence_covers_those_filed_with_it(spark, tmp_path):
+    # documents made up for the test
+    licence = (Path(licenses.__file__).with_name("license_texts") / "MIT.txt").read_text(encoding="utf-8")
+    rows = [
+        (1, licence, "en", "a"), (2, "some words", "en", "a"), (3, "some words", "de", "a"), (4, None, "en", "a"), (5, "Licensed under CC BY 4.0.\nand more", "en", "a"),
+        (6, "A long story of many other words about rivers, hills and towns.\nReleased under the MIT License.", "en", "b"), (7, "some words", "en", "b"),
+    ]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: (r.license, r.source) for r in licenses.document_licenses(spark, str(tmp_path)).collect()}
+    inherited, none = ("MIT", "inherited"), (None, None)
+    assert got == {1: ("MIT", "header"), 2: inherited, 3: none, 4: inherited, 5: ("CC-BY-4.0", "header"), 6: ("MIT", "header"), 7: none}
