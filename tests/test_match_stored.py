@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from termweave.plans.sync import each_entry, match_counts, match_stored, number_inserts, resolve_known, sync_dump, with_stored_entries
+from termweave.plans.sync import (
+    each_entry, match_counts, match_stored, narrow_dump, number_inserts, resolve_known, sync_dump, with_stored_entries,
+)
 from termweave.sources.schemas import DICTIONARY_SCHEMAS, USED_DUMP_COLUMNS
 from termweave.sources.tables import Dictionary
 
@@ -81,3 +83,24 @@ def test_an_insert_is_one_row_until_its_entries_are_made(spark):
     pairs = [("a", lang, org) for lang in (1, 2) for org in (7, 8, 9)] * 2 + [("b", 3, None), ("c", 1, 7), ("c", 2, 7)]
     assert sorted(((e.content, e.language_id, e.organization_id) for e in entries), key=str) == sorted(pairs, key=str)
     assert len({e.id for e in entries}) == len(entries) and all(100 < e.id <= last for e in entries)
+
+
+def test_only_names_of_missing_dimensions_travel_with_the_dump(spark):
+    tables = {name: [] for name in DICTIONARY_SCHEMAS} | {
+        # L1 is stored twice
+        "languages": [{"id": 1, "ext_id": "L1"}, {"id": 2, "ext_id": "L1"}, {"id": 3}],
+        "organizations": [{"id": 1, "ext_id": "O1"}],
+        "concept_types": [{"id": 1, "ext_id": "K1"}],
+    }
+    d = Dictionary(**{name: _table(spark, name, rows) for name, rows in tables.items()})
+    ids = ["term_id", "language_id", "concept_type_id", "term_organization_id", "definition_organization_id"]
+    dump = spark.createDataFrame([("T1", "L1", "K1", "O1", "O2"), ("T2", "L2", "K2", "O2", "O1"), ("T3", None, None, None, None)], ids)
+    dump = dump.select([c if c in ids else F.lit(f"{c} text").alias(c) for c in USED_DUMP_COLUMNS])
+    narrow = narrow_dump(dump, d)
+    assert narrow.columns == USED_DUMP_COLUMNS
+    rows = {r.term_id: r for r in narrow.collect()}
+    assert len(rows) == narrow.count() == 3
+    names = ["language_code", "country_code", "language_name", "concept_type_name", "term_organization_name", "definition_organization_name"]
+    assert [c for c in names if rows["T1"][c] is not None] == ["definition_organization_name"]
+    assert [c for c in names if rows["T2"][c] is not None] == names[:5]
+    assert all(r.term_content == "term_content text" for r in rows.values())
