@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from termweave.plans.sync import (
-    each_entry, match_counts, match_stored, narrow_dump, number_inserts, resolve_known, sync_dump, with_stored_entries,
+    TEXTS, each_entry, match_counts, match_stored, narrow_dump, number_inserts, resolve_known, run_sync, sync_dump, with_stored_entries,
 )
-from termweave.sources.schemas import DICTIONARY_SCHEMAS, USED_DUMP_COLUMNS
+from termweave.sources.schemas import DICTIONARY_SCHEMAS, DUMP_COLUMNS, USED_DUMP_COLUMNS
 from termweave.sources.tables import Dictionary
 
 
@@ -104,3 +104,30 @@ def test_only_names_of_missing_dimensions_travel_with_the_dump(spark):
     assert [c for c in names if rows["T1"][c] is not None] == ["definition_organization_name"]
     assert [c for c in names if rows["T2"][c] is not None] == names[:5]
     assert all(r.term_content == "term_content text" for r in rows.values())
+
+
+def test_a_sync_gives_the_same_rows_without_the_texts_nobody_reads(spark, tmp_path):
+    tables = {name: [] for name in DICTIONARY_SCHEMAS} | {
+        "concepts": [{"id": 1, "ext_id": "C1"}],
+        "terminologicals": [{"id": 1, "ext_id": "T1", "terminology_class": "term", "content": "old", "is_deprecated": False}],
+        "languages": [{"id": 1, "ext_id": "L"}],
+    }
+    for name, rows in tables.items():
+        _table(spark, name, rows).write.parquet(str(tmp_path / name))
+    given = {"language_id": "L", "term_organization_id": "O", "concept_type_id": "K", "definition_organization_id": "O"} | {c: f"{c} text" for c in TEXTS}
+    rows = [
+        given | {"term_id": "T1", "concept_id": "C1", "term_is_deprecated": "1", "definition_id": "D1"}, given | {"term_id": "T2", "concept_id": "C1"},
+        given | {"term_id": "T3", "concept_id": "C2", "definition_id": "D3", "abbreviation_id": "A3"},
+    ]
+    schema = ", ".join(f"{c} string" for c in DUMP_COLUMNS)
+    spark.createDataFrame([tuple(r.get(c) for c in DUMP_COLUMNS) for r in rows], schema).write.parquet(str(tmp_path / "registry_dump"))
+
+    whole, part = run_sync(spark, str(tmp_path)), run_sync(spark, str(tmp_path), texts=("term_content",))
+    assert sorted(map(tuple, part.metrics().collect())) == sorted(map(tuple, whole.metrics().collect()))
+    for step, found in whole.steps.items():
+        assert part.steps[step].count() == found.count(), step
+    for step in ("insert_known_terms", "insert_new_concept_terms"):
+        assert [r.content for r in part.steps[step].collect()] == [r.content for r in whole.steps[step].collect()] == ["term_content text"]
+    for step in ("insert_known_definitions", "insert_new_concept_definitions"):
+        assert [r.content for r in whole.steps[step].collect()] == ["definition_content text"]
+        assert [r.content for r in part.steps[step].collect()] == [None]
