@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from termweave.llm.hashing import BASE, RollingHash, mix, texts_of
 from termweave.llm.tables import read_documents
 from termweave.operators.components import link_components
+from termweave.operators.joins import bounded_broadcast
 from termweave.session import discard, materialize
 
 TREES = 16
@@ -40,6 +41,8 @@ NEIGHBOURS = 6
 ESTIMATE_SLACK = 0.15
 #: Documents and bytes of shingle sets in one block of a crowded region.
 BLOCK_ROWS, BLOCK_BYTES = 1024, 16 << 20
+#: Ids of documents to confirm that are sent to every task: a few tens of megabytes.
+WANTED_IDS = 2_000_000
 
 _rng = np.random.default_rng(7)
 _FACTORS = (_rng.integers(0, 2**32, TREES * DEPTH, dtype=np.uint32) | np.uint32(1))[:, None]
@@ -97,13 +100,16 @@ def sketch(docs: DataFrame, width: int) -> DataFrame:
 
 
 def forest_rows(sketches: DataFrame) -> DataFrame:
-    """(region, tree, path, doc_id): one row per document and tree; a region is a tree with the shortest prefix."""
+    """(region, tree, path, doc_id): one row per document and tree; a region is a tree with the shortest prefix, ``path`` the min-hashes after it."""
     step = 4 * DEPTH
     tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))
     return (
         sketches.select("doc_id", "minima", tree.alias("tree"))
         .select("doc_id", "tree", F.substring("minima", F.col("tree") * step + 1, F.lit(step)).alias("path"))
-        .select(F.xxhash64("tree", F.substring("path", 1, 4 * SHORTEST_PREFIX)).alias("region"), "tree", "path", "doc_id")
+        .select(
+            F.xxhash64("tree", F.substring("path", 1, 4 * SHORTEST_PREFIX)).alias("region"),
+            "tree", F.substring("path", 4 * SHORTEST_PREFIX + 1, step).alias("path"), "doc_id",
+        )
     )
 
 
@@ -231,14 +237,17 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def whole_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """(doc_id, shingles): the whole hashed sets of the documents in ``wanted``, packed."""
+    """(doc_id, shingles): the whole hashed sets of the documents in ``wanted``, packed.
+
+    Few documents have a candidate, so their ids go to the texts; only more than ``WANTED_IDS`` of them make the texts be shuffled.
+    """
 
     def run(batches):
         for batch in batches:
             sets = [packed(s) for s in shingle_sets(batch.column(1), width)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(bounded_broadcast(wanted, WANTED_IDS), "doc_id", "left_semi")
     return texts.mapInArrow(run, "doc_id long, shingles binary")
 
 
@@ -351,7 +360,7 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     forest = forest_rows(single)
     likely = materialize(estimated(neighbours(forest), brief_signatures(single), percent / 100 - ESTIMATE_SLACK))
     crowd = materialize(crowds(forest))
-    members = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).unionByName(crowd.select("doc_id")).distinct()
+    members = materialize(likely.select(F.explode(F.array("a", "b")).alias("doc_id")).unionByName(crowd.select("doc_id")).distinct())
     shingles = materialize(whole_sets(docs, members, width))
     if not sizes.groupBy("doc_id").count().where("doc_id is not null and count > 1").isEmpty():
         # only rows that repeat a doc_id make this shuffle of whole sets necessary
@@ -372,7 +381,7 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     bridges = confirmed(apart, shingles, percent).join(apart, ["a", "b"]).select("in_a", "in_b")
     bridges = bridges.unionByName(links_across(crowd, groups, single, shingles, percent))
     merged = link_components(bridges, "in_a", "in_b")
-    for done in (single, shingles, crowd, likely):
+    for done in (single, members, shingles, crowd, likely):
         discard(done)
     merged = merged.select(F.col("node").alias("own"), F.col("component").alias("merged"))
     return (

@@ -289,3 +289,18 @@ def test_a_document_that_is_a_licence_covers_those_filed_with_it(spark, tmp_path
     got = {r.doc_id: (r.license, r.source) for r in licenses.document_licenses(spark, str(tmp_path)).collect()}
     inherited, none = ("MIT", "inherited"), (None, None)
     assert got == {1: ("MIT", "header"), 2: inherited, 3: none, 4: inherited, 5: ("CC-BY-4.0", "header"), 6: ("MIT", "header"), 7: none}
+
+
+def test_texts_stay_in_place_when_few_documents_are_confirmed(spark, capsys):
+    docs = spark.createDataFrame([(i, f"a b c d {i}") for i in range(20)], "doc_id long, text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sets = near_copies.whole_sets(docs, docs.select("doc_id").where("doc_id < 3"), 3)
+        assert sorted(r.doc_id for r in sets.collect()) == [0, 1, 2]
+        capsys.readouterr()
+        sets.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
